@@ -16,6 +16,7 @@ from areamail import config
 
 # White space removed by trimming: space, tab, line feed, carriage return, form feed, vertical tab.
 _EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+_EDGE_SPACE_SQL = r"^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -25,6 +26,8 @@ def col(c: str | Column) -> Column:
 
 def trim_ws(c: str | Column) -> Column:
     """Strips leading and trailing white space of every kind (Spark's ``trim`` keeps tabs)."""
+    if isinstance(c, str) and c.isidentifier():
+        return F.expr(rf"regexp_replace(`{c}`, '{_EDGE_SPACE_SQL}', '')")
     return F.regexp_replace(col(c), _EDGE_SPACE, "")
 
 
@@ -57,6 +60,9 @@ def decode_format(c: str | Column, mapping: dict[int, str] | None = None, defaul
 
 def parse_date_prefix(c: str | Column) -> Column:
     """The first ten characters read strictly as ``yyyy-MM-dd``; NULL when they are not a real date."""
+    if isinstance(c, str) and c.isidentifier():
+        head = f"substring(`{c}`, 1, 10)"
+        return F.expr(f"CASE WHEN {head} RLIKE '{_ISO_DATE}' THEN try_to_date({head}, 'yyyy-MM-dd') END")
     head = F.substring(col(c), 1, 10)
     return F.when(head.rlike(_ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))
 
@@ -96,6 +102,9 @@ def strip_trailing_hyphen(c: str | Column) -> Column:
 
 def pad_code(c: str | Column, width: int) -> Column:
     """Trimmed code left-padded with zeros to ``width``; longer values are kept whole, never cut."""
+    if isinstance(c, str) and c.isidentifier():
+        t = rf"regexp_replace(`{c}`, '{_EDGE_SPACE_SQL}', '')"
+        return F.expr(f"CASE WHEN length({t}) < {width} THEN lpad({t}, {width}, '0') ELSE {t} END")
     t = trim_ws(c)
     return F.when(F.length(t) < width, F.lpad(t, width, "0")).otherwise(t)
 

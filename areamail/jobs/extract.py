@@ -18,10 +18,12 @@ from areamail.operators import lookups
 from areamail.operators.history import latest_enrollment
 from areamail.plans import extract as plans
 from areamail.plans import member_base as base
+from areamail.session import tune_session
 from areamail.sources.tables import read_member_tables
 
 
 def _tables(spark: SparkSession, tables_dir: str, with_receipts: bool = False):
+    tune_session(spark)
     return read_member_tables(spark, tables_dir, with_receipts=with_receipts,
                               broadcast_max_rows=config.BROADCAST_MAX_ROWS)
 

@@ -36,14 +36,26 @@ def _enrollment_order() -> list[Column]:
                                 "effective_date")])
 
 
+def by_member(df: DataFrame) -> DataFrame:
+    """Hash-partitions member rows on ``member_key``.
+
+    Every later window, aggregate and join keyed by (member_key, ...) reuses
+    this partitioning, so each member-sized input is shuffled exactly once.
+    """
+    return df.repartition("member_key")
+
+
 def latest_enrollment(enrollment: DataFrame, run_date: dt.date = config.DEFAULT_RUN_DATE,
-                      source_key: str = config.MAIN_SOURCE) -> DataFrame:
+                      source_key: str = config.MAIN_SOURCE, colocate: bool = False) -> DataFrame:
     """Each member's newest main-source enrollment among rows still active on ``run_date``.
 
     The term filter runs before the ranking, so an older open row wins over a
-    newer row that has already ended.
+    newer row that has already ended. ``colocate`` partitions the kept rows on
+    ``member_key`` for the joins that follow.
     """
     active = active_as_of(code_filter(enrollment, "source_key", source_key), run_date)
+    if colocate:
+        active = by_member(active)
     return top_per_key(active, ["member_key"], _enrollment_order()).select(*ENROLLMENT_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from areamail import config
 from areamail.functions import coalesce_default, decode_format, first_non_blank
 from areamail.operators import history, lookups
+from areamail.operators.filters import qualifying_transactions
 from areamail.sources.tables import MemberTables
 
 MEMBER_BASE_COLUMNS = [
@@ -67,26 +68,35 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
                      source_key: str = config.MAIN_SOURCE, area: DataFrame | None = None) -> DataFrame:
     """Member base plus the raw language, kept for the earlier extract layout.
 
-    With ``area`` (the service-area table), members and spans of plans that no
-    area row lists are dropped early; every member that could pass the area
-    test is kept.
+    Each member-sized input is filtered, then hash-partitioned on
+    ``member_key`` once; the windows, aggregates and joins after that need no
+    further shuffle of member rows. With ``area`` (the service-area table),
+    enrollments, plan and segment spans and transactions of plans no area row
+    lists are dropped before that shuffle; every member that could pass the
+    area test is kept.
     """
-    enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key)
-    spans = tables.spans
-    txns = tables.txns
-    segment_spans = spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD"))
     bounded_area = "service_area" in tables.broadcastable
+    enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key, colocate=True)
+    spans = tables.spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD", "SCC"))
+    txns = qualifying_transactions(tables.txns)
     if area is not None:
         plan_keys = lookups.sized(lookups.area_plans(area), bounded_area)
-        contracts = lookups.sized(lookups.area_plans(area).select("contract").distinct(), bounded_area)
+        contracts = lookups.sized(lookups.area_plans(area).select("contract").distinct()
+                                  .withColumn("_listed", F.lit(True)), bounded_area)
         enrollment = enrollment.join(plan_keys, ["contract", "pbp"], "left_semi")
-        segment_spans = segment_spans.join(contracts, "contract", "left_semi")
+        spans = spans.join(contracts, "contract", "left") \
+            .where((F.col("span_type") == "SCC") | F.col("_listed").isNotNull()).drop("_listed")
         txns = txns.join(plan_keys, ["contract", "pbp"], "left_semi")
+    spans = history.by_member(spans)
+    txns = history.by_member(txns)
+    info = history.by_member(tables.member_info)
+    addresses = history.by_member(tables.addresses.where(F.col("address_use").isin("1", "2")))
+    tables = tables.replace(member_info=info, addresses=addresses)
 
     members = join_demographics(enrollment, tables.member_info)
     members = join_dimensions(members, tables.member_status, tables.plans,
                               broadcast={"member_status", "plans"} <= tables.broadcastable)
-    segments = history.resolve_segment(segment_spans, txns).withColumnsRenamed(
+    segments = history.resolve_segment(spans, txns).withColumnsRenamed(
         {"segment": "span_segment"})
     members = members.join(segments, ["member_key", "contract", "pbp"], "left")
     members = join_latest(members, tables.addresses, spans)

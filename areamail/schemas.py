@@ -59,7 +59,8 @@ MEMBER_ADDRESSES = _ddl(
 
 # Ledger of mailed members, one partition per run date.
 LEDGER = _ddl(
-    "member_key bigint, contract string, pbp string, segment string, record_id string, run_date date")
+    "member_key bigint, contract string, pbp string, segment string, member_id string, record_id string, "
+    "run_date date")
 
 TABLES = {
     "enrollment": ENROLLMENT,

@@ -42,6 +42,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+# Runtime SQL settings the jobs rely on for their plans; safe to apply to any session.
+JOB_SQL_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Applies the runtime SQL settings the jobs are planned for.
+
+    Joins keyed on (member_key, contract, ...) then reuse the member_key
+    partitioning of both sides instead of shuffling them again.
+    """
+    for key, value in JOB_SQL_CONF.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

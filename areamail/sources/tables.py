@@ -74,7 +74,9 @@ def read_member_tables(spark: SparkSession, folder: str, with_receipts: bool = F
     """All tables of the job from ``folder``.
 
     With ``broadcast_max_rows`` the six lookup tables are counted in one small
-    job; those within the limit are broadcast to the join tasks, larger ones
+    job. Those within the limit are read as a single partition, so their
+    normalizing, ranking and de-duplication run in one task without a shuffle,
+    and are broadcast to the join tasks; larger ones keep their partitions and
     fall back to shuffle joins.
     """
     frames = {}
@@ -84,7 +86,9 @@ def read_member_tables(spark: SparkSession, folder: str, with_receipts: bool = F
         frames[attribute] = read_table(spark, folder, table)
     tables = MemberTables(**frames)
     if broadcast_max_rows is not None:
-        tables.broadcastable = frozenset(checked_small(tables, _LOOKUPS, broadcast_max_rows))
+        small = checked_small(tables, _LOOKUPS, broadcast_max_rows)
+        tables = tables.replace(**{name: getattr(tables, name).coalesce(1) for name in small})
+        tables.broadcastable = frozenset(small)
     return tables
 
 
