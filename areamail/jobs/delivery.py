@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areamail import config
+from areamail.jobs import sql_parts as q
 from areamail.jobs.extract import _tables
+from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES
 from areamail.operators import reports
 from areamail.plans import run
 from areamail.session import work_dir
@@ -135,3 +137,47 @@ def ledger_merge(spark: SparkSession, tables_dir: str, first: dt.date = config.D
         run.mailing_run(spark, t, where, config.RunConfig(run_date=day), only_recorded=True)
     return run.read_ledger(spark, where.ledger_path).select(
         "member_key", "contract", "pbp", "segment", "run_date", "record_id")
+
+
+# ---------------------------------------------------------------------------
+# Check statements: what the written files must hold, from the routed rows.
+
+def _file_sql(keys: str, suffix: str) -> str:
+    parts = " || '_' || ".join(keys.split(", "))
+    return f"'{config.MAIL_FILE_PREFIX}_' || {parts} || '_{q.STAMP}{suffix}.csv'"
+
+
+_PER_PLAN = "contract, pbp, segment"
+VENDOR_FILES_SQL = (f"WITH {QUALITY_CTES} SELECT {_file_sql(_PER_PLAN, '')} AS file_name, contract, pbp, segment, "
+                    f"count(*) AS n_rows FROM routed WHERE route = 'mail' GROUP BY ALL")
+ERROR_FILES_SQL = (f"WITH {QUALITY_CTES} SELECT {_file_sql(_PER_PLAN, '_error')} AS file_name, contract, pbp, "
+                   f"segment, count(*) AS n_rows FROM routed WHERE route = 'error' GROUP BY ALL")
+VENDOR_FILES_TWO_KEY_SQL = (f"WITH {QUALITY_CTES} SELECT {_file_sql('contract, pbp', '')} AS file_name, contract, "
+                            f"pbp, count(*) AS n_rows FROM routed WHERE route = 'mail' GROUP BY ALL")
+REPORT_FILES_SQL = f"""
+WITH {QUALITY_CTES}
+SELECT '{config.SUMMARY_PREFIX}_{q.STAMP}.csv' AS file_name,
+       (SELECT count(DISTINCT (contract, pbp, segment)) FROM routed WHERE route = 'mail') AS n_rows
+UNION ALL
+SELECT '{config.MISSING_MAIL_DATE_PREFIX}_{q.STAMP}.csv',
+       (SELECT count(*) FROM routed r WHERE route = 'mail' AND NOT EXISTS (
+          SELECT 1 FROM mail_receipts m WHERE {q.trim('m.record_id')} = r.record_id AND {q.trim('m.mail_date')} <> ''))
+"""
+MAILING_RUN_SQL = f"""
+WITH {QUALITY_CTES}
+SELECT {_file_sql(_PER_PLAN, '')} AS file_name, 'mail' AS kind, contract, pbp, segment, count(*) AS n_rows
+FROM routed WHERE route = 'mail' GROUP BY ALL
+UNION ALL
+SELECT {_file_sql(_PER_PLAN, '_error')}, 'error', contract, pbp, segment, count(*)
+FROM routed WHERE route = 'error' GROUP BY ALL
+UNION ALL
+SELECT '{config.SUMMARY_PREFIX}_{q.STAMP}.csv', 'summary', NULL, NULL, NULL, count(DISTINCT (contract, pbp, segment))
+FROM routed WHERE route = 'mail' HAVING count(*) > 0
+"""
+DELIVERY_MANIFEST_SQL = f"""
+WITH {QUALITY_CTES}
+SELECT {_file_sql(_PER_PLAN, '')} AS file_name, count(*) AS n_rows FROM routed WHERE route = 'mail' GROUP BY ALL
+UNION ALL
+SELECT {_file_sql(_PER_PLAN, '_error')}, count(*) FROM routed WHERE route = 'error' GROUP BY ALL
+"""
+MAIL_DATE_RECONCILIATION_SQL = MISSING_MAIL_DATES_SQL

@@ -184,8 +184,10 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
         routed = stage_routed(spark, quality.route(extract, cfg.run_date, cfg.spanish_codes), work)
         delivered = write_deliveries(spark, routed, where.deliveries(stamp), cfg)
         summary_name = f"{cfg.summary_prefix}_{stamp}.csv"
-        summary = write_reports(spark, where.reports(stamp),
-                                {summary_name: reports.membership_summary(routed)},
+        named = {}
+        if delivered.where(F.col("kind") == "mail").limit(1).count():
+            named[summary_name] = reports.membership_summary(routed)
+        summary = write_reports(spark, where.reports(stamp), named,
                                 order={summary_name: ["contract", "pbp", "segment"]})
         if use_ledger:
             append_ledger(routed, where.ledger_path, cfg.run_date)
