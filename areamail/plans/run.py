@@ -55,6 +55,10 @@ class Locations:
     def ledger_path(self) -> str:
         return self.ledger or f"{self.root.rstrip('/')}/ledger"
 
+    @property
+    def outbox(self) -> str:
+        return f"{self.root.rstrip('/')}/outbox"
+
 
 def visible_before(tables: MemberTables, day: dt.date) -> MemberTables:
     """The tables as a run on ``day`` sees them: enrollment rows recorded before the next day."""
@@ -165,13 +169,22 @@ def append_ledger(routed: DataFrame, ledger_path: str, run_date: dt.date) -> Non
      .partitionBy("run_date").parquet(ledger_path))
 
 
+def publish_outbox(routed: DataFrame, outbox: str, run_date: dt.date) -> None:
+    """Replaces the outbox partition of ``run_date`` with today's rows routed to mail (for the stream)."""
+    mailed = routed.where(F.col("route") == "mail").select(
+        "member_key", "member_id", "contract", "pbp", "segment", "record_id", F.lit(run_date).alias("run_date"))
+    (mailed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_date").parquet(outbox))
+
+
 def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
                 cfg: config.RunConfig = config.RunConfig(), only_recorded: bool = False,
-                use_ledger: bool = True) -> DataFrame:
+                use_ledger: bool = True, outbox: bool = False) -> DataFrame:
     """Runs the daily mailing for ``cfg.run_date`` and returns the manifest of written files.
 
     ``only_recorded`` limits enrollment to rows recorded by the run date;
-    ``use_ledger`` drops members mailed by earlier runs and records today's.
+    ``use_ledger`` drops members mailed by earlier runs and records today's;
+    ``outbox`` also publishes today's mail rows for the new-member stream.
     """
     stamp = cfg.stamp
     if only_recorded:
@@ -191,6 +204,8 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
                                 order={summary_name: ["contract", "pbp", "segment"]})
         if use_ledger:
             append_ledger(routed, where.ledger_path, cfg.run_date)
+        if outbox:
+            publish_outbox(routed, where.outbox, cfg.run_date)
         return delivered.unionByName(summary.select(
             "file_name", F.lit("summary").alias("kind"), F.lit(None).cast("string").alias("contract"),
             F.lit(None).cast("string").alias("pbp"), F.lit(None).cast("string").alias("segment"), "n_rows"))

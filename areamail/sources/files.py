@@ -47,6 +47,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _jvm_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _jvm_path(spark, src)
     _, d = _jvm_path(spark, dst)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from areamail.jobs import columns, delivery, extract, history, quality
+from areamail.jobs import columns, delivery, extract, history, quality, streams
 from tests.conftest import assert_matches_sql, tables_dir
 
-MODULES = [columns, history, extract, quality, delivery]
+MODULES = [columns, history, extract, quality, delivery, streams]
 
 
 def _cases():
@@ -28,7 +28,8 @@ CASES = list(_cases())
 ODD = {"mailing_extract", "mailing_extract_basic", "member_base", "resolve_segment", "join_latest",
        "latest_enrollment", "route_records", "validate_fields", "county_membership", "geography_lookup",
        "materials_coverage_gaps", "pad_codes", "parse_date_prefix", "receipt_scan", "missing_mail_dates",
-       "unparsable_term_dates", "transaction_range_join", "resolve_materials", "vendor_files"}
+       "unparsable_term_dates", "transaction_range_join", "resolve_materials", "vendor_files",
+       "mail_receipt_stream"}
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
