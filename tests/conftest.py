@@ -26,6 +26,7 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=8, extra_conf={
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="areamail-test-checkpoint-"),
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="areamail-test-warehouse-"),
     })
     yield session
     session.stop()

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from areamail.jobs import columns, delivery, extract, history, quality, streams
+from areamail.jobs import columns, delivery, extract, history, quality, storage, streams
 from tests.conftest import assert_matches_sql, tables_dir
 
-MODULES = [columns, history, extract, quality, delivery, streams]
+MODULES = [columns, history, extract, quality, delivery, streams, storage]
 
 
 def _cases():
