@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Skip recording the Python call site of every column expression (it doubles JVM round trips).
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
