@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from areamail import config
 from areamail.jobs import sql_parts as q
 from areamail.jobs.extract import _tables
-from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES
+from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES, quality_ctes
 from areamail.operators import reports
 from areamail.plans import run
 from areamail.session import work_dir
@@ -181,3 +181,30 @@ UNION ALL
 SELECT {_file_sql(_PER_PLAN, '_error')}, count(*) FROM routed WHERE route = 'error' GROUP BY ALL
 """
 MAIL_DATE_RECONCILIATION_SQL = MISSING_MAIL_DATES_SQL
+
+
+def _day(day: dt.date, keep: str = "TRUE") -> str:
+    """Routed rows of a run on ``day`` that sees enrollment rows recorded before the next day."""
+    visible = (f"(SELECT * FROM enrollment WHERE updated_at < "
+               f"TIMESTAMP '{(day + dt.timedelta(days=1)).isoformat()} 00:00:00')")
+    run_date = f"DATE '{day.isoformat()}'"
+    ctes = quality_ctes(run_date, day.strftime("%Y%m%d"), visible, keep)
+    return f"WITH {ctes} SELECT * FROM routed WHERE route = 'mail'"
+
+
+_FIRST, _SECOND = config.DEFAULT_RUN_DATE, config.DEFAULT_NEXT_RUN_DATE
+_NOT_MAILED_ON_FIRST = ("NOT EXISTS (SELECT 1 FROM first_day f WHERE f.member_key = extract.member_key "
+                        "AND f.contract = extract.contract AND f.pbp = extract.pbp AND f.segment = extract.segment)")
+_TWO_DAYS = f"""
+first_day AS ({_day(_FIRST)}),
+second_day AS ({_day(_SECOND, _NOT_MAILED_ON_FIRST)})"""
+DAILY_NEW_MEMBERS_SQL = f"""
+WITH {_TWO_DAYS}
+SELECT member_key, member_id, contract, pbp, segment, record_id FROM second_day
+"""
+LEDGER_MERGE_SQL = f"""
+WITH {_TWO_DAYS}
+SELECT member_key, contract, pbp, segment, DATE '{_FIRST.isoformat()}' AS run_date, record_id FROM first_day
+UNION ALL
+SELECT member_key, contract, pbp, segment, DATE '{_SECOND.isoformat()}', record_id FROM second_day
+"""

@@ -110,21 +110,16 @@ _REQUIRED_NULLS = [("mail_line1", "no_mail_address"), ("member_id", "no_member_i
                    ("mail_city", "no_mail_city"), ("mail_state", "no_mail_state"), ("mail_zip", "no_mail_zip"),
                    ("plan_name", "no_plan_name"), ("phys_state", "no_physical_state")]
 
-_RULE_SQL = ([(_MISMATCH, "state_mismatch", "valid")]
-             + [(f"{c} IS NULL", r, "fallout") for c, r in _REQUIRED_NULLS]
-             + [("material_id IS NULL", "no_material", "materials_gap"),
-                ("status_description = 'Not Enrolled'", "not_enrolled", "do_not_report"),
-                (f"{_PENDING_NO_SPAN} AND {_EFFECTIVE} < {q.RUN_DATE}", "pending_cancelled", "do_not_report"),
-                (f"{_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {q.RUN_DATE}", "pending_no_span", "fallout"),
-                ("status_description = 'Pending'", "pending_with_span", "valid"),
-                ("county_code IS NULL", "no_county", "fallout")])
-
-_REASON = "CASE " + " ".join(f"WHEN {c} THEN '{r}'" for c, r, _ in _RULE_SQL) + " ELSE 'ok' END"
-_DISPOSITION = "CASE " + " ".join(f"WHEN {c} THEN '{d}'" for c, _, d in _RULE_SQL) + " ELSE 'valid' END"
-_SUPPRESS = (f"(status_description = 'Not Enrolled' OR ({_PENDING_NO_SPAN} AND {_EFFECTIVE} < {q.RUN_DATE}))")
-_INCOMPLETE = ("(" + " OR ".join([f"{c} IS NULL" for c, _ in _REQUIRED_NULLS]
-                                 + ["material_id IS NULL", f"({_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {q.RUN_DATE})",
-                                    "county_code IS NULL"]) + ")")
+
+def _rule_sql(run_date: str) -> list[tuple[str, str, str]]:
+    return ([(_MISMATCH, "state_mismatch", "valid")]
+            + [(f"{c} IS NULL", r, "fallout") for c, r in _REQUIRED_NULLS]
+            + [("material_id IS NULL", "no_material", "materials_gap"),
+               ("status_description = 'Not Enrolled'", "not_enrolled", "do_not_report"),
+               (f"{_PENDING_NO_SPAN} AND {_EFFECTIVE} < {run_date}", "pending_cancelled", "do_not_report"),
+               (f"{_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {run_date}", "pending_no_span", "fallout"),
+               ("status_description = 'Pending'", "pending_with_span", "valid"),
+               ("county_code IS NULL", "no_county", "fallout")])
 
 
 def _record_type(x: str) -> str:
@@ -153,8 +148,23 @@ def _field_checks() -> str:
     return "[" + ", ".join(msgs) + "]"
 
 
-QUALITY_CTES = q.EXTRACT_CTES + f""",
-classified AS (SELECT *, {_REASON} AS reason, {_DISPOSITION} AS disposition FROM extract),
+def quality_ctes(run_date: str = q.RUN_DATE, stamp: str = q.STAMP, enrollment: str = "enrollment",
+                 keep: str = "TRUE") -> str:
+    """Extract, classification, layout, validation and routing CTEs for one run.
+
+    ``keep`` filters extract rows before routing (a later run leaves out members already mailed).
+    """
+    rules = _rule_sql(run_date)
+    reason = "CASE " + " ".join(f"WHEN {c} THEN '{r}'" for c, r, _ in rules) + " ELSE 'ok' END"
+    disposition = "CASE " + " ".join(f"WHEN {c} THEN '{d}'" for c, _, d in rules) + " ELSE 'valid' END"
+    suppress = f"(status_description = 'Not Enrolled' OR ({_PENDING_NO_SPAN} AND {_EFFECTIVE} < {run_date}))"
+    incomplete = ("(" + " OR ".join([f"{c} IS NULL" for c, _ in _REQUIRED_NULLS]
+                                    + ["material_id IS NULL",
+                                       f"({_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {run_date})",
+                                       "county_code IS NULL"]) + ")")
+    return q.extract_ctes(run_date=run_date, stamp=stamp, enrollment=enrollment) + f""",
+kept AS (SELECT * FROM extract WHERE {keep}),
+classified AS (SELECT *, {reason} AS reason, {disposition} AS disposition FROM kept),
 layout AS (
   SELECT member_key, member_id, first_name, last_name, mail_line1 AS addr1, mail_line2 AS addr2, mail_city AS city,
          mail_state AS state, regexp_replace(mail_zip, '-$', '') AS zip, contract, pbp, segment, plan_name,
@@ -163,7 +173,7 @@ layout AS (
            AS language,
          alternate_format, county_name AS county, physical_state, plan_state, record_id,
          {_record_type('record_type')} AS record_type, material_id, replacement_id
-  FROM extract
+  FROM kept
 ),
 dup_ids AS (SELECT record_id FROM layout WHERE record_id IS NOT NULL GROUP BY record_id HAVING count(*) > 1),
 validated AS (
@@ -172,11 +182,14 @@ validated AS (
 ),
 routed AS (
   SELECT c.*, v.errors, v.n_errors,
-         CASE WHEN {_SUPPRESS} THEN 'suppressed' WHEN {_INCOMPLETE} OR v.n_errors > 0 THEN 'error'
+         CASE WHEN {suppress} THEN 'suppressed' WHEN {incomplete} OR v.n_errors > 0 THEN 'error'
               ELSE 'mail' END AS route
   FROM classified c JOIN validated v USING (member_key)
 )"""
 
+
+QUALITY_CTES = quality_ctes()
+
 CLASSIFY_FALLOUT_SQL = f"WITH {QUALITY_CTES} SELECT member_key, contract, pbp, segment, disposition, reason " \
                        f"FROM classified"
 VENDOR_LAYOUT_SQL = f"WITH {QUALITY_CTES} SELECT * FROM layout"

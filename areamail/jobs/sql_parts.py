@@ -77,7 +77,9 @@ state_of_name AS (
   WHERE rn = 1
 )"""
 
-LATEST_ENROLLMENT = f"""
+def latest_enrollment_cte(run_date: str = RUN_DATE, enrollment: str = "enrollment") -> str:
+    """CTE ``latest_enr`` for a run date (SQL date literal) over an enrollment relation."""
+    return f"""
 latest_enr AS (
   SELECT source_key, member_key, member_id, contract, pbp, segment, effective_date, term_date, status, updated_at
   FROM (
@@ -86,11 +88,14 @@ latest_enr AS (
       ORDER BY {date10('effective_date')} DESC NULLS LAST, updated_at DESC NULLS LAST,
                member_id ASC NULLS LAST, contract ASC NULLS LAST, pbp ASC NULLS LAST, segment ASC NULLS LAST,
                status ASC NULLS LAST, term_date ASC NULLS LAST, effective_date ASC NULLS LAST) AS rn
-    FROM enrollment e
-    WHERE source_key = '{config.MAIN_SOURCE}' AND {date10('term_date')} > {RUN_DATE}
+    FROM {enrollment} e
+    WHERE source_key = '{config.MAIN_SOURCE}' AND {date10('term_date')} > {run_date}
   ) WHERE rn = 1
 )"""
 
+
+LATEST_ENROLLMENT = latest_enrollment_cte()
+
 QUALIFYING_TXNS = """
 qual_txn AS (
   SELECT * FROM enrollment_txns
@@ -197,8 +202,12 @@ base_geo AS (
   LEFT JOIN states_d s ON s.state = c.state
 )"""
 
-MEMBER_BASE_CTES = ",".join([LATEST_ENROLLMENT, QUALIFYING_TXNS, SPAN_PAIRS, RESOLVED_SEGMENT, LATEST_ADDRESS,
-                             LATEST_COUNTY_SPAN, STATES_DISTINCT, MEMBER_BASE])
+def member_base_ctes(run_date: str = RUN_DATE, enrollment: str = "enrollment") -> str:
+    return ",".join([latest_enrollment_cte(run_date, enrollment), QUALIFYING_TXNS, SPAN_PAIRS, RESOLVED_SEGMENT,
+                     LATEST_ADDRESS, LATEST_COUNTY_SPAN, STATES_DISTINCT, MEMBER_BASE])
+
+
+MEMBER_BASE_CTES = member_base_ctes()
 
 MEMBER_BASE_SELECT = """
 member_key, member_id, effective_date, term_date, status_description, application_county, info_county_code,
@@ -230,11 +239,12 @@ mat_default AS (
 # The 39-column extract as CTE ``extract``; ``plan_state_from_county`` selects the federated variant.
 
 
-def extract_ctes(plan_state_from_county: bool = False) -> str:
+def extract_ctes(plan_state_from_county: bool = False, run_date: str = RUN_DATE, stamp: str = STAMP,
+                 enrollment: str = "enrollment") -> str:
     exact_state = "coalesce(x.state_name, b.county_state_name)" if plan_state_from_county else "x.state_name"
     agree = (f"(b.phys_state IS NOT NULL AND b.county_state IS NOT NULL "
              f"AND {trim('b.phys_state')} = {trim('b.county_state')})")
-    return ",".join([MEMBER_BASE_CTES, AREA_NORMALIZED, MATERIALS_TRIMMED, EXACT_MATERIAL, DEFAULT_MATERIAL, f"""
+    return ",".join([member_base_ctes(run_date, enrollment), AREA_NORMALIZED, MATERIALS_TRIMMED, EXACT_MATERIAL, DEFAULT_MATERIAL, f"""
 affected AS (
   SELECT * FROM base_geo b
   WHERE EXISTS (SELECT 1 FROM area_norm a WHERE a.contract = b.contract AND a.pbp = b.pbp
@@ -250,7 +260,7 @@ extract AS (
               ELSE (SELECT s.state FROM state_of_name s WHERE s.state_name = d.state_name) END AS physical_state,
          b.county_state,
          CASE WHEN {agree} THEN {exact_state} ELSE d.state_name END AS plan_state,
-         b.member_id || '_SAR_{STAMP}' AS record_id,
+         b.member_id || '_SAR_{stamp}' AS record_id,
          CASE WHEN {agree} THEN x.record_type ELSE d.record_type END AS record_type,
          CASE WHEN {agree} THEN x.material_id ELSE d.material_id END AS material_id,
          CASE WHEN {agree} THEN x.replacement_id ELSE d.replacement_id END AS replacement_id

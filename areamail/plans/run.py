@@ -62,8 +62,8 @@ class Locations:
 
 def visible_before(tables: MemberTables, day: dt.date) -> MemberTables:
     """The tables as a run on ``day`` sees them: enrollment rows recorded before the next day."""
-    cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    return tables.replace(enrollment=tables.enrollment.where(F.col("updated_at") < F.lit(cutoff)))
+    cutoff = F.expr(f"TIMESTAMP_NTZ '{(day + dt.timedelta(days=1)).isoformat()} 00:00:00'")
+    return tables.replace(enrollment=tables.enrollment.where(F.col("updated_at") < cutoff))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
