@@ -40,7 +40,8 @@ def by_member(df: DataFrame) -> DataFrame:
     """Hash-partitions member rows on ``member_key``.
 
     Every later window, aggregate and join keyed by (member_key, ...) reuses
-    this partitioning, so each member-sized input is shuffled exactly once.
+    this partitioning. Applied to rows already reduced per key, so exact
+    copies and busy members do not pile up in one task.
     """
     return df.repartition("member_key")
 
@@ -196,13 +197,15 @@ def resolve_segment(spans: DataFrame, txns: DataFrame) -> DataFrame:
     combinations the latest segment-change start wins, then the latest
     transaction date, then the smallest resulting segment.
     """
-    plans = latest_plan_span(spans)
-    segc = _segment_values(spans.where(F.col("span_type") == "SEGC"), ["member_key", "contract"],
-                           "start_date", "value", "c")
-    segd = _segment_values(spans.where(F.col("span_type") == "SEGD"), ["member_key", "contract"],
-                           "start_date", "value", "d").withColumnsRenamed({"member_key": "_dm", "contract": "_dc"})
-    txn = _segment_values(qualifying_transactions(txns), ["member_key", "contract", "pbp"],
-                          "effective_date", "segment", "t")
+    # Reduce first (top-1 and per-date aggregates run partly in the map tasks), then co-locate by member.
+    plans = by_member(latest_plan_span(spans))
+    segc = by_member(_segment_values(spans.where(F.col("span_type") == "SEGC"), ["member_key", "contract"],
+                                     "start_date", "value", "c"))
+    segd = by_member(_segment_values(spans.where(F.col("span_type") == "SEGD"), ["member_key", "contract"],
+                                     "start_date", "value", "d")).withColumnsRenamed({"member_key": "_dm",
+                                                                                      "contract": "_dc"})
+    txn = by_member(_segment_values(qualifying_transactions(txns), ["member_key", "contract", "pbp"],
+                                    "effective_date", "segment", "t"))
 
     found = _latest_event_within(plans, segc, ["member_key", "contract"], "c")
     found = _latest_event_within(found, txn, ["member_key", "contract", "pbp"], "t")

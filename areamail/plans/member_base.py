@@ -32,8 +32,12 @@ MEMBER_BASE_COLUMNS = [
 
 
 def join_demographics(members: DataFrame, member_info: DataFrame) -> DataFrame:
-    """Members with their demographics row of the same source system (inner; copies count once)."""
-    info = member_info.dropDuplicates(["source_key", "member_key"])
+    """Members with their demographics row of the same source system (inner; copies count once).
+
+    Copies are dropped with a partial aggregation before the shuffle, then the
+    rows are partitioned on ``member_key`` like the members they join.
+    """
+    info = history.by_member(member_info.dropDuplicates(["source_key", "member_key"]))
     return members.join(info.withColumnRenamed("county_code", "info_county_code"),
                         ["source_key", "member_key"], "inner")
 
@@ -68,15 +72,17 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
                      source_key: str = config.MAIN_SOURCE, area: DataFrame | None = None) -> DataFrame:
     """Member base plus the raw language, kept for the earlier extract layout.
 
-    Each member-sized input is filtered, then hash-partitioned on
-    ``member_key`` once; the windows, aggregates and joins after that need no
-    further shuffle of member rows. With ``area`` (the service-area table),
+    Each member-sized input is filtered at the scan and reduced before it is
+    shuffled (newest rows are pre-limited and per-date values pre-aggregated
+    in the map tasks, so exact copies and busy members collapse early); the
+    reduced sets are hash-partitioned on ``member_key``, which every later
+    window and join keyed by (member_key, ...) reuses. With ``area`` (the service-area table),
     enrollments, plan and segment spans and transactions of plans no area row
     lists are dropped before that shuffle; every member that could pass the
     area test is kept.
     """
     bounded_area = "service_area" in tables.broadcastable
-    enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key, colocate=True)
+    enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key)
     spans = tables.spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD", "SCC"))
     txns = qualifying_transactions(tables.txns)
     if area is not None:
@@ -87,11 +93,6 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
         spans = spans.join(contracts, "contract", "left") \
             .where((F.col("span_type") == "SCC") | F.col("_listed").isNotNull()).drop("_listed")
         txns = txns.join(plan_keys, ["contract", "pbp"], "left_semi")
-    spans = history.by_member(spans)
-    txns = history.by_member(txns)
-    info = history.by_member(tables.member_info)
-    addresses = history.by_member(tables.addresses.where(F.col("address_use").isin("1", "2")))
-    tables = tables.replace(member_info=info, addresses=addresses)
 
     members = join_demographics(enrollment, tables.member_info)
     members = join_dimensions(members, tables.member_status, tables.plans,
