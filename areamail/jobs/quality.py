@@ -237,3 +237,26 @@ SELECT {q.trim('record_id')} AS record_id, mail_date AS mail_date_text,
        file_name
 FROM mail_receipts
 """
+
+
+def dropped_member_counts(spark: SparkSession, tables_dir: str,
+                          run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
+    """Active members the extract loses for missing demographics, an unknown status or an unknown plan."""
+    t = _tables(spark, tables_dir)
+    latest = history.latest_enrollment(t.enrollment, run_date)
+    return reports.dropped_member_counts(latest, t.member_info, t.member_status, t.plans,
+                                         broadcast={"member_status", "plans"} <= t.broadcastable)
+
+
+DROPPED_MEMBER_COUNTS_SQL = f"""
+WITH {q.LATEST_ENROLLMENT}
+SELECT contract, pbp, reason, count(*) AS n_members FROM (
+  SELECT e.contract, e.pbp,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM member_info i WHERE i.source_key = e.source_key
+                               AND i.member_key = e.member_key) THEN 'no_demographics'
+              WHEN NOT EXISTS (SELECT 1 FROM member_status s WHERE s.status = e.status) THEN 'unknown_status'
+              WHEN NOT EXISTS (SELECT 1 FROM plan_pbp p WHERE p.contract = e.contract AND p.pbp = e.pbp)
+                THEN 'unknown_plan' END AS reason
+  FROM latest_enr e
+) WHERE reason IS NOT NULL GROUP BY ALL
+"""

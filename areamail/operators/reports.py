@@ -64,3 +64,22 @@ def receipt_scan(receipts: DataFrame) -> DataFrame:
     """Receipt rows with the record ID trimmed and the mail date read in either vendor format."""
     return receipts.select(trim_ws("record_id").alias("record_id"), F.col("mail_date").alias("mail_date_text"),
                            parse_mail_date("mail_date").alias("mail_date"), "file_name")
+
+
+def dropped_member_counts(members: DataFrame, member_info: DataFrame, member_status: DataFrame,
+                          plans: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Active members the member base drops at its inner joins, per plan and first reason.
+
+    Reasons, tested in join order: ``no_demographics`` (no demographics row of
+    the same source), ``unknown_status`` (status code not in the status table),
+    ``unknown_plan`` (contract and PBP not in the plan table).
+    """
+    info = member_info.select("source_key", "member_key").dropDuplicates().withColumn("_info", F.lit(True))
+    status = lookups.sized(member_status.select("status").distinct().withColumn("_status", F.lit(True)), broadcast)
+    plan = lookups.sized(plans.select("contract", "pbp").distinct().withColumn("_plan", F.lit(True)), broadcast)
+    joined = (members.join(info, ["source_key", "member_key"], "left").join(status, "status", "left")
+              .join(plan, ["contract", "pbp"], "left"))
+    reason = (F.when(F.col("_info").isNull(), "no_demographics").when(F.col("_status").isNull(), "unknown_status")
+              .when(F.col("_plan").isNull(), "unknown_plan"))
+    return (joined.select("contract", "pbp", reason.alias("reason")).where(F.col("reason").isNotNull())
+            .groupBy("contract", "pbp", "reason").agg(F.count(F.lit(1)).alias("n_members")))
