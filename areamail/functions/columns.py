@@ -68,11 +68,11 @@ def parse_date_prefix(c: str | Column) -> Column:
 
 
 def parse_mail_date(c: str | Column) -> Column:
-    """A vendor mail date written as ``yyyy-MM-dd`` or ``MM/dd/yyyy``; NULL otherwise."""
-    text = trim_ws(c)
+    """A vendor mail date written exactly as ``yyyy-MM-dd`` or ``MM/dd/yyyy``; NULL otherwise."""
+    text = col(c)
     return F.coalesce(
-        F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd")),
-        F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "MM/dd/yyyy")),
+        F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd")),
+        F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(text, "MM/dd/yyyy")),
     )
 
 

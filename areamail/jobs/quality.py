@@ -230,10 +230,10 @@ GROUP BY ALL
 """
 RECEIPT_SCAN_SQL = f"""
 SELECT {q.trim('record_id')} AS record_id, mail_date AS mail_date_text,
-       coalesce(CASE WHEN regexp_full_match({q.trim('mail_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                     THEN try_strptime({q.trim('mail_date')}, '%Y-%m-%d')::DATE END,
-                CASE WHEN regexp_full_match({q.trim('mail_date')}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
-                     THEN try_strptime({q.trim('mail_date')}, '%m/%d/%Y')::DATE END) AS mail_date,
+       coalesce(CASE WHEN regexp_full_match(mail_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN try_strptime(mail_date, '%Y-%m-%d')::DATE END,
+                CASE WHEN regexp_full_match(mail_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                     THEN try_strptime(mail_date, '%m/%d/%Y')::DATE END) AS mail_date,
        file_name
 FROM mail_receipts
 """

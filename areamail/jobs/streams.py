@@ -23,7 +23,7 @@ def mail_receipt_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return receipts.current_receipts(spark, f"{root}/changes")
 
 
-_MAIL_DATE = q.trim("mail_date")
+_MAIL_DATE = "mail_date"
 MAIL_RECEIPT_STREAM_SQL = f"""
 SELECT {q.trim('record_id')} AS record_id,
        min(coalesce(CASE WHEN regexp_full_match({_MAIL_DATE}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
