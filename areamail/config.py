@@ -55,6 +55,9 @@ ERROR_FILE_SUFFIX = "_error"
 SUMMARY_PREFIX = "SAR_Summary"
 MISSING_MAIL_DATE_PREFIX = "SAR_MissingMailDate"
 
+# Return address printed on the envelope; not part of the vendor layout, so unset by default.
+RETURN_ADDRESS: str | None = None
+
 # Code widths of the fixed-width plan and county codes.
 PBP_WIDTH = 3
 SEGMENT_WIDTH = 3

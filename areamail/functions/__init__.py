@@ -17,6 +17,7 @@ from areamail.functions.columns import (
     parse_date_prefix,
     parse_mail_date,
     record_id,
+    return_address,
     strip_trailing_hyphen,
     trim_ws,
 )
@@ -24,6 +25,6 @@ from areamail.functions.columns import (
 __all__ = [
     "cast_date", "coalesce_default", "date_stamp", "decode_format", "file_name", "first_non_blank",
     "format_zip", "id_suffix_match", "is_blank", "map_record_type", "merge_address_lines",
-    "normalize_language", "pad_code", "parse_date_prefix", "parse_mail_date", "record_id",
+    "normalize_language", "pad_code", "parse_date_prefix", "parse_mail_date", "record_id", "return_address",
     "strip_trailing_hyphen", "trim_ws",
 ]

@@ -141,3 +141,8 @@ def file_name(prefix: str, keys: list[str | Column], run_date: dt.date, suffix:
 def id_suffix_match(c: str | Column, suffix: str = "XX") -> Column:
     """True when the raw value ends with ``suffix`` (case-sensitive); NULL never matches."""
     return F.coalesce(col(c).endswith(suffix), F.lit(False))
+
+
+def return_address(text: str | None = config.RETURN_ADDRESS) -> Column:
+    """The configured return address as a constant column (NULL when none is configured)."""
+    return F.lit(text).cast("string")

@@ -11,6 +11,7 @@ import random
 from areamail import config, schemas
 from areamail.functions import format_zip, parse_date_prefix, record_id
 from areamail.operators import filters, history, lookups, reports
+from areamail.operators.projection import project_rename
 from areamail.plans.extract import mailing_extract
 from areamail.plans.member_base import member_base
 from areamail.sources.tables import MemberTables
@@ -269,3 +270,10 @@ def test_state_with_conflicting_names_keeps_one_row(spark):
     codes = spark.createDataFrame([("01230",)], "county_code string")
     out = lookups.geography_lookup(codes, counties, states).collect()
     assert [(r.county_code, r.state_name) for r in out] == [("01230", "Alpha")]
+
+
+def test_project_rename_keeps_order_and_spaces(spark):
+    df = spark.createDataFrame([(1, "a", "b")], "`Member ID` int, x string, y string")
+    out = project_rename(df, {"y": "why", "Member ID": "member_id"}, keep_rest=True)
+    assert out.columns == ["why", "member_id", "x"]
+    assert tuple(out.first()) == ("b", 1, "a")
