@@ -30,6 +30,28 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int,
+                 target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of input.
+
+    The initial shuffle partition count gives each reducer about
+    ``target_partition_bytes`` of the input (adaptive execution then merges
+    small ones and splits skewed join partitions), and never fewer than two
+    waves of tasks over all cores.
+    """
+    cores = executors * cores_per_executor
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        **{k: v for k, v in RECOMMENDED_CONF.items() if k != "spark.sql.execution.arrow.pyspark.enabled"},
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "areamail",
                   extra_conf: dict | None = None) -> SparkSession:
     """A session with the settings the mailing job expects."""
