@@ -5,9 +5,9 @@ One run on date R:
 1. builds the extract from the enrollment rows recorded by R (optional),
 2. drops (member, plan key) pairs the ledger shows mailed by an earlier run,
 3. classifies, validates and routes every remaining row,
-4. writes the routed rows once to the run's staging folder (cutting lineage,
-   so the several sinks do not recompute the extract and a lost executor
-   costs a re-read, not a recomputation),
+4. writes the extract, then the routed rows, once each to the run's staging
+   folder (cutting lineage, so routing and the several sinks never recompute
+   the extract and a lost executor costs a re-read, not a recomputation),
 5. writes one tab-delimited mail file and one error file per plan key and the
    comma-delimited summary, publishing the date's folder as a whole,
 6. replaces the ledger partition of R with the keys mailed today,
@@ -97,13 +97,18 @@ def delivery_rows(routed: DataFrame, cfg: config.RunConfig, kind: str) -> DataFr
 
 def routed_rows(spark: SparkSession, tables: MemberTables, cfg: config.RunConfig, staging: files.Staging) -> DataFrame:
     """The first-run extract, classified, validated and routed, staged once for several sinks."""
-    return stage_routed(spark, quality.route(mailing_extract(tables, cfg), cfg.run_date, cfg.spanish_codes), staging)
+    extract = stage(spark, mailing_extract(tables, cfg), staging, "extract")
+    return stage(spark, quality.route(extract, cfg.run_date, cfg.spanish_codes), staging, "routed")
 
 
-def stage_routed(spark: SparkSession, routed: DataFrame, staging: files.Staging) -> DataFrame:
-    """Writes the routed rows to the run's staging folder and reads them back."""
-    path = f"{staging.path}/routed"
-    routed.write.parquet(path)
+def stage(spark: SparkSession, df: DataFrame, staging: files.Staging, name: str) -> DataFrame:
+    """Writes ``df`` to the run's staging folder and reads it back, cutting its lineage.
+
+    Used for the extract (read twice by routing, once for the duplicate
+    record-ID count) and for the routed rows (read by every sink).
+    """
+    path = f"{staging.path}/{name}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -194,7 +199,8 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
         extract = not_yet_mailed(extract, read_ledger(spark, where.ledger_path), cfg.run_date)
     work = files.Staging(spark, f"{where.root.rstrip('/')}/work")
     try:
-        routed = stage_routed(spark, quality.route(extract, cfg.run_date, cfg.spanish_codes), work)
+        extract = stage(spark, extract, work, "extract")
+        routed = stage(spark, quality.route(extract, cfg.run_date, cfg.spanish_codes), work, "routed")
         delivered = write_deliveries(spark, routed, where.deliveries(stamp), cfg)
         summary_name = f"{cfg.summary_prefix}_{stamp}.csv"
         named = {}
