@@ -277,3 +277,27 @@ def test_project_rename_keeps_order_and_spaces(spark):
     out = project_rename(df, {"y": "why", "Member ID": "member_id"}, keep_rest=True)
     assert out.columns == ["why", "member_id", "x"]
     assert tuple(out.first()) == ("b", 1, "a")
+
+
+def test_band_join_matches_brute_force(spark):
+    rng = random.Random(3)
+    base = d("2024-01-01")
+    left, right = [], []
+    for k in range(1, 15):
+        for _ in range(rng.randint(0, 4)):
+            a = base + dt.timedelta(days=rng.randint(0, 200))
+            b = rng.choice([a, a + dt.timedelta(days=5), a + dt.timedelta(days=40), dt.date(9999, 12, 31)])
+            left.append((k, a, b))
+        if left and rng.random() < 0.3:
+            left.append(left[-1])
+        for _ in range(rng.randint(0, 5)):
+            right.append((k, base + dt.timedelta(days=rng.randint(-20, 260)), rng.choice(["x", None])))
+    lf = spark.createDataFrame(left, "k bigint, s date, e date")
+    rf = spark.createDataFrame(right, "k bigint, p date, v string")
+    got = sorted(map(tuple, history.band_join(lf, rf, ["k"], "s", "e", "p", width_days=7).collect()),
+                 key=lambda r: tuple(str(x) for x in r))
+    expected = []
+    for (k, s, e) in left:
+        hits = [(p, v) for (k2, p, v) in right if k2 == k and s <= p <= e]
+        expected += [(k, s, e, p, v) for p, v in hits] or [(k, s, e, None, None)]
+    assert got == sorted(expected, key=lambda r: tuple(str(x) for x in r))
