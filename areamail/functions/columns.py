@@ -21,6 +21,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -97,6 +98,7 @@ def format_zip(zip_col: str | Column, plus4: str | Column) -> Column:
 
 
 def strip_trailing_hyphen(c: str | Column) -> Column:
+    """The value without one trailing hyphen (a ZIP whose extension was empty)."""
     return F.regexp_replace(col(c), "-$", "")
 
 

@@ -21,6 +21,7 @@ def trim(x: str) -> str:
 
 
 def blank(x: str) -> str:
+    """NULL or empty after trimming."""
     return f"({x} IS NULL OR {trim(x)} = '')"
 
 
@@ -32,20 +33,24 @@ def date10(x: str) -> str:
 
 
 def pad(x: str, width: int) -> str:
+    """Trimmed and left-padded with zeros to ``width``, never cut."""
     t = trim(x)
     return f"(CASE WHEN length({t}) < {width} THEN lpad({t}, {width}, '0') ELSE {t} END)"
 
 
 def format_zip(z: str, p4: str) -> str:
+    """ZIP, or ZIP-plus4 when the extension is not NULL."""
     return f"(CASE WHEN {p4} IS NULL THEN {z} ELSE {z} || '-' || {p4} END)"
 
 
 def decode_format(x: str) -> str:
+    """Accessibility format code to its text; anything else gives an empty string."""
     return ("(CASE " + " ".join(f"WHEN {x} = {k} THEN '{v}'" for k, v in config.ALTERNATE_FORMATS.items())
             + " ELSE '' END)")
 
 
 def first_non_blank(x: str, default: str = config.DEFAULT_SEGMENT) -> str:
+    """The trimmed value, or ``default`` when it is blank."""
     return f"(CASE WHEN {blank(x)} THEN '{default}' ELSE {trim(x)} END)"
 
 
@@ -203,6 +208,7 @@ base_geo AS (
 )"""
 
 def member_base_ctes(run_date: str = RUN_DATE, enrollment: str = "enrollment") -> str:
+    """CTEs ending in ``base_geo``: the member base for a run date over an enrollment relation."""
     return ",".join([latest_enrollment_cte(run_date, enrollment), QUALIFYING_TXNS, SPAN_PAIRS, RESOLVED_SEGMENT,
                      LATEST_ADDRESS, LATEST_COUNTY_SPAN, STATES_DISTINCT, MEMBER_BASE])
 
@@ -241,6 +247,7 @@ mat_default AS (
 
 def extract_ctes(plan_state_from_county: bool = False, run_date: str = RUN_DATE, stamp: str = STAMP,
                  enrollment: str = "enrollment") -> str:
+    """CTEs ending in ``extract``; ``plan_state_from_county`` gives the federated variant."""
     exact_state = "coalesce(x.state_name, b.county_state_name)" if plan_state_from_county else "x.state_name"
     agree = (f"(b.phys_state IS NOT NULL AND b.county_state IS NOT NULL "
              f"AND {trim('b.phys_state')} = {trim('b.county_state')})")

@@ -73,6 +73,7 @@ def distinct_states(states: DataFrame) -> DataFrame:
 
 
 def trimmed_materials(materials: DataFrame) -> DataFrame:
+    """Materials with every value trimmed (states and record types carry trailing blanks)."""
     return trim_cells(materials)
 
 

@@ -43,16 +43,19 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _jvm_path(spark, path)
     return fs.exists(p)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
     fs, p = _jvm_path(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Moves ``src`` to ``dst`` (creating its parent folder); raises when the file system refuses."""
     fs, s = _jvm_path(spark, src)
     _, d = _jvm_path(spark, dst)
     parent = d.getParent()
