@@ -33,6 +33,8 @@ _CSV_WRITE = {
     "escape": '"',
     "encoding": "UTF-8",
     "lineSep": "\n",
+    # One file per name even where the cluster caps records per file.
+    "maxRecordsPerFile": "0",
 }
 
 
