@@ -194,7 +194,7 @@ def route(extract: DataFrame, run_date: dt.date = config.DEFAULT_RUN_DATE,
     return validated.withColumn("route", routed)
 
 
-def error_text(routed: DataFrame) -> Column:
+def error_text() -> Column:
     """What is wrong with a routed row: validation messages, then the fallout reason unless valid."""
     reason = F.when(F.col("disposition") != "valid", F.array(F.col("reason"))).otherwise(F.array())
     return F.array_join(F.concat(F.col("errors"), reason), "; ")

@@ -89,7 +89,7 @@ def delivery_rows(routed: DataFrame, cfg: config.RunConfig, kind: str) -> DataFr
     suffix = config.ERROR_FILE_SUFFIX if kind == "error" else ""
     fields = [F.col(f"v_{f}").alias(f) for f in quality.VENDOR_FIELDS]
     if kind == "error":
-        fields.append(quality.error_text(routed).alias("errors"))
+        fields.append(quality.error_text().alias("errors"))
     return routed.where(F.col("route") == kind).select(
         *fields, file_name(cfg.mail_prefix, keys, cfg.run_date, suffix=suffix).alias("file_name"),
         F.col("member_key").alias("_member_key"))
