@@ -94,17 +94,19 @@ class Staging:
         self.path = f"{self.root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
         self.ready = f"{self.path}/ready"
 
-    def write_per_name(self, df: DataFrame, name_col: str, sep: str, order: list[str] | None = None) -> list[str]:
+    def write_per_name(self, df: DataFrame, name_col: str, sep: str, order: list[str] | None = None,
+                       options: dict | None = None) -> list[str]:
         """Writes one delimited file per distinct ``name_col`` value into ``ready/<name>``.
 
         ``name_col`` is not written. Rows are sorted within each file by
-        ``order`` so reruns produce identical files.
+        ``order`` so reruns produce identical files. ``options`` adds writer
+        options (a timestamp format, for instance).
         """
         out = f"{self.path}/w-{uuid.uuid4().hex[:8]}"
         parts = df.repartition(name_col)
         if order:
             parts = parts.sortWithinPartitions(name_col, *order)
-        parts.write.partitionBy(name_col).options(sep=sep, **_CSV_WRITE).csv(out)
+        parts.write.partitionBy(name_col).options(sep=sep, **_CSV_WRITE).options(**(options or {})).csv(out)
         return self._adopt(out, name_col)
 
     def write_single(self, df: DataFrame, file_name: str, sep: str, order: list[str] | None = None) -> str:

@@ -47,3 +47,20 @@ def csv_ragged_load(spark: SparkSession, path: str, columns: list[str], sep: str
     raw = (_reader(spark, sep).option("header", str(header).lower()).option("mode", "PERMISSIVE")
            .option("enforceSchema", "true").schema(schema).csv(path))
     return trim_cells(raw.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]))
+
+
+# Columns of a vendor mail-date response file, and the timestamp format it carries (microseconds kept).
+RECEIPT_FILE_SCHEMA = "record_id string, mail_date string, received_at timestamp_ntz"
+RECEIPT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def scan_receipt_files(spark: SparkSession, folder: str, sep: str = ",", header: bool = True) -> DataFrame:
+    """Rows of every vendor response file in ``folder``, read with a declared schema.
+
+    ``file_name`` is the name of the file each row came from; values are kept
+    as written (an empty cell reads as NULL).
+    """
+    raw = (spark.read.schema(RECEIPT_FILE_SCHEMA).option("sep", sep).option("header", str(header).lower())
+           .option("quote", '"').option("escape", '"').option("timestampNTZFormat", RECEIPT_TIMESTAMP_FORMAT)
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder))
+    return raw.select("record_id", "mail_date", F.col("_metadata.file_name").alias("file_name"), "received_at")
