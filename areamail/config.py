@@ -40,6 +40,11 @@ TXN_ACCEPTED_REPLY = "287"
 DEFAULT_ALLOWED_STATUSES = ("1", "2")
 # PBPs starting with this prefix are employer group plans.
 GROUP_PLAN_PREFIX = "8"
+# Address uses: physical and mailing address.
+ADDRESS_PHYSICAL = "1"
+ADDRESS_MAILING = "2"
+# Member ID suffix that once marked records to suppress.
+SUPPRESSION_ID_SUFFIX = "XX"
 # Default segment when no source supplies one.
 DEFAULT_SEGMENT = "000"
 # Default language when the member has none.

@@ -140,7 +140,7 @@ def file_name(prefix: str, keys: list[str | Column], run_date: dt.date, suffix:
                     F.lit(suffix + extension))
 
 
-def id_suffix_match(c: str | Column, suffix: str = "XX") -> Column:
+def id_suffix_match(c: str | Column, suffix: str = config.SUPPRESSION_ID_SUFFIX) -> Column:
     """True when the raw value ends with ``suffix`` (case-sensitive); NULL never matches."""
     return F.coalesce(col(c).endswith(suffix), F.lit(False))
 

@@ -41,8 +41,8 @@ def coalesce_default(spark: SparkSession, tables_dir: str) -> DataFrame:
                     fx.coalesce_default("language", config.DEFAULT_LANGUAGE).alias("language_out"))
 
 
-COALESCE_DEFAULT_SQL = ("SELECT source_key, member_key, language, coalesce(language, 'ENG') AS language_out "
-                        "FROM member_info")
+COALESCE_DEFAULT_SQL = (f"SELECT source_key, member_key, language, coalesce(language, '{config.DEFAULT_LANGUAGE}') "
+                        "AS language_out FROM member_info")
 
 
 def decode_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def record_id(spark: SparkSession, tables_dir: str, run_date: dt.date = config.D
     return e.select("member_key", "member_id", fx.record_id("member_id", run_date).alias("record_id"))
 
 
-RECORD_ID_SQL = f"SELECT member_key, member_id, member_id || '_SAR_{q.STAMP}' AS record_id FROM enrollment"
+RECORD_ID_SQL = f"SELECT member_key, member_id, member_id || '{q.RECORD_INFIX}{q.STAMP}' AS record_id FROM enrollment"
 
 
 def trim_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def normalize_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NORMALIZE_LANGUAGE_SQL = (f"SELECT source_key, member_key, language, CASE WHEN upper({q.trim('language')}) IN "
-                          f"('SPA', 'ES', 'SPANISH') THEN 'SPANISH' ELSE 'ENGLISH' END AS language_out FROM member_info")
+                          f"({q.SPANISH_LIST}) THEN 'SPANISH' ELSE 'ENGLISH' END AS language_out FROM member_info")
 
 
 def map_record_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,14 +123,8 @@ def map_record_type(spark: SparkSession, tables_dir: str) -> DataFrame:
                     fx.map_record_type("record_type").alias("record_type_out"))
 
 
-def _record_type_sql(x: str) -> str:
-    t = q.trim(x)
-    return (f"CASE WHEN {t} = 'MA-Only' THEN 'SAR_MA' WHEN {t} = 'MAPD' THEN 'SAR_MAPD' "
-            f"WHEN {t} = 'DSNP' THEN 'SAR_DSNP' ELSE {t} END")
-
-
 MAP_RECORD_TYPE_SQL = (f"SELECT contract, pbp, segment, state_name, record_type, "
-                       f"{_record_type_sql('record_type')} AS record_type_out FROM materials")
+                       f"{q.record_type_code('record_type')} AS record_type_out FROM materials")
 
 
 def merge_address_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,8 +155,8 @@ def file_name(spark: SparkSession, tables_dir: str, run_date: dt.date = config.D
 FILE_NAME_SQL = f"""
 WITH {q.AREA_NORMALIZED}
 SELECT DISTINCT contract, pbp, segment,
-       '2026SAR_Mailing_Fulfillment_' || contract || '_' || pbp || '_' || segment || '_{q.STAMP}.csv' AS mail_file,
-       '2026SAR_Mailing_Fulfillment_' || contract || '_' || pbp || '_' || segment || '_{q.STAMP}_error.csv'
+       '{config.MAIL_FILE_PREFIX}_' || contract || '_' || pbp || '_' || segment || '_{q.STAMP}.csv' AS mail_file,
+       '{config.MAIL_FILE_PREFIX}_' || contract || '_' || pbp || '_' || segment || '_{q.STAMP}_error.csv'
          AS error_file
 FROM area_norm
 """

@@ -66,7 +66,7 @@ SELECT b.member_key, b.member_id, b.effective_date, b.term_date, b.status_descri
        b.phys_city, b.phys_state, b.phys_zip, b.mail_line1, b.mail_line2, b.mail_city, b.mail_state,
        b.mail_zip, b.contract, b.pbp, b.segment, b.plan_name, b.county_code, b.raw_language AS language,
        b.alternate_format, b.county_name, b.phys_state AS physical_state, b.county_state,
-       x.state_name AS plan_state, b.member_id || '_SAR_{q.STAMP}' AS record_id, x.record_type, x.material_id,
+       x.state_name AS plan_state, b.member_id || '{q.RECORD_INFIX}{q.STAMP}' AS record_id, x.record_type, x.material_id,
        x.replacement_id
 FROM b2 b
 LEFT JOIN mat_exact x ON x.contract = b.contract AND x.pbp = b.pbp AND x.segment = b.segment
@@ -128,8 +128,10 @@ SELECT e.member_key, pa.line1 AS phys_line1, pa.line2 AS phys_line2, pa.city AS
        ma.line1 AS mail_line1, ma.line2 AS mail_line2, ma.city AS mail_city, ma.state AS mail_state,
        {q.format_zip('ma.zip', 'ma.zip4')} AS mail_zip, sc.county_code AS span_county_code
 FROM latest_enr e
-LEFT JOIN latest_addr pa ON pa.member_key = e.member_key AND pa.address_use = '1' AND pa.source_key = e.source_key
-LEFT JOIN latest_addr ma ON ma.member_key = e.member_key AND ma.address_use = '2' AND ma.source_key = e.source_key
+LEFT JOIN latest_addr pa ON pa.member_key = e.member_key AND pa.address_use = '{config.ADDRESS_PHYSICAL}'
+                         AND pa.source_key = e.source_key
+LEFT JOIN latest_addr ma ON ma.member_key = e.member_key AND ma.address_use = '{config.ADDRESS_MAILING}'
+                         AND ma.source_key = e.source_key
 LEFT JOIN latest_scc sc ON sc.member_key = e.member_key
 """
 

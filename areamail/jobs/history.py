@@ -65,7 +65,8 @@ def status_allowlist(spark: SparkSession, tables_dir: str,
     return filters.status_allowlist(read_table(spark, tables_dir, "enrollment"), statuses)
 
 
-STATUS_ALLOWLIST_SQL = "SELECT * FROM enrollment WHERE status IN ('1', '2')"
+STATUS_ALLOWLIST_SQL = ("SELECT * FROM enrollment WHERE status IN ("
+                        + ", ".join(f"'{c}'" for c in config.DEFAULT_ALLOWED_STATUSES) + ")")
 
 
 def exclude_group_plans(spark: SparkSession, tables_dir: str, prefix: str = config.GROUP_PLAN_PREFIX) -> DataFrame:
@@ -73,15 +74,16 @@ def exclude_group_plans(spark: SparkSession, tables_dir: str, prefix: str = conf
     return filters.exclude_group_plans(read_table(spark, tables_dir, "enrollment"), prefix)
 
 
-EXCLUDE_GROUP_PLANS_SQL = "SELECT * FROM enrollment WHERE NOT starts_with(pbp, '8')"
+EXCLUDE_GROUP_PLANS_SQL = f"SELECT * FROM enrollment WHERE NOT starts_with(pbp, '{config.GROUP_PLAN_PREFIX}')"
 
 
-def id_suffix_match(spark: SparkSession, tables_dir: str, suffix: str = "XX") -> DataFrame:
+def id_suffix_match(spark: SparkSession, tables_dir: str, suffix: str = config.SUPPRESSION_ID_SUFFIX) -> DataFrame:
     """Distinct members whose member ID ends with the suppression marker."""
     return filters.id_suffix_members(read_table(spark, tables_dir, "enrollment"), suffix)
 
 
-ID_SUFFIX_MATCH_SQL = "SELECT DISTINCT member_key, member_id FROM enrollment WHERE ends_with(member_id, 'XX')"
+ID_SUFFIX_MATCH_SQL = ("SELECT DISTINCT member_key, member_id FROM enrollment "
+                       f"WHERE ends_with(member_id, '{config.SUPPRESSION_ID_SUFFIX}')")
 
 
 def unparsable_term_dates(spark: SparkSession, tables_dir: str, source_key: str = config.MAIN_SOURCE) -> DataFrame:

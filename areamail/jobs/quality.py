@@ -103,7 +103,7 @@ def receipt_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _MISMATCH = ("(physical_state IS NOT NULL AND county_state IS NOT NULL "
              f"AND {q.trim('physical_state')} <> {q.trim('county_state')})")
-_PENDING_NO_SPAN = "(status_description = 'Pending' AND span_start IS NULL)"
+_PENDING_NO_SPAN = f"(status_description = {q.PENDING} AND span_start IS NULL)"
 _EFFECTIVE = q.date10("effective_date")
 _REQUIRED_NULLS = [("mail_line1", "no_mail_address"), ("member_id", "no_member_id"),
                    ("first_name", "no_first_name"), ("last_name", "no_last_name"),
@@ -115,19 +115,13 @@ def _rule_sql(run_date: str) -> list[tuple[str, str, str]]:
     return ([(_MISMATCH, "state_mismatch", "valid")]
             + [(f"{c} IS NULL", r, "fallout") for c, r in _REQUIRED_NULLS]
             + [("material_id IS NULL", "no_material", "materials_gap"),
-               ("status_description = 'Not Enrolled'", "not_enrolled", "do_not_report"),
+               (f"status_description = {q.NOT_ENROLLED}", "not_enrolled", "do_not_report"),
                (f"{_PENDING_NO_SPAN} AND {_EFFECTIVE} < {run_date}", "pending_cancelled", "do_not_report"),
                (f"{_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {run_date}", "pending_no_span", "fallout"),
-               ("status_description = 'Pending'", "pending_with_span", "valid"),
+               (f"status_description = {q.PENDING}", "pending_with_span", "valid"),
                ("county_code IS NULL", "no_county", "fallout")])
 
 
-def _record_type(x: str) -> str:
-    t = q.trim(x)
-    return (f"CASE WHEN {t} = 'MA-Only' THEN 'SAR_MA' WHEN {t} = 'MAPD' THEN 'SAR_MAPD' "
-            f"WHEN {t} = 'DSNP' THEN 'SAR_DSNP' ELSE {t} END")
-
-
 def _field_checks() -> str:
     msgs = []
     patterns = {"member_id": "[A-Za-z0-9*]+", "zip": "[0-9]{5}(-[0-9]{4})?", "contract": "H[0-9]{4}",
@@ -157,7 +151,7 @@ def quality_ctes(run_date: str = q.RUN_DATE, stamp: str = q.STAMP, enrollment: s
     rules = _rule_sql(run_date)
     reason = "CASE " + " ".join(f"WHEN {c} THEN '{r}'" for c, r, _ in rules) + " ELSE 'ok' END"
     disposition = "CASE " + " ".join(f"WHEN {c} THEN '{d}'" for c, _, d in rules) + " ELSE 'valid' END"
-    suppress = f"(status_description = 'Not Enrolled' OR ({_PENDING_NO_SPAN} AND {_EFFECTIVE} < {run_date}))"
+    suppress = f"(status_description = {q.NOT_ENROLLED} OR ({_PENDING_NO_SPAN} AND {_EFFECTIVE} < {run_date}))"
     incomplete = ("(" + " OR ".join([f"{c} IS NULL" for c, _ in _REQUIRED_NULLS]
                                     + ["material_id IS NULL",
                                        f"({_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {run_date})",
@@ -169,10 +163,10 @@ layout AS (
   SELECT member_key, member_id, first_name, last_name, mail_line1 AS addr1, mail_line2 AS addr2, mail_city AS city,
          mail_state AS state, regexp_replace(mail_zip, '-$', '') AS zip, contract, pbp, segment, plan_name,
          county_code AS scc_code,
-         CASE WHEN upper({q.trim('language')}) IN ('SPA', 'ES', 'SPANISH') THEN 'SPANISH' ELSE 'ENGLISH' END
+         CASE WHEN upper({q.trim('language')}) IN ({q.SPANISH_LIST}) THEN 'SPANISH' ELSE 'ENGLISH' END
            AS language,
          alternate_format, county_name AS county, physical_state, plan_state, record_id,
-         {_record_type('record_type')} AS record_type, material_id, replacement_id
+         {q.record_type_code('record_type')} AS record_type, material_id, replacement_id
   FROM kept
 ),
 dup_ids AS (SELECT record_id FROM layout WHERE record_id IS NOT NULL GROUP BY record_id HAVING count(*) > 1),

@@ -11,6 +11,18 @@ from __future__ import annotations
 from areamail import config
 
 RUN_DATE = f"DATE '{config.DEFAULT_RUN_DATE.isoformat()}'"
+# Domain values, spelled from the configuration.
+RECORD_INFIX = f"_{config.RECORD_TAG}_"
+SPANISH_LIST = ", ".join(f"'{code}'" for code in config.SPANISH_CODES)
+NOT_ENROLLED = f"'{config.STATUS_NOT_ENROLLED}'"
+PENDING = f"'{config.STATUS_PENDING}'"
+
+
+def record_type_code(x: str) -> str:
+    """Trimmed record type mapped to the vendor's template code; other values stay trimmed."""
+    t = trim(x)
+    return "CASE " + " ".join(f"WHEN {t} = '{k}' THEN '{v}'" for k, v in config.RECORD_TYPE_CODES.items()) + \
+        f" ELSE {t} END"
 STAMP = config.DEFAULT_RUN_DATE.strftime("%Y%m%d")
 NEXT_RUN_DATE = f"DATE '{config.DEFAULT_NEXT_RUN_DATE.isoformat()}'"
 
@@ -101,10 +113,11 @@ latest_enr AS (
 
 LATEST_ENROLLMENT = latest_enrollment_cte()
 
-QUALIFYING_TXNS = """
+QUALIFYING_TXNS = f"""
 qual_txn AS (
   SELECT * FROM enrollment_txns
-  WHERE trans_status = 5 AND (trans_code = '61' OR (trans_code = '80' AND reply_code = '287'))
+  WHERE trans_status = {config.TXN_COMPLETED_STATUS} AND (trans_code = '{config.TXN_SEGMENT_CODE}'
+        OR (trans_code = '{config.TXN_REPLY_CODE}' AND reply_code = '{config.TXN_ACCEPTED_REPLY}'))
 )"""
 
 SPAN_PAIRS = """
@@ -148,7 +161,7 @@ resolved AS (
   ) WHERE rn = 1
 )"""
 
-LATEST_ADDRESS = """
+LATEST_ADDRESS = f"""
 latest_addr AS (
   SELECT member_key, address_use, source_key, start_date, line1, line2, line3, city, state, zip, zip4
   FROM (
@@ -157,7 +170,7 @@ latest_addr AS (
       ORDER BY start_date DESC NULLS LAST, source_key ASC NULLS LAST, line1 ASC NULLS LAST,
                line2 ASC NULLS LAST, line3 ASC NULLS LAST, city ASC NULLS LAST, state ASC NULLS LAST,
                zip ASC NULLS LAST, zip4 ASC NULLS LAST) AS rn
-    FROM member_addresses a WHERE address_use IN ('1', '2')
+    FROM member_addresses a WHERE address_use IN ('{config.ADDRESS_PHYSICAL}', '{config.ADDRESS_MAILING}')
   ) WHERE rn = 1
 )"""
 
@@ -187,16 +200,16 @@ base AS (
          r.span_start, r.span_end, p.plan_name,
          coalesce(sc.county_code, i.county_code) AS county_code, sc.county_code AS span_county_code,
          i.county_code AS fallback_county_code,
-         coalesce(i.language, 'ENG') AS language, {decode_format('i.accessibility_format')} AS alternate_format,
+         coalesce(i.language, '{config.DEFAULT_LANGUAGE}') AS language, {decode_format('i.accessibility_format')} AS alternate_format,
          i.language AS raw_language, e.source_key
   FROM latest_enr e
   JOIN info_d i ON i.source_key = e.source_key AND i.member_key = e.member_key
   JOIN member_status st ON st.status = e.status
   JOIN plan_pbp p ON p.contract = e.contract AND p.pbp = e.pbp
   LEFT JOIN resolved r ON r.member_key = e.member_key AND r.contract = e.contract AND r.pbp = e.pbp
-  LEFT JOIN latest_addr pa ON pa.member_key = e.member_key AND pa.address_use = '1'
+  LEFT JOIN latest_addr pa ON pa.member_key = e.member_key AND pa.address_use = '{config.ADDRESS_PHYSICAL}'
                           AND pa.source_key = e.source_key
-  LEFT JOIN latest_addr ma ON ma.member_key = e.member_key AND ma.address_use = '2'
+  LEFT JOIN latest_addr ma ON ma.member_key = e.member_key AND ma.address_use = '{config.ADDRESS_MAILING}'
                           AND ma.source_key = e.source_key
   LEFT JOIN latest_scc sc ON sc.member_key = e.member_key
 ),
@@ -267,7 +280,7 @@ extract AS (
               ELSE (SELECT s.state FROM state_of_name s WHERE s.state_name = d.state_name) END AS physical_state,
          b.county_state,
          CASE WHEN {agree} THEN {exact_state} ELSE d.state_name END AS plan_state,
-         b.member_id || '_SAR_{stamp}' AS record_id,
+         b.member_id || '{RECORD_INFIX}{stamp}' AS record_id,
          CASE WHEN {agree} THEN x.record_type ELSE d.record_type END AS record_type,
          CASE WHEN {agree} THEN x.material_id ELSE d.material_id END AS material_id,
          CASE WHEN {agree} THEN x.replacement_id ELSE d.replacement_id END AS replacement_id

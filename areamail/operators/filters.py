@@ -59,6 +59,6 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def id_suffix_members(enrollment: DataFrame, suffix: str = "XX") -> DataFrame:
+def id_suffix_members(enrollment: DataFrame, suffix: str = config.SUPPRESSION_ID_SUFFIX) -> DataFrame:
     """Distinct (member_key, member_id) whose raw member ID ends with ``suffix``."""
     return enrollment.where(F.col("member_id").endswith(suffix)).select("member_key", "member_id").distinct()

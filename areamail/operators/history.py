@@ -71,7 +71,7 @@ def latest_address(addresses: DataFrame) -> DataFrame:
     """Each member's newest physical (use ``1``) and mailing (use ``2``) address, across all sources."""
     order = [desc("start_date")] + [asc(c) for c in
                                     ("source_key", "line1", "line2", "line3", "city", "state", "zip", "zip4")]
-    kept = addresses.where(F.col("address_use").isin("1", "2"))
+    kept = addresses.where(F.col("address_use").isin(config.ADDRESS_PHYSICAL, config.ADDRESS_MAILING))
     return top_per_key(kept, ["member_key", "address_use"], order).select(
         "member_key", "address_use", "source_key", "start_date", "line1", "line2", "line3",
         "city", "state", "zip", "zip4")
@@ -104,7 +104,7 @@ def member_addresses_wide(addresses: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("address_use") == use, value))
 
     cols = []
-    for use, prefix in (("1", "phys"), ("2", "mail")):
+    for use, prefix in ((config.ADDRESS_PHYSICAL, "phys"), (config.ADDRESS_MAILING, "mail")):
         cols.append(pick(use, F.col("source_key")).alias(f"{prefix}_source"))
         for src, name in fields.items():
             cols.append(pick(use, F.col(src)).alias(f"{prefix}_{name}"))
