@@ -10,6 +10,7 @@ from areamail import config
 from areamail.jobs import delivery, quality
 from areamail.plans import run
 from areamail.plans.extract import mailing_extract
+from areamail.session import cluster_conf
 from areamail.sources.tables import read_member_tables
 from tests.conftest import rows_of, tables_dir
 
@@ -55,3 +56,11 @@ def test_rerunning_a_date_changes_neither_files_nor_ledger(spark):
     assert rows_of(run.read_ledger(spark, where.ledger_path)) == ledger_once
     keys = [r[:4] for r in ledger_once]
     assert len(keys) == len(set(keys))
+
+
+def test_cluster_settings_scale_with_input():
+    big = cluster_conf(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
+    small = cluster_conf(10 * 1024 ** 3, executors=10, cores_per_executor=4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 102_400
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
