@@ -1,6 +1,7 @@
 """Command line: run the daily mailing or write the extract.
 
-    spark-submit -m areamail mailing-run --tables /data/tables --out /shared/mailing --date 2025-10-01
+    spark-submit --py-files areamail.zip areamail/__main__.py mailing-run \
+        --tables /data/tables --out /shared/mailing --date 2025-10-01
     python -m areamail extract --tables /data/tables --out /shared/extract.parquet
 
 The session comes from ``spark-submit`` (or a local one when run with plain Python).
