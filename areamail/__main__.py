@@ -1,4 +1,4 @@
-"""Command line: run the daily mailing or write the extract.
+r"""Command line: run the daily mailing or write the extract.
 
     spark-submit --py-files areamail.zip areamail/__main__.py mailing-run \
         --tables /data/tables --out /shared/mailing --date 2025-10-01
