@@ -140,9 +140,16 @@ class Staging:
         """Moves each ready file into ``target``, setting any same-named earlier file aside."""
         for name in list_names(self.spark, self.ready):
             final = f"{target.rstrip('/')}/{name}"
+            aside = None
             if exists(self.spark, final):
-                rename(self.spark, final, f"{target.rstrip('/')}/_superseded/{name}-{uuid.uuid4().hex[:12]}")
-            rename(self.spark, f"{self.ready}/{name}", final)
+                aside = f"{target.rstrip('/')}/_superseded/{name}-{uuid.uuid4().hex[:12]}"
+                rename(self.spark, final, aside)
+            try:
+                rename(self.spark, f"{self.ready}/{name}", final)
+            except Exception:
+                if aside is not None:
+                    rename(self.spark, aside, final)
+                raise
 
     def publish(self, target: str) -> None:
         """Makes ``ready/`` the content of ``target``, moving any previous content aside."""
