@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 def asc(c: str) -> Column:
     """Ascending, NULLs last."""
-    return F.col(c).asc_nulls_last()
+    return F.asc_nulls_last(c)
 
 
 def desc(c: str) -> Column:
     """Descending, NULLs last."""
-    return F.col(c).desc_nulls_last()
+    return F.desc_nulls_last(c)
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
