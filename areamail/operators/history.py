@@ -47,16 +47,14 @@ def by_member(df: DataFrame) -> DataFrame:
 
 
 def latest_enrollment(enrollment: DataFrame, run_date: dt.date = config.DEFAULT_RUN_DATE,
-                      source_key: str = config.MAIN_SOURCE, colocate: bool = False) -> DataFrame:
+                      source_key: str = config.MAIN_SOURCE) -> DataFrame:
     """Each member's newest main-source enrollment among rows still active on ``run_date``.
 
     The term filter runs before the ranking, so an older open row wins over a
-    newer row that has already ended. ``colocate`` partitions the kept rows on
-    ``member_key`` for the joins that follow.
+    newer row that has already ended. The ranking's own shuffle is on
+    ``member_key``, pre-limited in the map tasks.
     """
     active = active_as_of(code_filter(enrollment, "source_key", source_key), run_date)
-    if colocate:
-        active = by_member(active)
     return top_per_key(active, ["member_key"], _enrollment_order()).select(*ENROLLMENT_COLUMNS)
 
 

@@ -38,11 +38,6 @@ class MemberTables:
     receipts: DataFrame | None = None
     broadcastable: frozenset = frozenset()
 
-    def lookup(self, name: str) -> DataFrame:
-        """A lookup table, hinted for broadcast only if its size was checked."""
-        df = getattr(self, name)
-        return F.broadcast(df) if name in self.broadcastable else df
-
     def replace(self, **changes) -> "MemberTables":
         values = dict(self.__dict__)
         values.update(changes)
