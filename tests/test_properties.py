@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from areamail import config
+from areamail.__main__ import main
 from areamail.jobs import delivery, quality
 from areamail.plans import run
 from areamail.plans.extract import mailing_extract
@@ -64,3 +65,10 @@ def test_cluster_settings_scale_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 102_400
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_extract_writes_the_flagship_rows(spark):
+    out = f"{tempfile.mkdtemp(prefix='cli-')}/extract.parquet"
+    main(["extract", "--tables", FOLDER, "--out", out, "--date", "2025-10-01"])
+    tables = read_member_tables(spark, FOLDER)
+    assert rows_of(spark.read.parquet(out)) == rows_of(mailing_extract(tables))
