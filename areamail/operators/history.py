@@ -65,12 +65,16 @@ def active_without_future_term(enrollment: DataFrame, far_future: dt.date = conf
     return newest.where(parse_date_prefix("term_date") >= F.lit(far_future)).select(*ENROLLMENT_COLUMNS)
 
 
-def latest_address(addresses: DataFrame) -> DataFrame:
-    """Each member's newest physical (use ``1``) and mailing (use ``2``) address, across all sources."""
+def latest_address(addresses: DataFrame, within_source: bool = False) -> DataFrame:
+    """Each member's newest physical (use ``1``) and mailing (use ``2``) address, across all sources.
+
+    With ``within_source`` the newest address is kept per source system instead.
+    """
     order = [desc("start_date")] + [asc(c) for c in
                                     ("source_key", "line1", "line2", "line3", "city", "state", "zip", "zip4")]
     kept = addresses.where(F.col("address_use").isin(config.ADDRESS_PHYSICAL, config.ADDRESS_MAILING))
-    return top_per_key(kept, ["member_key", "address_use"], order).select(
+    keys = ["member_key", "address_use"] + (["source_key"] if within_source else [])
+    return top_per_key(kept, keys, order).select(
         "member_key", "address_use", "source_key", "start_date", "line1", "line2", "line3",
         "city", "state", "zip", "zip4")
 
@@ -90,12 +94,12 @@ def latest_county_span(spans: DataFrame) -> DataFrame:
     return top_per_key(county, ["member_key"], [desc("start_date"), desc("end_date"), asc("county_code")])
 
 
-def member_addresses_wide(addresses: DataFrame) -> DataFrame:
-    """Newest physical and mailing address side by side, one row per member.
+def member_addresses_wide(addresses: DataFrame, within_source: bool = False) -> DataFrame:
+    """Newest physical and mailing address side by side, one row per member (per source with ``within_source``).
 
     ``phys_source``/``mail_source`` tell which source system each came from.
     """
-    newest = latest_address(addresses)
+    newest = latest_address(addresses, within_source)
     fields = {"line1": "line1", "line2": "line2", "city": "city", "state": "state"}
 
     def pick(use: str, value: Column) -> Column:
@@ -107,7 +111,8 @@ def member_addresses_wide(addresses: DataFrame) -> DataFrame:
         for src, name in fields.items():
             cols.append(pick(use, F.col(src)).alias(f"{prefix}_{name}"))
         cols.append(pick(use, format_zip("zip", "zip4")).alias(f"{prefix}_zip"))
-    return newest.groupBy("member_key").agg(*cols)
+    keys = ["member_key"] + ([F.col("source_key").alias("_source")] if within_source else [])
+    return newest.groupBy(*keys).agg(*cols)
 
 
 # ---------------------------------------------------------------------------

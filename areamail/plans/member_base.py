@@ -51,15 +51,23 @@ def join_dimensions(members: DataFrame, member_status: DataFrame, plans: DataFra
     return out.join(lookups.sized(plan, broadcast), ["contract", "pbp"], "inner")
 
 
-def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame) -> DataFrame:
+def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame,
+                within_source: bool = False) -> DataFrame:
     """Adds the newest physical and mailing address of the member's own source, and the newest county span.
 
-    An address from another source hides an older one of the member's own
-    source, so such a member has no address of that use.
+    By default addresses are ranked across all sources, so an address from
+    another source hides an older one of the member's own source and such a
+    member has no address of that use. ``within_source`` ranks within the
+    member's own source instead.
     """
-    wide = history.member_addresses_wide(addresses)
+    wide = history.member_addresses_wide(addresses, within_source)
     county = history.latest_county_span(spans).select("member_key", F.col("county_code").alias("span_county_code"))
-    out = members.join(wide, "member_key", "left").join(county, "member_key", "left")
+    if within_source:
+        out = members.join(wide, (members.member_key == wide.member_key) & (members.source_key == wide._source),
+                           "left").drop(wide.member_key).drop("_source")
+    else:
+        out = members.join(wide, "member_key", "left")
+    out = out.join(county, "member_key", "left")
     cols = []
     for prefix in ("phys", "mail"):
         own = F.col(f"{prefix}_source") == F.col("source_key")

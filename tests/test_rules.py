@@ -13,7 +13,7 @@ from areamail.functions import format_zip, parse_date_prefix, record_id
 from areamail.operators import filters, history, lookups, reports
 from areamail.operators.projection import project_rename
 from areamail.plans.extract import mailing_extract
-from areamail.plans.member_base import member_base
+from areamail.plans.member_base import join_latest, member_base
 from areamail.sources.tables import MemberTables
 from tests.conftest import d
 
@@ -301,3 +301,12 @@ def test_band_join_matches_brute_force(spark):
         hits = [(p, v) for (k2, p, v) in right if k2 == k and s <= p <= e]
         expected += [(k, s, e, p, v) for p, v in hits] or [(k, s, e, None, None)]
     assert got == sorted(expected, key=lambda r: tuple(str(x) for x in r))
+
+
+def test_addresses_can_be_ranked_within_the_members_source(spark):
+    members = history.latest_enrollment(frame(spark, "enrollment", [enrollment_row(1, "9999-12-31")]), RUN)
+    addresses = frame(spark, "member_addresses", [address(1, "2", source="110", start="2025-01-01"),
+                                                  address(1, "2", start="2024-01-01")])
+    spans = frame(spark, "enrollment_spans", [])
+    assert join_latest(members, addresses, spans).first().mail_line1 is None
+    assert join_latest(members, addresses, spans, within_source=True).first().mail_line1 == "1 Main St"
