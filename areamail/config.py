@@ -89,6 +89,8 @@ class RunConfig:
     spanish_codes: tuple[str, ...] = SPANISH_CODES
     split_by_segment: bool = True
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    # When set, a run only mails members whose enrollment became effective on or after this date.
+    effective_since: dt.date | None = None
     extra: dict = field(default_factory=dict)
 
     @property

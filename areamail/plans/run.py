@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areamail import config, schemas
-from areamail.functions import file_name
+from areamail.functions import file_name, parse_date_prefix
 from areamail.operators import quality, reports
 from areamail.plans.extract import mailing_extract
 from areamail.sources import files
@@ -195,6 +195,8 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
     if only_recorded:
         tables = visible_before(tables, cfg.run_date)
     extract = mailing_extract(tables, cfg)
+    if cfg.effective_since is not None:
+        extract = extract.where(parse_date_prefix("effective_date") >= F.lit(cfg.effective_since))
     if use_ledger:
         extract = not_yet_mailed(extract, read_ledger(spark, where.ledger_path), cfg.run_date)
     work = files.Staging(spark, f"{where.root.rstrip('/')}/work")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -72,3 +73,12 @@ def test_command_line_extract_writes_the_flagship_rows(spark):
     main(["extract", "--tables", FOLDER, "--out", out, "--date", "2025-10-01"])
     tables = read_member_tables(spark, FOLDER)
     assert rows_of(spark.read.parquet(out)) == rows_of(mailing_extract(tables))
+
+
+def test_effective_since_limits_the_run_to_recent_enrollments(spark):
+    tables = read_member_tables(spark, FOLDER)
+    everyone = rows_of(run.mailing_run(spark, tables, run.Locations(tempfile.mkdtemp(prefix="since-")),
+                                       config.RunConfig(), use_ledger=False))
+    nobody = run.mailing_run(spark, tables, run.Locations(tempfile.mkdtemp(prefix="since-")),
+                             config.RunConfig(effective_since=dt.date(9999, 1, 1)), use_ledger=False).collect()
+    assert everyone and nobody == []
