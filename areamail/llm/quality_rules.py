@@ -72,9 +72,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop(text)
     joined = F.array_join(words, "")
     return parts.withColumns({
-        # A filter on the counts must not be moved below them, where each use would count anew.
-        "_counted": F.monotonically_increasing_id(),
-        "n_words": F.size(words).cast("long"),
+        # The row number keeps a later filter on the counts from being moved below them, where each use counts anew.
+        "n_words": F.when(F.monotonically_increasing_id() >= 0, F.size(words).cast("long")),
         "word_chars": F.length(joined).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": _repeat_words(words),
@@ -241,7 +240,7 @@ def judge(docs: DataFrame, rules: list[Rule], text: str = "text") -> DataFrame:
     NULL. Texts that are NULL or empty fail the base rule. Repeated rows are
     judged alike; an empty table gives an empty result.
     """
-    return text_statistics(docs, text).drop("_counted").withColumn("base_failed", base_failed()) \
+    return text_statistics(docs, text).withColumn("base_failed", base_failed()) \
         .withColumn("failed_rule", first_match(rules)) \
         .withColumn("kept", ~F.col("base_failed") & F.col("failed_rule").isNull())
 
@@ -250,5 +249,4 @@ def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows of ``docs`` whose ``text`` passes the base rule and every learned rule, columns unchanged."""
     columns = docs.columns
     whole = docs.withColumn("_row", F.struct(*columns)).select("_row", F.col("text").alias("_text"))
-    counted = text_statistics(whole, "_text").where("_counted >= 0")
-    return counted.where(~base_failed() & first_match(rules).isNull()).select("_row.*")
+    return judge(whole, rules, "_text").where("kept").select("_row.*")
