@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import json
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,10 @@ def main(argv: list[str] | None = None) -> None:
         cmd.add_argument("--date", type=dt.date.fromisoformat, default=config.DEFAULT_RUN_DATE)
     sub.choices["mailing-run"].add_argument("--only-recorded", action="store_true",
                                             help="see only enrollment rows recorded by the run date")
+    sub.choices["mailing-run"].add_argument("--open-ended-only", action="store_true",
+                                            help="leave out members whose enrollment already has an end date")
+    sub.choices["mailing-run"].add_argument("--exclude-group-plans", action="store_true",
+                                            help="leave out enrollments in employer group plans")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("areamail").getOrCreate()
@@ -41,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "extract":
         mailing_extract(tables, cfg).write.mode("overwrite").parquet(args.out)
         return
+    cfg = replace(cfg, open_ended_only=args.open_ended_only, exclude_group_plans=args.exclude_group_plans)
     manifest = run.mailing_run(spark, tables, run.Locations(args.out), cfg, only_recorded=args.only_recorded)
     for row in manifest.collect():
         print(json.dumps(row.asDict()))

@@ -7,7 +7,7 @@ operators take them as arguments instead of hard-coding them.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Default run date of the campaign; callers normally pass their own.
 DEFAULT_RUN_DATE = dt.date(2025, 10, 1)
@@ -91,7 +91,12 @@ class RunConfig:
     broadcast_max_rows: int = BROADCAST_MAX_ROWS
     # When set, a run only mails members whose enrollment became effective on or after this date.
     effective_since: dt.date | None = None
-    extra: dict = field(default_factory=dict)
+    # Leave out members whose enrollment already has an end date.
+    open_ended_only: bool = False
+    # Leave out enrollments in employer group plans.
+    exclude_group_plans: bool = False
+    # When set, only enrollments with one of these status codes count.
+    allowed_statuses: tuple[str, ...] | None = None
 
     @property
     def stamp(self) -> str:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from areamail import config, schemas
 from areamail.functions import file_name, parse_date_prefix
-from areamail.operators import quality, reports
+from areamail.operators import filters, quality, reports
 from areamail.plans.extract import mailing_extract
 from areamail.sources import files
 from areamail.sources.tables import MemberTables
@@ -66,6 +66,25 @@ def visible_before(tables: MemberTables, day: dt.date) -> MemberTables:
     return tables.replace(enrollment=tables.enrollment.where(F.col("updated_at") < cutoff))
 
 
+def eligible_enrollment(tables: MemberTables, cfg: config.RunConfig) -> MemberTables:
+    """The tables without the enrollments that the run's settings leave out."""
+    enrollment = tables.enrollment
+    if cfg.exclude_group_plans:
+        enrollment = filters.exclude_group_plans(enrollment)
+    if cfg.allowed_statuses is not None:
+        enrollment = filters.status_allowlist(enrollment, cfg.allowed_statuses)
+    return tables.replace(enrollment=enrollment)
+
+
+def eligible_members(extract: DataFrame, cfg: config.RunConfig) -> DataFrame:
+    """Extract rows whose enrollment dates the run's settings accept."""
+    if cfg.effective_since is not None:
+        extract = extract.where(parse_date_prefix("effective_date") >= F.lit(cfg.effective_since))
+    if cfg.open_ended_only:
+        extract = extract.where(parse_date_prefix("term_date") == F.lit(config.FAR_FUTURE))
+    return extract
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger, or an empty one before the first run."""
     if not files.exists(spark, path):
@@ -162,24 +181,31 @@ def write_reports(spark: SparkSession, target: str, named: dict[str, DataFrame],
     return spark.createDataFrame([(c["file_name"], c["n_rows"]) for c in counts], "file_name string, n_rows bigint")
 
 
-def append_ledger(routed: DataFrame, ledger_path: str, run_date: dt.date) -> None:
-    """Replaces the ledger partition of ``run_date`` with the keys mailed today.
+def _replace_day(rows: DataFrame, folder: str, run_date: dt.date) -> None:
+    """Makes ``rows`` the partition of ``run_date`` in ``folder``, also when there are none.
 
-    Spark's dynamic partition overwrite swaps in the new partition at job
-    commit, so an interrupted write leaves the old partition, never a partial one.
+    The rows are written next to the partition and then renamed into its place, so
+    an interrupted write leaves the old partition, never a partial one.
     """
-    mailed = routed.where(F.col("route") == "mail").select(
-        *MEMBER_PLAN, "member_id", "record_id", F.lit(run_date).alias("run_date"))
-    (mailed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(ledger_path))
+    staging = files.Staging(rows.sparkSession, folder)
+    try:
+        rows.write.parquet(staging.ready)
+        staging.publish(f"{folder.rstrip('/')}/run_date={run_date.isoformat()}")
+    finally:
+        staging.close()
+
+
+def append_ledger(routed: DataFrame, ledger_path: str, run_date: dt.date) -> None:
+    """Replaces the ledger partition of ``run_date`` with the keys mailed today."""
+    mailed = routed.where(F.col("route") == "mail").select(*MEMBER_PLAN, "member_id", "record_id")
+    _replace_day(mailed, ledger_path, run_date)
 
 
 def publish_outbox(routed: DataFrame, outbox: str, run_date: dt.date) -> None:
     """Replaces the outbox partition of ``run_date`` with today's rows routed to mail (for the stream)."""
     mailed = routed.where(F.col("route") == "mail").select(
-        "member_key", "member_id", "contract", "pbp", "segment", "record_id", F.lit(run_date).alias("run_date"))
-    (mailed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(outbox))
+        "member_key", "member_id", "contract", "pbp", "segment", "record_id")
+    _replace_day(mailed, outbox, run_date)
 
 
 def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
@@ -194,9 +220,7 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
     stamp = cfg.stamp
     if only_recorded:
         tables = visible_before(tables, cfg.run_date)
-    extract = mailing_extract(tables, cfg)
-    if cfg.effective_since is not None:
-        extract = extract.where(parse_date_prefix("effective_date") >= F.lit(cfg.effective_since))
+    extract = eligible_members(mailing_extract(eligible_enrollment(tables, cfg), cfg), cfg)
     if use_ledger:
         extract = not_yet_mailed(extract, read_ledger(spark, where.ledger_path), cfg.run_date)
     work = files.Staging(spark, f"{where.root.rstrip('/')}/work")
@@ -208,6 +232,8 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
         named = {}
         if delivered.where(F.col("kind") == "mail").limit(1).count():
             named[summary_name] = reports.membership_summary(routed)
+        else:
+            files.set_aside(spark, where.reports(stamp), summary_name)
         summary = write_reports(spark, where.reports(stamp), named,
                                 order={summary_name: ["contract", "pbp", "segment"]})
         if use_ledger:

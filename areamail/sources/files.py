@@ -76,6 +76,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def set_aside(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Moves ``folder/name`` under ``folder/_superseded``; returns its new path, or None if there was no such file."""
+    path = f"{folder.rstrip('/')}/{name}"
+    if not exists(spark, path):
+        return None
+    aside = f"{folder.rstrip('/')}/_superseded/{name}-{uuid.uuid4().hex[:12]}"
+    rename(spark, path, aside)
+    return aside
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder this run created itself."""
     fs, p = _jvm_path(spark, path)
@@ -140,10 +150,7 @@ class Staging:
         """Moves each ready file into ``target``, setting any same-named earlier file aside."""
         for name in list_names(self.spark, self.ready):
             final = f"{target.rstrip('/')}/{name}"
-            aside = None
-            if exists(self.spark, final):
-                aside = f"{target.rstrip('/')}/_superseded/{name}-{uuid.uuid4().hex[:12]}"
-                rename(self.spark, final, aside)
+            aside = set_aside(self.spark, target, name)
             try:
                 rename(self.spark, f"{self.ready}/{name}", final)
             except Exception:
@@ -156,11 +163,7 @@ class Staging:
         if not exists(self.spark, self.ready):
             fs, p = _jvm_path(self.spark, self.ready)
             fs.mkdirs(p)
-        aside = None
-        if exists(self.spark, target):
-            parent, name = target.rstrip("/").rsplit("/", 1)
-            aside = f"{parent}/_superseded/{name}-{uuid.uuid4().hex[:12]}"
-            rename(self.spark, target, aside)
+        aside = set_aside(self.spark, *target.rstrip("/").rsplit("/", 1))
         try:
             rename(self.spark, self.ready, target)
         except Exception:

@@ -18,13 +18,14 @@ _NO_NULL_MARKER = "\u0000"
 
 def _reader(spark: SparkSession, sep: str):
     return (spark.read.option("sep", sep).option("quote", '"').option("escape", '"')
+            .option("multiLine", "true")  # a quoted cell may hold line breaks
             .option("nullValue", _NO_NULL_MARKER).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
 
 
 def header_columns(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     """Column names from the header line (read by Spark, first line only)."""
-    first = spark.read.option("header", "false").option("sep", sep).csv(path).limit(1).collect()
+    first = _reader(spark, sep).option("header", "false").csv(path).limit(1).collect()
     return [c.strip() for c in first[0]] if first else []
 
 
@@ -60,7 +61,7 @@ def scan_receipt_files(spark: SparkSession, folder: str, sep: str = ",", header:
     ``file_name`` is the name of the file each row came from; values are kept
     as written (an empty cell reads as NULL).
     """
-    raw = (spark.read.schema(RECEIPT_FILE_SCHEMA).option("sep", sep).option("header", str(header).lower())
+    raw = (spark.read.schema(RECEIPT_FILE_SCHEMA).option("multiLine", "true").option("sep", sep).option("header", str(header).lower())
            .option("quote", '"').option("escape", '"').option("timestampNTZFormat", RECEIPT_TIMESTAMP_FORMAT)
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(folder))
     return raw.select("record_id", "mail_date", F.col("_metadata.file_name").alias("file_name"), "received_at")
