@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("areamail").getOrCreate()
     tune_session(spark)
-    tables = read_member_tables(spark, args.tables, broadcast_max_rows=config.BROADCAST_MAX_ROWS)
+    tables = read_member_tables(spark, args.tables)
     cfg = config.RunConfig(run_date=args.date)
     if args.command == "extract":
         mailing_extract(tables, cfg).write.mode("overwrite").parquet(args.out)

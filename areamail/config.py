@@ -72,9 +72,6 @@ COUNTY_WIDTH = 5
 JDBC_BATCH_SIZE = 50_000
 JDBC_WRITE_PARTITIONS = 1
 
-# Largest lookup table that is broadcast to every task; bigger ones are shuffle-joined.
-BROADCAST_MAX_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -88,7 +85,6 @@ class RunConfig:
     missing_prefix: str = MISSING_MAIL_DATE_PREFIX
     spanish_codes: tuple[str, ...] = SPANISH_CODES
     split_by_segment: bool = True
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS
     # When set, a run only mails members whose enrollment became effective on or after this date.
     effective_since: dt.date | None = None
     # Leave out members whose enrollment already has an end date.

@@ -24,8 +24,7 @@ from areamail.sources.tables import read_member_tables
 
 def _tables(spark: SparkSession, tables_dir: str, with_receipts: bool = False):
     tune_session(spark)
-    return read_member_tables(spark, tables_dir, with_receipts=with_receipts,
-                              broadcast_max_rows=config.BROADCAST_MAX_ROWS)
+    return read_member_tables(spark, tables_dir, with_receipts=with_receipts)
 
 
 def member_base(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
@@ -98,8 +97,7 @@ def join_dimensions(spark: SparkSession, tables_dir: str,
     """Status description and plan name of each active member; unknown codes drop out."""
     t = _tables(spark, tables_dir)
     members = base.join_demographics(latest_enrollment(t.enrollment, run_date), t.member_info)
-    out = base.join_dimensions(members, t.member_status, t.plans,
-                               broadcast={"member_status", "plans"} <= t.broadcastable)
+    out = base.join_dimensions(members, t.member_status, t.plans)
     return out.select("member_key", "status", "status_description", "contract", "pbp", "plan_name")
 
 
@@ -141,7 +139,7 @@ def service_area_filter(spark: SparkSession, tables_dir: str,
     """Members of the member base whose plan key and county are in the affected service area."""
     t = _tables(spark, tables_dir)
     members = base.member_base_wide(t, run_date, area=t.service_area)
-    kept = lookups.service_area_filter(members, t.service_area, broadcast="service_area" in t.broadcastable)
+    kept = lookups.service_area_filter(members, t.service_area)
     return kept.select("member_key", "contract", "pbp", "segment", "county_code")
 
 
@@ -157,7 +155,7 @@ def materials_exact(spark: SparkSession, tables_dir: str, run_date: dt.date = co
     """Each active member's materials row for the state of the member's county."""
     t = _tables(spark, tables_dir)
     members = base.member_base(t, run_date)
-    out = plans.materials_exact(members, t.materials, broadcast="materials" in t.broadcastable)
+    out = plans.materials_exact(members, t.materials)
     return out.select("member_key", F.col("exact_state_name").alias("state_name"),
                       F.col("exact_record_type").alias("record_type"),
                       F.col("exact_material_id").alias("material_id"),
@@ -178,7 +176,7 @@ def materials_default(spark: SparkSession, tables_dir: str,
     """Each active member's plan-default materials row and the abbreviation of its state."""
     t = _tables(spark, tables_dir)
     members = base.member_base(t, run_date)
-    out = plans.materials_default(members, t.materials, t.states, broadcast="materials" in t.broadcastable)
+    out = plans.materials_default(members, t.materials, t.states)
     return out.select("member_key", F.col("default_state_name").alias("state_name"),
                       F.col("default_state").alias("state"), F.col("default_record_type").alias("record_type"),
                       F.col("default_material_id").alias("material_id"),
@@ -199,7 +197,7 @@ def resolve_materials(spark: SparkSession, tables_dir: str,
     """Physical state, plan state, record type, letter ID and insert ID of every active member."""
     t = _tables(spark, tables_dir)
     members = base.member_base(t, run_date)
-    out = plans.resolve_materials(members, t.materials, t.states, broadcast="materials" in t.broadcastable)
+    out = plans.resolve_materials(members, t.materials, t.states)
     return out.select("member_key", "physical_state", "plan_state", "record_type", "material_id",
                       "replacement_id")
 

@@ -71,7 +71,7 @@ def count_reconciliation(spark: SparkSession, tables_dir: str,
 def county_membership(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
     """The service-area list with its affected-member counts filled in."""
     t, extract = _extract(spark, tables_dir, run_date)
-    return reports.county_membership(t.service_area, extract, broadcast="service_area" in t.broadcastable)
+    return reports.county_membership(t.service_area, extract)
 
 
 def missing_mail_dates(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
@@ -89,7 +89,7 @@ def affected_members_by_plan(spark: SparkSession, tables_dir: str,
     members = members.select("member_key", "contract", "pbp",
                              first_non_blank("segment", default=config.DEFAULT_SEGMENT).alias("segment"),
                              F.col("info_county_code").alias("county_code"))
-    kept = lookups.service_area_filter(members, t.service_area, broadcast="service_area" in t.broadcastable)
+    kept = lookups.service_area_filter(members, t.service_area)
     return kept.groupBy(*lookups.PLAN_KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -238,8 +238,7 @@ def dropped_member_counts(spark: SparkSession, tables_dir: str,
     """Active members the extract loses for missing demographics, an unknown status or an unknown plan."""
     t = _tables(spark, tables_dir)
     latest = history.latest_enrollment(t.enrollment, run_date)
-    return reports.dropped_member_counts(latest, t.member_info, t.member_status, t.plans,
-                                         broadcast={"member_status", "plans"} <= t.broadcastable)
+    return reports.dropped_member_counts(latest, t.member_info, t.member_status, t.plans)
 
 
 DROPPED_MEMBER_COUNTS_SQL = f"""

@@ -1,9 +1,7 @@
 """Lookup tables: service area, letter materials and geography.
 
 These tables keep their size as membership grows (a few hundred rows). Joins
-against them take ``broadcast=True`` only when the caller has checked their row
-count (see ``read_member_tables``); then members are never shuffled for a
-lookup. Without the flag Spark decides from its own size estimates.
+against them leave the choice of a broadcast to Spark, which knows their sizes.
 """
 
 from __future__ import annotations
@@ -50,19 +48,13 @@ def area_plans(service_area: DataFrame) -> DataFrame:
     return pad_codes(service_area).select("contract", "pbp").distinct()
 
 
-def sized(df: DataFrame, broadcast: bool) -> DataFrame:
-    """``df`` with a broadcast hint when its size has been checked."""
-    return F.broadcast(df) if broadcast else df
-
-
-def service_area_filter(members: DataFrame, service_area: DataFrame, county_col: str = "county_code",
-                        broadcast: bool = False) -> DataFrame:
+def service_area_filter(members: DataFrame, service_area: DataFrame, county_col: str = "county_code") -> DataFrame:
     """Members whose (contract, pbp, segment, county) is a normalized service-area key.
 
     A semi-join: a member matching several area rows (repeats included) stays
     one row, and no area column is added.
     """
-    keys = sized(area_keys(service_area), broadcast).withColumnRenamed("county_code", "_area_county")
+    keys = area_keys(service_area).withColumnRenamed("county_code", "_area_county")
     cond = [members[c] == keys[c] for c in PLAN_KEY] + [members[county_col] == keys["_area_county"]]
     return members.join(keys, cond, "left_semi")
 
@@ -116,20 +108,19 @@ def state_by_name(states: DataFrame) -> DataFrame:
 
 
 def geography_lookup(codes: DataFrame, counties: DataFrame, states: DataFrame,
-                     code_col: str = "county_code", broadcast: bool = False) -> DataFrame:
+                     code_col: str = "county_code") -> DataFrame:
     """County code to county name and state, then state to its full name (left lookups, exact)."""
     county = counties.select(F.col("county_code").alias("_code"), "county_name", "state")
     names = state_names(states).select(F.col("state").alias("_state"), "state_name")
-    out = codes.join(sized(county, broadcast), codes[code_col] == county["_code"], "left").drop("_code")
-    return out.join(sized(names, broadcast), out["state"] == names["_state"], "left").drop("_state")
+    out = codes.join(county, codes[code_col] == county["_code"], "left").drop("_code")
+    return out.join(names, out["state"] == names["_state"], "left").drop("_state")
 
 
-def materials_coverage_gaps(service_area: DataFrame, states: DataFrame, materials: DataFrame,
-                            broadcast: bool = False) -> DataFrame:
+def materials_coverage_gaps(service_area: DataFrame, states: DataFrame, materials: DataFrame) -> DataFrame:
     """Affected (plan key, state) combinations with no letter-materials row for that state's name."""
     area = pad_codes(service_area).select(*PLAN_KEY, "state").distinct()
     names = state_names(states).withColumnRenamed("state", "_state")
-    named = area.join(sized(names, broadcast), area["state"] == names["_state"], "left").drop("_state")
+    named = area.join(names, area["state"] == names["_state"], "left").drop("_state")
     have = trimmed_materials(materials).select(*PLAN_KEY, "state_name").distinct()
     cond = [named[c] == have[c] for c in PLAN_KEY] + [named["state_name"] == have["state_name"]]
-    return named.join(sized(have, broadcast), cond, "left_anti").select(*PLAN_KEY, "state", "state_name")
+    return named.join(have, cond, "left_anti").select(*PLAN_KEY, "state", "state_name")

@@ -37,12 +37,12 @@ def fallout_reason_counts(classified: DataFrame) -> DataFrame:
             .select(*PLAN_KEY, "reason", "disposition", "n"))
 
 
-def county_membership(service_area: DataFrame, extract: DataFrame, broadcast: bool = False) -> DataFrame:
+def county_membership(service_area: DataFrame, extract: DataFrame) -> DataFrame:
     """The service-area list with affected members per plan key and county, zeros included."""
     area = lookups.pad_codes(service_area).groupBy(*lookups.AREA_KEY).agg(
         F.min("state").alias("state"), F.min("county_name").alias("county_name"))
     counts = extract.groupBy(*lookups.AREA_KEY).agg(F.count(F.lit(1)).alias("member_count"))
-    return (lookups.sized(area, broadcast).join(counts, lookups.AREA_KEY, "left")
+    return (area.join(counts, lookups.AREA_KEY, "left")
             .select(*lookups.AREA_KEY, "state", "county_name",
                     F.coalesce("member_count", F.lit(0)).cast("bigint").alias("member_count")))
 
@@ -67,7 +67,7 @@ def receipt_scan(receipts: DataFrame) -> DataFrame:
 
 
 def dropped_member_counts(members: DataFrame, member_info: DataFrame, member_status: DataFrame,
-                          plans: DataFrame, broadcast: bool = False) -> DataFrame:
+                          plans: DataFrame) -> DataFrame:
     """Active members the member base drops at its inner joins, per plan and first reason.
 
     Reasons, tested in join order: ``no_demographics`` (no demographics row of
@@ -75,8 +75,8 @@ def dropped_member_counts(members: DataFrame, member_info: DataFrame, member_sta
     ``unknown_plan`` (contract and PBP not in the plan table).
     """
     info = member_info.select("source_key", "member_key").dropDuplicates().withColumn("_info", F.lit(True))
-    status = lookups.sized(member_status.select("status").distinct().withColumn("_status", F.lit(True)), broadcast)
-    plan = lookups.sized(plans.select("contract", "pbp").distinct().withColumn("_plan", F.lit(True)), broadcast)
+    status = member_status.select("status").distinct().withColumn("_status", F.lit(True))
+    plan = plans.select("contract", "pbp").distinct().withColumn("_plan", F.lit(True))
     joined = (members.join(info, ["source_key", "member_key"], "left").join(status, "status", "left")
               .join(plan, ["contract", "pbp"], "left"))
     reason = (F.when(F.col("_info").isNull(), "no_demographics").when(F.col("_status").isNull(), "unknown_status")

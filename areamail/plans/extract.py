@@ -45,21 +45,19 @@ def states_agree(phys_state: str = "phys_state", county_state: str = "county_sta
             & (trim_ws(phys_state) == trim_ws(county_state)))
 
 
-def materials_exact(members: DataFrame, materials: DataFrame, state_name_col: str = "county_state_name",
-                    broadcast: bool = False) -> DataFrame:
+def materials_exact(members: DataFrame, materials: DataFrame, state_name_col: str = "county_state_name") -> DataFrame:
     """Adds ``exact_*`` columns: the plan's materials row for the given state name (trimmed values)."""
     exact = lookups.exact_materials(materials).select(
         F.col("contract").alias("_mc"), F.col("pbp").alias("_mp"), F.col("segment").alias("_ms"),
         F.col("state_name").alias("exact_state_name"), F.col("record_type").alias("exact_record_type"),
         F.col("material_id").alias("exact_material_id"), F.col("replacement_id").alias("exact_replacement_id"))
-    exact = lookups.sized(exact, broadcast)
+    exact = exact
     cond = ((members.contract == exact._mc) & (members.pbp == exact._mp) & (members.segment == exact._ms)
             & (members[state_name_col] == exact.exact_state_name))
     return members.join(exact, cond, "left").drop("_mc", "_mp", "_ms")
 
 
-def materials_default(members: DataFrame, materials: DataFrame, states: DataFrame,
-                      broadcast: bool = False) -> DataFrame:
+def materials_default(members: DataFrame, materials: DataFrame, states: DataFrame) -> DataFrame:
     """Adds ``default_*`` columns: the plan's default materials row and the abbreviation of its state."""
     chosen = lookups.default_material(materials)
     by_name = lookups.state_by_name(states)
@@ -68,13 +66,12 @@ def materials_default(members: DataFrame, materials: DataFrame, states: DataFram
         F.col("state_name").alias("default_state_name"), F.col("state").alias("default_state"),
         F.col("record_type").alias("default_record_type"), F.col("material_id").alias("default_material_id"),
         F.col("replacement_id").alias("default_replacement_id"))
-    default = lookups.sized(default, broadcast)
+    default = default
     cond = (members.contract == default._dc) & (members.pbp == default._dp) & (members.segment == default._ds)
     return members.join(default, cond, "left").drop("_dc", "_dp", "_ds")
 
 
-def resolve_materials(members: DataFrame, materials: DataFrame, states: DataFrame,
-                      broadcast: bool = False, plan_state_from_county: bool = False) -> DataFrame:
+def resolve_materials(members: DataFrame, materials: DataFrame, states: DataFrame, plan_state_from_county: bool = False) -> DataFrame:
     """Adds physical_state, plan_state, record_type, material_id and replacement_id.
 
     When the address state agrees with the county state, the materials row of
@@ -83,8 +80,7 @@ def resolve_materials(members: DataFrame, materials: DataFrame, states: DataFram
     state. With ``plan_state_from_county`` the county's state name stands in
     for a missing exact row's plan state.
     """
-    out = materials_default(materials_exact(members, materials, broadcast=broadcast), materials, states,
-                            broadcast=broadcast)
+    out = materials_default(materials_exact(members, materials), materials, states)
     agree = states_agree()
     exact_plan_state = F.col("exact_state_name")
     if plan_state_from_county:
@@ -100,11 +96,11 @@ def resolve_materials(members: DataFrame, materials: DataFrame, states: DataFram
 
 
 def extract_from_base(base: DataFrame, service_area: DataFrame, materials: DataFrame, states: DataFrame,
-                      run_date: dt.date, tag: str = config.RECORD_TAG, broadcast: bool = False,
+                      run_date: dt.date, tag: str = config.RECORD_TAG,
                       plan_state_from_county: bool = False) -> DataFrame:
     """Area test, materials and record ID over member-base rows."""
-    affected = lookups.service_area_filter(base, service_area, "county_code", broadcast=broadcast)
-    chosen = resolve_materials(affected, materials, states, broadcast=broadcast,
+    affected = lookups.service_area_filter(base, service_area, "county_code")
+    chosen = resolve_materials(affected, materials, states,
                                plan_state_from_county=plan_state_from_county)
     return chosen.withColumn("record_id", record_id("member_id", run_date, tag)).select(*EXTRACT_COLUMNS)
 
@@ -113,7 +109,7 @@ def mailing_extract(tables: MemberTables, cfg: config.RunConfig = config.RunConf
     """The 39-column extract: one row per active member of an affected plan key and county."""
     base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area)
     return extract_from_base(base, tables.service_area, tables.materials, tables.states, cfg.run_date,
-                             cfg.record_tag, broadcast=_lookups_checked(tables))
+                             cfg.record_tag)
 
 
 def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.RunConfig()) -> DataFrame:
@@ -123,18 +119,17 @@ def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.R
     that county, keeps the raw language and physical state, and attaches only
     materials of the county's state.
     """
-    broadcast = _lookups_checked(tables)
     base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area)
     base = base.drop("county_code", "county_name", "county_state", "county_state_name", "language")
     county = tables.counties.select(F.col("county_code").alias("_code"), "county_name",
                                     F.col("state").alias("county_state"))
     names = lookups.state_names(tables.states).select(F.col("state").alias("_st"),
                                                           F.col("state_name").alias("county_state_name"))
-    base = base.join(lookups.sized(county, broadcast), base.info_county_code == county._code, "left")
-    base = base.join(lookups.sized(names, broadcast), base.county_state == names._st, "left")
+    base = base.join(county, base.info_county_code == county._code, "left")
+    base = base.join(names, base.county_state == names._st, "left")
     base = base.withColumnsRenamed({"_code": "county_code", "raw_language": "language"}).drop("_st")
-    affected = lookups.service_area_filter(base, tables.service_area, "info_county_code", broadcast=broadcast)
-    with_exact = materials_exact(affected, tables.materials, broadcast=broadcast)
+    affected = lookups.service_area_filter(base, tables.service_area, "info_county_code")
+    with_exact = materials_exact(affected, tables.materials)
     return with_exact.select(
         "*",
         F.col("phys_state").alias("physical_state"),
@@ -144,7 +139,3 @@ def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.R
         F.col("exact_material_id").alias("material_id"),
         F.col("exact_replacement_id").alias("replacement_id"),
     ).select(*BASIC_EXTRACT_COLUMNS)
-
-
-def _lookups_checked(tables: MemberTables) -> bool:
-    return {"service_area", "materials", "states"} <= tables.broadcastable

@@ -1,8 +1,8 @@
 """Active members with plan, segment, addresses, county and state.
 
 The member-sized tables (enrollment, member_info, spans, transactions,
-addresses) are only ever joined on ``member_key``; the lookups are joined by
-broadcast when their size has been checked. When the affected service area is
+addresses) are only ever joined on ``member_key``; for the lookups Spark chooses
+the join from their sizes. When the affected service area is
 known, rows of plans outside it are dropped right after the scan, before any
 shuffle.
 """
@@ -42,13 +42,12 @@ def join_demographics(members: DataFrame, member_info: DataFrame) -> DataFrame:
                         ["source_key", "member_key"], "inner")
 
 
-def join_dimensions(members: DataFrame, member_status: DataFrame, plans: DataFrame,
-                    broadcast: bool = False) -> DataFrame:
+def join_dimensions(members: DataFrame, member_status: DataFrame, plans: DataFrame) -> DataFrame:
     """Adds status description and plan name; members with an unknown status or plan drop out."""
     status = member_status.select("status", F.col("description").alias("status_description"))
     plan = plans.select("contract", "pbp", "plan_name")
-    out = members.join(lookups.sized(status, broadcast), "status", "inner")
-    return out.join(lookups.sized(plan, broadcast), ["contract", "pbp"], "inner")
+    out = members.join(status, "status", "inner")
+    return out.join(plan, ["contract", "pbp"], "inner")
 
 
 def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame,
@@ -89,22 +88,19 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
     lists are dropped before that shuffle; every member that could pass the
     area test is kept.
     """
-    bounded_area = "service_area" in tables.broadcastable
     enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key)
     spans = tables.spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD", "SCC"))
     txns = qualifying_transactions(tables.txns)
     if area is not None:
-        plan_keys = lookups.sized(lookups.area_plans(area), bounded_area)
-        contracts = lookups.sized(lookups.area_plans(area).select("contract").distinct()
-                                  .withColumn("_listed", F.lit(True)), bounded_area)
+        plan_keys = lookups.area_plans(area)
+        contracts = lookups.area_plans(area).select("contract").distinct().withColumn("_listed", F.lit(True))
         enrollment = enrollment.join(plan_keys, ["contract", "pbp"], "left_semi")
         spans = spans.join(contracts, "contract", "left") \
             .where((F.col("span_type") == "SCC") | F.col("_listed").isNotNull()).drop("_listed")
         txns = txns.join(plan_keys, ["contract", "pbp"], "left_semi")
 
     members = join_demographics(enrollment, tables.member_info)
-    members = join_dimensions(members, tables.member_status, tables.plans,
-                              broadcast={"member_status", "plans"} <= tables.broadcastable)
+    members = join_dimensions(members, tables.member_status, tables.plans)
     segments = history.resolve_segment(spans, txns).withColumnsRenamed(
         {"segment": "span_segment"})
     members = members.join(segments, ["member_key", "contract", "pbp"], "left")
@@ -116,8 +112,7 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
         F.coalesce("span_county_code", "info_county_code").alias("_county_code"),
     ).drop("segment", "span_segment").withColumnsRenamed({"_segment": "segment", "_county_code": "county_code"})
 
-    geo = lookups.geography_lookup(members, tables.counties, tables.states, "county_code",
-                                   broadcast={"counties", "states"} <= tables.broadcastable)
+    geo = lookups.geography_lookup(members, tables.counties, tables.states, "county_code")
     return geo.select(
         "member_key", "member_id", "effective_date", "term_date", "status_description",
         "application_county", "info_county_code", F.col("county_code_2").alias("info_county_code_2"),

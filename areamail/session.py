@@ -31,19 +31,18 @@ RECOMMENDED_CONF = {
 
 
 def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int,
-                 target_partition_bytes: int = 256 * 1024 ** 2, shuffled_fraction: float = 0.25,
-                 max_partitions: int = 200_000) -> dict[str, str]:
+                 target_partition_bytes: int = 256 * 1024 ** 2, shuffled_fraction: float = 0.25) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of input.
 
     Only what survives the scan filters and map-side reductions is shuffled
     (``shuffled_fraction`` of the input). The initial shuffle partition count
     gives each reducer about ``target_partition_bytes`` of that (adaptive
     execution then merges small partitions and splits skewed join partitions),
-    with at least two waves of tasks over all cores and at most ``max_partitions``.
+    with at least two waves of tasks over all cores.
     """
     cores = executors * cores_per_executor
     wanted = -(-int(input_bytes * shuffled_fraction) // target_partition_bytes)
-    partitions = min(max_partitions, max(2 * cores, wanted))
+    partitions = max(2 * cores, wanted)
     return {
         **{k: v for k, v in RECOMMENDED_CONF.items() if k != "spark.sql.execution.arrow.pyspark.enabled"},
         "spark.sql.shuffle.partitions": str(partitions),

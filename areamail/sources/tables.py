@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from areamail import schemas
 
@@ -36,7 +35,6 @@ class MemberTables:
     materials: DataFrame
     addresses: DataFrame
     receipts: DataFrame | None = None
-    broadcastable: frozenset = frozenset()
 
     def replace(self, **changes) -> "MemberTables":
         values = dict(self.__dict__)
@@ -60,69 +58,12 @@ _ATTRIBUTES = {
     "mail_receipts": "receipts",
 }
 
-_FILE_OF = {attribute: table for table, attribute in _ATTRIBUTES.items()}
 
-# Lookup attributes whose row count is checked before they are broadcast.
-_LOOKUPS = ("member_status", "plans", "counties", "states", "service_area", "materials")
-
-
-def read_member_tables(spark: SparkSession, folder: str, with_receipts: bool = False,
-                       broadcast_max_rows: int | None = None) -> MemberTables:
-    """All tables of the job from ``folder``.
-
-    With ``broadcast_max_rows`` the six lookup tables are counted in one small
-    job. Those within the limit are read as a single partition, so their
-    normalizing, ranking and de-duplication run in one task without a shuffle,
-    and are broadcast to the join tasks; larger ones keep their partitions and
-    fall back to shuffle joins.
-    """
+def read_member_tables(spark: SparkSession, folder: str, with_receipts: bool = False) -> MemberTables:
+    """All tables of the job from ``folder``."""
     frames = {}
     for table, attribute in _ATTRIBUTES.items():
         if table == "mail_receipts" and not with_receipts:
             continue
         frames[attribute] = read_table(spark, folder, table)
-    tables = MemberTables(**frames)
-    if broadcast_max_rows is not None:
-        small = checked_small(tables, _LOOKUPS, broadcast_max_rows, folder)
-        tables = tables.replace(**{name: getattr(tables, name).coalesce(1) for name in small})
-        tables.broadcastable = frozenset(small)
-    return tables
-
-
-# Row counts of lookup files already checked in this process, keyed by path, length and modification time.
-_COUNTED: dict[tuple, int] = {}
-
-
-def _version(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(p)
-    return (str(p), status.getModificationTime(), fs.getContentSummary(p).getLength())
-
-
-def checked_small(tables: MemberTables, names, max_rows: int, folder: str | None = None) -> list[str]:
-    """Names of the given tables holding at most ``max_rows`` rows.
-
-    The tables not yet counted are counted in one job; with ``folder`` the
-    counts are remembered per file version, so later jobs over unchanged files
-    skip the count.
-    """
-    spark = getattr(tables, names[0]).sparkSession
-    versions = {}
-    if folder is not None:
-        for name in names:
-            versions[name] = _version(spark, f"{folder.rstrip('/')}/{_FILE_OF[name]}.parquet")
-    todo = [n for n in names if versions.get(n) not in _COUNTED]
-    counts = {n: _COUNTED[versions[n]] for n in names if n not in todo}
-    if todo:
-        union = None
-        for name in todo:
-            one = getattr(tables, name).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")) \
-                .select(F.lit(name).alias("name"), "n")
-            union = one if union is None else union.unionByName(one)
-        for row in union.collect():
-            counts[row["name"]] = row["n"]
-            if row["name"] in versions:
-                _COUNTED[versions[row["name"]]] = row["n"]
-    return [n for n in names if counts[n] <= max_rows]
+    return MemberTables(**frames)

@@ -12,7 +12,7 @@ from tests.conftest import tables_dir
 
 @pytest.fixture()
 def scale_plan(spark):
-    """Physical plans with adaptive re-planning and size-based broadcast off, so only checked lookups broadcast."""
+    """Physical plans with adaptive re-planning and size-based broadcast off, so every join shows its shuffles."""
     saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
 
     def plan(job):
@@ -54,3 +54,8 @@ def test_filters_reach_the_span_scan(scale_plan):
         assert "PushedFilters: [IsNotNull(span_type)" in scan or "PushedFilters: [In(span_type" in scan \
             or "EqualTo(span_type" in scan
         assert "beneficiary_id" not in scan.split("ReadSchema:")[1]
+
+
+def test_small_lookups_are_broadcast_by_default(spark):
+    plan = extract.mailing_extract(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 5
