@@ -203,7 +203,7 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3
     """
     split = F.pmod(F.xxhash64("n_words", "word_chars", "n_distinct_words"), F.lit(3)) == 0
     rows = written(labelled.where("poor is not null").withColumns({n: make() for n, make in MEASURES.items()})
-                   .withColumn("held_out", split), "labelled-statistics")
+                   .withColumn("held_out", split).repartition(8), "labelled-statistics")  # a bounded sample
     rules: list[Rule] = []
     while len(rules) < max_rules:
         left = rows.where(first_match(rules).isNull())
