@@ -100,14 +100,15 @@ def _patterns(lengths: np.ndarray, capacity: int, partners: int = 6) -> np.ndarr
 def _fitted_repeats(patterns: np.ndarray, counts: np.ndarray, capacity: int, steps: int = 600) -> np.ndarray:
     """Non-negative least squares: how often each pattern is used, so that lengths meet their ``counts``.
 
-    Accelerated projected gradient. Fuller patterns start with more weight.
+    Accelerated projected gradient, started from the pairs that fill a sequence: they
+    spare the short pieces that long ones need.
     """
     used = (patterns > 0).astype(float)
     fit = lambda x: np.bincount(patterns.ravel(), weights=(used * x[:, None]).ravel(), minlength=capacity + 1)[1:]
     target = counts[1:].astype(float)
     slope = lambda x: ((fit(x) - target)[np.maximum(patterns, 1) - 1] * used).sum(axis=1)
-    fill = patterns.sum(axis=1) / capacity
-    x = np.where(fill > 0.98, target.sum() / max(1, len(patterns)), 0.0)
+    pairs = (patterns.sum(axis=1) == capacity) & (patterns[:, 2] == 0) & (patterns[:, 1] > 0)
+    x = np.where(pairs, np.minimum(counts[patterns[:, 0]], counts[patterns[:, 1]]), 0).astype(float)
     ahead, momentum = x, 1.0
     rate = 1 / max(1.0, 3.0 * np.bincount(patterns.ravel(), minlength=2)[1:].max(initial=1))
     for _ in range(steps):
@@ -121,8 +122,8 @@ def _fitted_repeats(patterns: np.ndarray, counts: np.ndarray, capacity: int, ste
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
     """(lengths of a sequence, how many such sequences), which use each length exactly ``counts[length]`` times.
 
-    Patterns that fill a sequence almost wholly are fitted to the counts, rounded
-    down and used first, the fullest before the others. What they leave is packed largest first,
+    Patterns are fitted to the counts. Those that fill a sequence wholly are rounded
+    down and used first, pairs before triples. What they leave is packed largest first,
     each time with the largest length that still fits. The plan is as long as
     there are different patterns, however many documents there are.
     """
@@ -139,8 +140,8 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], i
         patterns = _patterns(lengths, capacity)
         repeats = np.floor(_fitted_repeats(patterns, left, capacity)).astype(np.int64)
         fill = patterns.sum(axis=1)
-        for k in np.lexsort((-repeats, -fill)):
-            if repeats[k] and fill[k] >= 0.995 * capacity:
+        for k in np.lexsort((-repeats, (patterns > 0).sum(axis=1))):
+            if repeats[k] and fill[k] == capacity:
                 chosen = [int(n) for n in patterns[k] if n]
                 use(chosen, min(repeats[k], min(left[n] // chosen.count(n) for n in chosen)))
     while left.any():
