@@ -118,48 +118,19 @@ def member_addresses_wide(addresses: DataFrame, within_source: bool = False) ->
 # ---------------------------------------------------------------------------
 # Span joins, as stand-alone operators that list every matching pair.
 
-# Width in days of the date buckets the band joins compare within.
-BAND_DAYS = 366
 
-
-def _day_number(c: Column) -> Column:
-    return F.datediff(c, F.lit("1970-01-01").cast("date"))
-
-
-def band_join(left: DataFrame, right: DataFrame, keys: list[str], start: str, end: str, point: str,
-              width_days: int = BAND_DAYS) -> DataFrame:
+def range_join(left: DataFrame, right: DataFrame, keys: list[str], start: str, end: str, point: str) -> DataFrame:
     """Left join of each left row to the right rows of the same ``keys`` whose ``point`` lies in [start, end].
 
-    Right points are put in date buckets of ``width_days``; each left row is
-    expanded only over the buckets between its group's first and last point
-    (open-ended spans do not explode), and the equi-join on (keys, bucket)
-    compares a span only with points of the buckets it covers. Left rows with
-    no point in range get one row of NULLs, found with a running-max window
-    rather than by comparing pairs. Repeated rows on either side all count.
-    ``left`` and ``right`` must not share column names other than ``keys``.
+    Repeated rows on either side all count. Adaptive execution splits the left
+    side where one key holds many rows. ``left`` and ``right`` must not share
+    column names other than ``keys``.
     """
-    right_cols = [c for c in right.columns if c not in keys]
-    bounds = right.groupBy(*keys).agg(F.min(point).alias("_lo"), F.max(point).alias("_hi"))
-    spans = left.join(bounds, keys, "inner").where((F.col(start) <= F.col("_hi")) & (F.col(end) >= F.col("_lo")))
-    first = F.floor(_day_number(F.greatest(F.col(start), F.col("_lo"))) / width_days)
-    last = F.floor(_day_number(F.least(F.col(end), F.col("_hi"))) / width_days)
-    expanded = spans.withColumn("_bucket", F.explode(F.sequence(first, last))).drop("_lo", "_hi")
-    points = right.withColumn("_bucket", F.floor(_day_number(F.col(point)) / width_days))
-    pairs = expanded.join(points, keys + ["_bucket"], "inner") \
-        .where(F.col(point).between(F.col(start), F.col(end))).select(*left.columns, *right_cols)
-
-    # Left rows without a point in range: the latest point on or before the span end is before its start.
-    left_rows = left.select("*", F.col(end).alias("_day"), F.lit(1).alias("_kind"))
-    point_rows = right.select(
-        *[F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields],
-        F.col(point).alias("_day"), F.lit(0).alias("_kind"))
-    window = (Window.partitionBy(*keys).orderBy("_day", "_kind")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    latest = F.max(F.when(F.col("_kind") == 0, F.col("_day"))).over(window)
-    merged = left_rows.unionByName(point_rows).withColumn("_latest", latest)
-    alone = merged.where((F.col("_kind") == 1) & (F.col("_latest").isNull() | (F.col("_latest") < F.col(start))))
-    nulls = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    return pairs.unionByName(alone.select(*left.columns, *nulls))
+    renamed = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    within = F.col(point).between(F.col(start), F.col(end))
+    for key in keys:
+        within = (F.col(key) == F.col(f"_{key}")) & within
+    return left.join(renamed, within, "left").drop(*[f"_{k}" for k in keys])
 
 
 def span_interval_join(spans: DataFrame) -> DataFrame:
@@ -169,7 +140,7 @@ def span_interval_join(spans: DataFrame) -> DataFrame:
     segc = spans.where(F.col("span_type") == "SEGC").select(
         "member_key", "contract", F.col("value").alias("segc_value"),
         F.col("start_date").alias("segc_start"), F.col("end_date").alias("segc_end"))
-    return band_join(plan, segc, ["member_key", "contract"], "start_date", "end_date", "segc_start")
+    return range_join(plan, segc, ["member_key", "contract"], "start_date", "end_date", "segc_start")
 
 
 def span_anchor_join(interval_pairs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -187,8 +158,8 @@ def transaction_range_join(anchor_rows: DataFrame, txns: DataFrame) -> DataFrame
     q = qualifying_transactions(txns).select(
         "member_key", "contract", "pbp", F.col("segment").alias("txn_segment"),
         F.col("effective_date").alias("txn_effective_date"))
-    return band_join(anchor_rows, q, ["member_key", "contract", "pbp"], "start_date", "end_date",
-                     "txn_effective_date")
+    return range_join(anchor_rows, q, ["member_key", "contract", "pbp"], "start_date", "end_date",
+                      "txn_effective_date")
 
 
 # ---------------------------------------------------------------------------

@@ -1,15 +1,15 @@
 """Record quality: fallout classification, vendor layout, field validation and routing.
 
 Every rule is a column expression evaluated row by row inside code
-generation. The one cross-row check (a record ID used twice) is a
-pre-aggregated count joined back on the record ID.
+generation. The one cross-row check (a record ID used twice) is a count over
+the rows of the ID.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areamail import config
@@ -129,7 +129,7 @@ def vendor_layout(extract: DataFrame, spanish_codes=config.SPANISH_CODES) -> Dat
 
 
 def _spread_key(id_col: str, salt_col: str) -> Column:
-    """Join key that spreads NULL IDs over the rows' own keys instead of one hot partition."""
+    """Grouping key that spreads NULL IDs over the rows' own keys instead of one hot partition."""
     return F.coalesce(F.col(id_col), F.concat(F.lit("\u0000"), F.col(salt_col).cast("string")))
 
 
@@ -137,15 +137,11 @@ def validation_errors(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Adds ``errors`` (messages in layout order) and ``n_errors`` to rows holding the vendor fields.
 
     The vendor fields are read from columns named ``<prefix><field>``. A
-    record ID counts as bad when another row uses it too; those IDs are counted
-    with a partial aggregation and joined back (broadcast at run time when the
-    set is small).
+    record ID counts as bad when another row uses it too; the uses are counted
+    with one window, so the rows are computed once.
     """
     rid = f"{prefix}record_id"
-    dups = (rows.where(F.col(rid).isNotNull()).groupBy(rid)
-            .agg(F.count(F.lit(1)).alias("_uses")).where(F.col("_uses") > 1)
-            .select(F.col(rid).alias("_dup_id"), F.lit(True).alias("_dup")))
-    checked = rows.join(dups, _spread_key(rid, "member_key") == dups["_dup_id"], "left")
+    checked = rows.withColumn("_uses", F.count(rid).over(Window.partitionBy(_spread_key(rid, "member_key"))))
     messages = []
     for field in VENDOR_FIELDS:
         value = F.col(f"{prefix}{field}")
@@ -156,7 +152,7 @@ def validation_errors(rows: DataFrame, prefix: str = "") -> DataFrame:
         elif field in FIELD_LENGTHS:
             bad = F.length(value) != FIELD_LENGTHS[field]
         elif field == "record_id":
-            bad = F.coalesce(F.col("_dup"), F.lit(False))
+            bad = F.col("_uses") > 1
         if not required and bad is None:
             continue
         missing = (value.isNull() | (trim_ws(value) == "")) if required else F.lit(False)
@@ -165,7 +161,7 @@ def validation_errors(rows: DataFrame, prefix: str = "") -> DataFrame:
             msg = msg.when(bad, F.lit(f"bad {field}"))
         messages.append(msg)
     errors = F.array_compact(F.array(*messages))
-    return checked.withColumns({"errors": errors, "n_errors": F.size(errors)}).drop("_dup_id", "_dup")
+    return checked.withColumns({"errors": errors, "n_errors": F.size(errors)}).drop("_uses")
 
 
 def validate_fields(layout: DataFrame) -> DataFrame:

@@ -51,7 +51,6 @@ def materials_exact(members: DataFrame, materials: DataFrame, state_name_col: st
         F.col("contract").alias("_mc"), F.col("pbp").alias("_mp"), F.col("segment").alias("_ms"),
         F.col("state_name").alias("exact_state_name"), F.col("record_type").alias("exact_record_type"),
         F.col("material_id").alias("exact_material_id"), F.col("replacement_id").alias("exact_replacement_id"))
-    exact = exact
     cond = ((members.contract == exact._mc) & (members.pbp == exact._mp) & (members.segment == exact._ms)
             & (members[state_name_col] == exact.exact_state_name))
     return members.join(exact, cond, "left").drop("_mc", "_mp", "_ms")
@@ -66,7 +65,6 @@ def materials_default(members: DataFrame, materials: DataFrame, states: DataFram
         F.col("state_name").alias("default_state_name"), F.col("state").alias("default_state"),
         F.col("record_type").alias("default_record_type"), F.col("material_id").alias("default_material_id"),
         F.col("replacement_id").alias("default_replacement_id"))
-    default = default
     cond = (members.contract == default._dc) & (members.pbp == default._dp) & (members.segment == default._ds)
     return members.join(default, cond, "left").drop("_dc", "_dp", "_ds")
 
@@ -100,16 +98,20 @@ def extract_from_base(base: DataFrame, service_area: DataFrame, materials: DataF
                       plan_state_from_county: bool = False) -> DataFrame:
     """Area test, materials and record ID over member-base rows."""
     affected = lookups.service_area_filter(base, service_area, "county_code")
-    chosen = resolve_materials(affected, materials, states,
-                               plan_state_from_county=plan_state_from_county)
+    return with_letters(affected, materials, states, run_date, tag, plan_state_from_county)
+
+
+def with_letters(affected: DataFrame, materials: DataFrame, states: DataFrame, run_date: dt.date,
+                 tag: str = config.RECORD_TAG, plan_state_from_county: bool = False) -> DataFrame:
+    """Materials and record ID for members of the affected area."""
+    chosen = resolve_materials(affected, materials, states, plan_state_from_county=plan_state_from_county)
     return chosen.withColumn("record_id", record_id("member_id", run_date, tag)).select(*EXTRACT_COLUMNS)
 
 
 def mailing_extract(tables: MemberTables, cfg: config.RunConfig = config.RunConfig()) -> DataFrame:
     """The 39-column extract: one row per active member of an affected plan key and county."""
     base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area)
-    return extract_from_base(base, tables.service_area, tables.materials, tables.states, cfg.run_date,
-                             cfg.record_tag)
+    return with_letters(base, tables.materials, tables.states, cfg.run_date, cfg.record_tag)
 
 
 def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.RunConfig()) -> DataFrame:
@@ -119,7 +121,8 @@ def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.R
     that county, keeps the raw language and physical state, and attaches only
     materials of the county's state.
     """
-    base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area)
+    base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area,
+                            area_county="info_county_code")
     base = base.drop("county_code", "county_name", "county_state", "county_state_name", "language")
     county = tables.counties.select(F.col("county_code").alias("_code"), "county_name",
                                     F.col("state").alias("county_state"))
@@ -128,8 +131,7 @@ def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.R
     base = base.join(county, base.info_county_code == county._code, "left")
     base = base.join(names, base.county_state == names._st, "left")
     base = base.withColumnsRenamed({"_code": "county_code", "raw_language": "language"}).drop("_st")
-    affected = lookups.service_area_filter(base, tables.service_area, "info_county_code")
-    with_exact = materials_exact(affected, tables.materials)
+    with_exact = materials_exact(base, tables.materials)
     return with_exact.select(
         "*",
         F.col("phys_state").alias("physical_state"),

@@ -50,9 +50,8 @@ def join_dimensions(members: DataFrame, member_status: DataFrame, plans: DataFra
     return out.join(plan, ["contract", "pbp"], "inner")
 
 
-def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame,
-                within_source: bool = False) -> DataFrame:
-    """Adds the newest physical and mailing address of the member's own source, and the newest county span.
+def join_addresses(members: DataFrame, addresses: DataFrame, within_source: bool = False) -> DataFrame:
+    """Adds the newest physical and mailing address of the member's own source.
 
     By default addresses are ranked across all sources, so an address from
     another source hides an older one of the member's own source and such a
@@ -60,23 +59,34 @@ def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame,
     member's own source instead.
     """
     wide = history.member_addresses_wide(addresses, within_source)
-    county = history.latest_county_span(spans).select("member_key", F.col("county_code").alias("span_county_code"))
     if within_source:
         out = members.join(wide, (members.member_key == wide.member_key) & (members.source_key == wide._source),
                            "left").drop(wide.member_key).drop("_source")
     else:
         out = members.join(wide, "member_key", "left")
-    out = out.join(county, "member_key", "left")
     cols = []
     for prefix in ("phys", "mail"):
         own = F.col(f"{prefix}_source") == F.col("source_key")
         for name in ("line1", "line2", "city", "state", "zip"):
             cols.append(F.when(own, F.col(f"{prefix}_{name}")).alias(f"{prefix}_{name}"))
-    return out.select(*members.columns, *cols, "span_county_code")
+    return out.select(*members.columns, *cols)
+
+
+def join_county_span(members: DataFrame, spans: DataFrame) -> DataFrame:
+    """Adds the county code of each member's newest county span."""
+    county = history.latest_county_span(spans).select("member_key", F.col("county_code").alias("span_county_code"))
+    return members.join(county, "member_key", "left").select(*members.columns, "span_county_code")
+
+
+def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame,
+                within_source: bool = False) -> DataFrame:
+    """Adds both addresses (see ``join_addresses``) and the newest county span."""
+    return join_county_span(join_addresses(members, addresses, within_source), spans)
 
 
 def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RUN_DATE,
-                     source_key: str = config.MAIN_SOURCE, area: DataFrame | None = None) -> DataFrame:
+                     source_key: str = config.MAIN_SOURCE, area: DataFrame | None = None,
+                     area_county: str = "county_code") -> DataFrame:
     """Member base plus the raw language, kept for the earlier extract layout.
 
     Each member-sized input is filtered at the scan and reduced before it is
@@ -85,9 +95,8 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
     reduced sets are hash-partitioned on ``member_key``, which every later
     window and join keyed by (member_key, ...) reuses. With ``area`` (the service-area table),
     enrollments, plan and segment spans and transactions of plans no area row
-    lists are dropped before that shuffle; every member that could pass the
-    area test is kept.
-    """
+list are dropped before that shuffle, and only members whose plan key and
+    ``area_county`` the area lists are kept and get their addresses.    """
     enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key)
     spans = tables.spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD", "SCC"))
     txns = qualifying_transactions(tables.txns)
@@ -104,13 +113,16 @@ def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RU
     segments = history.resolve_segment(spans, txns).withColumnsRenamed(
         {"segment": "span_segment"})
     members = members.join(segments, ["member_key", "contract", "pbp"], "left")
-    members = join_latest(members, tables.addresses, spans)
+    members = join_county_span(members, spans)
 
     members = members.select(
         "*",
         F.coalesce("span_segment", first_non_blank("segment", default=config.DEFAULT_SEGMENT)).alias("_segment"),
         F.coalesce("span_county_code", "info_county_code").alias("_county_code"),
     ).drop("segment", "span_segment").withColumnsRenamed({"_segment": "segment", "_county_code": "county_code"})
+    if area is not None:
+        members = lookups.service_area_filter(members, area, area_county)
+    members = join_addresses(members, tables.addresses)
 
     geo = lookups.geography_lookup(members, tables.counties, tables.states, "county_code")
     return geo.select(

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from areamail.jobs import extract, quality
+from areamail.operators import history
 from tests.conftest import tables_dir
 
 
@@ -59,3 +62,39 @@ def test_filters_reach_the_span_scan(scale_plan):
 def test_small_lookups_are_broadcast_by_default(spark):
     plan = extract.mailing_extract(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 5
+
+
+def test_routing_reads_demographics_once(scale_plan):
+    plan = scale_plan(quality.route_records)
+    assert sum("FileScan parquet" in line and "first_name" in line for line in plan.split("\n")) == 1
+
+
+def test_addresses_are_joined_after_the_area_test(spark):
+    df = extract.mailing_extract(spark, tables_dir("sf0.001"))
+    lines = df._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = [len(re.match(r"[ :+|-]*", line)[0]) for line in lines]
+    address = next(i for i, line in enumerate(lines) if "Relation" in line and "address_use" in line)
+    join = max(i for i in range(address) if "Join LeftOuter" in lines[i]
+               and all(depth[j] > depth[i] for j in range(i + 1, address + 1)))
+    area = [i for i in range(join, address) if "Join LeftSemi" in lines[i] and "_area_county" in lines[i]]
+    assert area
+
+
+def test_busy_member_is_split_in_range_joins(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "true",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        day = "date_add(date'2025-01-01', cast(id % 300 as int))"
+        left = spark.range(0, 30000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", f"{day} AS s", f"{day} AS e", "id")
+        right = spark.range(0, 3000, 1, 4).selectExpr("id AS k", "date'2025-01-01' AS p")
+        joined = history.range_join(left, right, ["k"], "s", "e", "p")
+        tasks = {r[0] for r in joined.where("k = 0").select(F.spark_partition_id()).distinct().collect()}
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert len(tasks) > 1

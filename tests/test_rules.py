@@ -279,7 +279,7 @@ def test_project_rename_keeps_order_and_spaces(spark):
     assert tuple(out.first()) == ("b", 1, "a")
 
 
-def test_band_join_matches_brute_force(spark):
+def test_range_join_matches_brute_force(spark):
     rng = random.Random(3)
     base = d("2024-01-01")
     left, right = [], []
@@ -294,7 +294,7 @@ def test_band_join_matches_brute_force(spark):
             right.append((k, base + dt.timedelta(days=rng.randint(-20, 260)), rng.choice(["x", None])))
     lf = spark.createDataFrame(left, "k bigint, s date, e date")
     rf = spark.createDataFrame(right, "k bigint, p date, v string")
-    got = sorted(map(tuple, history.band_join(lf, rf, ["k"], "s", "e", "p", width_days=7).collect()),
+    got = sorted(map(tuple, history.range_join(lf, rf, ["k"], "s", "e", "p").collect()),
                  key=lambda r: tuple(str(x) for x in r))
     expected = []
     for (k, s, e) in left:
