@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from areamail import config
 from areamail.jobs import sql_parts as q
-from areamail.jobs.extract import _tables
-from areamail.plans import run
 from areamail.session import work_dir
-from areamail.streaming import new_members, receipts
+from areamail.streaming import receipts
 
 
 def mail_receipt_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,17 +28,3 @@ SELECT {q.trim('record_id')} AS record_id,
        count(*) AS receipts, max(received_at) AS last_received_at
 FROM mail_receipts GROUP BY 1
 """
-
-
-def new_members_stream(spark: SparkSession, tables_dir: str, first: dt.date = config.DEFAULT_RUN_DATE,
-                       second: dt.date = config.DEFAULT_NEXT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
-    """Runs two daily mailings into an outbox and streams it; returns each member and plan key once."""
-    where = run.Locations(out_dir or work_dir(spark, "new-members-stream"))
-    t = _tables(spark, tables_dir)
-    for day in (first, second):
-        run.mailing_run(spark, t, where, config.RunConfig(run_date=day), only_recorded=True, use_ledger=False,
-                        outbox=True)
-    query = new_members.start_new_members_stream(spark, where.outbox, f"{where.root}/new-members",
-                                                 f"{where.root}/checkpoints/new-members")
-    query.awaitTermination()
-    return new_members.emitted(spark, f"{where.root}/new-members")

@@ -181,8 +181,8 @@ def write_reports(spark: SparkSession, target: str, named: dict[str, DataFrame],
     return spark.createDataFrame([(c["file_name"], c["n_rows"]) for c in counts], "file_name string, n_rows bigint")
 
 
-def _replace_day(rows: DataFrame, folder: str, run_date: dt.date) -> None:
-    """Makes ``rows`` the partition of ``run_date`` in ``folder``, also when there are none.
+def replace_partition(rows: DataFrame, folder: str, partition: str) -> None:
+    """Makes ``rows`` the partition folder ``partition`` of ``folder``, also when there are none.
 
     The rows are written next to the partition and then renamed into its place, so
     an interrupted write leaves the old partition, never a partial one.
@@ -190,7 +190,7 @@ def _replace_day(rows: DataFrame, folder: str, run_date: dt.date) -> None:
     staging = files.Staging(rows.sparkSession, folder)
     try:
         rows.write.parquet(staging.ready)
-        staging.publish(f"{folder.rstrip('/')}/run_date={run_date.isoformat()}")
+        staging.publish(f"{folder.rstrip('/')}/{partition}")
     finally:
         staging.close()
 
@@ -198,14 +198,14 @@ def _replace_day(rows: DataFrame, folder: str, run_date: dt.date) -> None:
 def append_ledger(routed: DataFrame, ledger_path: str, run_date: dt.date) -> None:
     """Replaces the ledger partition of ``run_date`` with the keys mailed today."""
     mailed = routed.where(F.col("route") == "mail").select(*MEMBER_PLAN, "member_id", "record_id")
-    _replace_day(mailed, ledger_path, run_date)
+    replace_partition(mailed, ledger_path, f"run_date={run_date.isoformat()}")
 
 
 def publish_outbox(routed: DataFrame, outbox: str, run_date: dt.date) -> None:
-    """Replaces the outbox partition of ``run_date`` with today's rows routed to mail (for the stream)."""
+    """Replaces the outbox partition of ``run_date`` with today's rows routed to mail (for other jobs to read)."""
     mailed = routed.where(F.col("route") == "mail").select(
         "member_key", "member_id", "contract", "pbp", "segment", "record_id")
-    _replace_day(mailed, outbox, run_date)
+    replace_partition(mailed, outbox, f"run_date={run_date.isoformat()}")
 
 
 def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
@@ -215,7 +215,7 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
 
     ``only_recorded`` limits enrollment to rows recorded by the run date;
     ``use_ledger`` drops members mailed by earlier runs and records today's;
-    ``outbox`` also publishes today's mail rows for the new-member stream.
+    ``outbox`` also publishes today's mail rows for other jobs.
     """
     stamp = cfg.stamp
     if only_recorded:

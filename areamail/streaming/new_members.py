@@ -1,36 +1,53 @@
-"""New-member increments as a stream over the daily runs' routed mail rows.
-
-Every daily run publishes its rows routed to mail into an outbox folder, one
-partition per run date. This stream reads the outbox as files arrive and
-emits each (member, plan key) the first time it appears, keeping the keys it
-has seen in checkpointed state, so a restart neither repeats nor loses a
-member. Runs are read oldest first, so the first run that mailed a key supplies
-its row. No watermark is used: a key must never be emitted twice within a
-campaign, so the state lives as long as the campaign's checkpoint.
+"""New members to be mailed, driven by enrollment rows as they arrive.
+
+Each micro-batch names the members whose enrollment changed. Their extract rows
+are rebuilt from all rows that have arrived so far, routed, and the (member,
+plan key) pairs that no earlier batch emitted are written as the batch's own
+partition. A batch that is repeated after a stop replaces its partition, so a
+restart neither loses nor repeats a member.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-OUTBOX_SCHEMA = ("member_key bigint, member_id string, contract string, pbp string, segment string, "
-                 "record_id string, run_date date")
-MEMBER_PLAN = ["member_key", "contract", "pbp", "segment"]
-
+from areamail import config, schemas
+from areamail.operators import quality
+from areamail.plans import run
+from areamail.plans.extract import mailing_extract
+from areamail.sources import files
+from areamail.sources.tables import MemberTables
 
-def start_new_members_stream(spark: SparkSession, outbox: str, sink: str, checkpoint: str,
-                             available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Appends to ``sink`` every outbox row whose (member, plan key) has not been emitted before."""
-    rows = (spark.readStream.schema(OUTBOX_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("basePath", outbox).parquet(f"{outbox.rstrip('/')}/run_date=*"))
-    first_seen = rows.dropDuplicates(MEMBER_PLAN)
-    writer = (first_seen.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", sink))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+EMITTED_SCHEMA = ("member_key bigint, contract string, pbp string, segment string, member_id string, run_date date, "
+                  "record_id string")
 
 
 def emitted(spark: SparkSession, sink: str) -> DataFrame:
-    """Rows the stream has emitted so far."""
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(sink)
+    """Rows emitted so far, with the ``batch`` that emitted them."""
+    schema = f"{EMITTED_SCHEMA}, batch bigint"
+    if not files.exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink)
+
+
+def start_new_members_stream(spark: SparkSession, arrivals: str, tables: MemberTables, sink: str, checkpoint: str,
+                             cfg: config.RunConfig = config.RunConfig(), available_now: bool = True) -> StreamingQuery:
+    """Emits to ``sink`` each member and plan key to be mailed, once, as enrollment files reach ``arrivals``.
+
+    The other tables are read whole from ``tables``; its enrollment is not used.
+    """
+    def emit(rows: DataFrame, batch: int) -> None:
+        session = rows.sparkSession
+        arrived = session.read.schema(schemas.TABLES["enrollment"]).parquet(arrivals)
+        changed = arrived.join(rows.select("member_key").distinct(), "member_key", "left_semi").select(*arrived.columns)
+        known = emitted(session, sink).where(F.col("batch") < batch).select(*run.MEMBER_PLAN)
+        extract = mailing_extract(tables.replace(enrollment=changed), cfg).join(known, run.MEMBER_PLAN, "left_anti")
+        mailed = quality.route(extract, cfg.run_date, cfg.spanish_codes).where(F.col("route") == "mail")
+        run.replace_partition(mailed.select(*run.MEMBER_PLAN, "member_id", F.lit(cfg.run_date).alias("run_date"),
+                                            "record_id"), sink, f"batch={batch}")
+
+    enrollment = spark.readStream.schema(schemas.TABLES["enrollment"]).parquet(arrivals)
+    writer = enrollment.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()

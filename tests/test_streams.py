@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from areamail import schemas
+from areamail import config, schemas
 from areamail.streaming import new_members, receipts
 from tests.conftest import assert_same_rows, rows_of
+from tests.test_rules import COUNTIES, PLANS, STATES, STATUS, _tables, address, enrollment_row, info
 
 TS = dt.datetime(2025, 10, 20, 8, 0)
 
@@ -39,20 +40,27 @@ def test_receipt_stream_restart_neither_loses_nor_double_counts(spark):
     assert by_id["C_SAR_20251001"][1] is None
 
 
-def test_new_member_stream_emits_each_key_once_across_restarts(spark):
-    root = tempfile.mkdtemp(prefix="outbox-")
-    outbox, sink, checkpoint = f"{root}/outbox", f"{root}/sink", f"{root}/checkpoint"
-    day1 = [(1, "A", "H0001", "001", "000", "A_SAR_20251001", dt.date(2025, 10, 1)),
-            (2, "B", "H0001", "001", "000", "B_SAR_20251001", dt.date(2025, 10, 1))]
-    day2 = [(1, "A", "H0001", "001", "000", "A_SAR_20251015", dt.date(2025, 10, 15)),
-            (3, "C", "H0001", "001", "001", "C_SAR_20251015", dt.date(2025, 10, 15)),
-            (2, "B", "H0001", "001", "001", "B_SAR_20251015", dt.date(2025, 10, 15))]
-    spark.createDataFrame(day1, new_members.OUTBOX_SCHEMA).write.partitionBy("run_date").parquet(outbox)
-    new_members.start_new_members_stream(spark, outbox, sink, checkpoint).awaitTermination()
-    spark.createDataFrame(day2, new_members.OUTBOX_SCHEMA).write.mode("append").partitionBy("run_date").parquet(outbox)
-    new_members.start_new_members_stream(spark, outbox, sink, checkpoint).awaitTermination()
-    new_members.start_new_members_stream(spark, outbox, sink, checkpoint).awaitTermination()
+def test_new_member_stream_emits_each_key_once_as_enrollments_arrive(spark):
+    root = tempfile.mkdtemp(prefix="arrivals-")
+    arrivals, sink = f"{root}/arrivals", f"{root}/emitted"
+    members = (1, 2, 3)
+    tables = _tables(spark, member_info=[info(m) for m in members], member_status=STATUS, plans=PLANS, counties=COUNTIES,
+                     states=STATES, addresses=[address(m, use) for m in members for use in ("1", "2")],
+                     service_area=[("H0001", "001", s, "AA", "Elm", "01230") for s in ("000", "001")],
+                     materials=[("2026", "MAPD", "H0001", "001", s, "Alpha", "L1", "R1") for s in ("000", "001")])
 
+    def arrive(day, *rows):
+        if rows:
+            _write(spark, rows, schemas.TABLES["enrollment"], arrivals)
+        new_members.start_new_members_stream(spark, arrivals, tables, sink, f"{root}/checkpoint",
+                                             config.RunConfig(run_date=day)).awaitTermination()
+
+    first, second = dt.date(2025, 10, 1), dt.date(2025, 10, 15)
+    arrive(first, enrollment_row(1, "9999-12-31", segment="000"), enrollment_row(2, "9999-12-31", segment="000"))
+    arrive(first)
+    arrive(second, enrollment_row(1, "9999-12-31", segment="000"), enrollment_row(3, "9999-12-31", segment="001"),
+           enrollment_row(2, "9999-12-31", effective="2025-10-10", segment="001"))
+    arrive(second)
     got = sorted((r.member_key, r.segment, r.record_id) for r in new_members.emitted(spark, sink).collect())
-    assert got == [(1, "000", "A_SAR_20251001"), (2, "000", "B_SAR_20251001"), (2, "001", "B_SAR_20251015"),
-                   (3, "001", "C_SAR_20251015")]
+    assert got == [(1, "000", "M1_SAR_20251001"), (2, "000", "M2_SAR_20251001"), (2, "001", "M2_SAR_20251015"),
+                   (3, "001", "M3_SAR_20251015")]
