@@ -33,7 +33,7 @@ class BpeTransducer:
     An arc emits the tokens whose borders have become certain.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 400_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 100_000) -> None:
         self.ranks = ranks
         self.most_states = most_states
         self.longest = max(map(len, ranks))
@@ -42,8 +42,9 @@ class BpeTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        # A state is the last token of each prefix of what is pending; the first is the token before it.
-        self.states: list[tuple[bytes, list[bytes]]] = [(b"", [b""])]
+        # A state holds what is pending, the last token of each of its prefixes (the first is the token before it),
+        # and the places from which a token may still grow.
+        self.states: list[tuple[bytes, list[bytes], list[int]]] = [(b"", [b""], [0])]
         self.numbers = {(b"", b""): 0}
         self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.ends: dict[int, tuple[int, ...]] = {}
@@ -78,49 +79,51 @@ class BpeTransducer:
             else:
                 limit, b = rank_b + 1, self._split(b)[0]
 
-    def _last_token(self, pending: bytes, last: list[bytes]) -> bytes:
-        """The last token of ``pending``, given those of its shorter prefixes; empty if no border can lie at its end."""
-        end = len(pending)
-        for start in range(max(0, end - self.longest), end):
-            token = pending[start:]
-            before = last[start]
-            if token in self.ranks and (self._neighbours(before, token) if before else start == 0):
-                return token
-        return b""
-
-    @staticmethod
-    def _path(last: list[bytes], end: int) -> list[int]:
-        borders = [end]
-        while borders[-1]:
-            borders.append(borders[-1] - len(last[borders[-1]]))
-        return borders[::-1]
+    def _tokens(self, last: list[bytes], end: int) -> tuple[int, ...]:
+        """The ids of the tokens that lead to the border ``end``."""
+        ids = []
+        while end:
+            token = last[end]
+            ids.append(self.ranks[token])
+            end -= len(token)
+        return tuple(ids[::-1])
 
     def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        pending, last = self.states[state]
+        pending, last, growing = self.states[state]
         pending += bytes((byte,))
-        last = [*last, self._last_token(pending, last)]
         end = len(pending)
-        live = [p for p in range(max(0, end - self.longest), end) if (p == 0 or last[p]) and pending[p:] in self.prefixes]
-        if last[end]:
+        final, live = b"", []
+        for start in growing:
+            token = pending[start:]
+            if not final and token in self.ranks and (not last[start] or self._neighbours(last[start], token)):
+                final = token
+            if token in self.prefixes:
+                live.append(start)
+        last = [*last, final]
+        if final:
             live.append(end)
-        shared = [borders[0] for borders in zip(*(self._path(last, p) for p in live)) if len(set(borders)) == 1]
-        sent = tuple(self.ranks[pending[a:b]] for a, b in zip(shared, shared[1:]))
-        at = shared[-1]
+        # The last border that all live branches share: step back from the farthest until one is left.
+        branches = set(live)
+        while len(branches) > 1:
+            farthest = max(branches)
+            branches.remove(farthest)
+            branches.add(farthest - len(last[farthest]))
+        at = branches.pop()
+        sent = self._tokens(last, at) if at else ()
         rest = pending[at:]
         # The token before matters only while a token may still grow from its border.
-        before = last[at] if not rest or rest in self.prefixes else b""
+        before = last[at] if live[0] == at else b""
         key = (before, rest)
         number = self.numbers.get(key)
         if number is None:
             number = self.numbers[key] = len(self.states)
-            self.states.append((rest, [before, *last[at + 1:]]))
+            self.states.append((rest, [before, *last[at + 1:]], [start - at for start in live]))
         arc = self.arcs[state << 8 | byte] = (number, sent)
         return arc
 
     def _end(self, state: int) -> tuple[int, ...]:
-        pending, last = self.states[state]
-        borders = self._path(last, len(pending))
-        sent = self.ends[state] = tuple(self.ranks[pending[a:b]] for a, b in zip(borders, borders[1:]))
+        pending, last, _ = self.states[state]
+        sent = self.ends[state] = self._tokens(last, len(pending))
         return sent
 
     def encode(self, data: bytes) -> list[int]:
@@ -130,37 +133,42 @@ class BpeTransducer:
         ids: list[int] = []
         state, arcs = 0, self.arcs
         for byte in data:
-            arc = arcs.get(state << 8 | byte) or self._arc(state, byte)
-            state = arc[0]
-            if arc[1]:
-                ids += arc[1]
-        sent = self.ends.get(state)
-        return ids + list(self._end(state) if sent is None else sent)
+            state, sent = arcs.get(state << 8 | byte) or self._arc(state, byte)
+            if sent:
+                ids += sent
+        ids += self.ends.get(state) or self._end(state)
+        return ids
 
 
 class BpeCodec:
     """Encodes whole texts and decodes token ids, with the ranks of a ``.tiktoken`` file."""
 
-    def __init__(self, ranks: dict[bytes, int], most_chunks: int = 500_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_remembered: int = 250_000) -> None:
         self.transducer = BpeTransducer(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.most_chunks = most_chunks
-        self.chunks: dict[str, bytes] = {}
+        self.most_remembered = most_remembered
+        self.known: dict[str, bytes] = {}
+
+    def _remember(self, part: str, packed: bytes) -> bytes:
+        if len(part) <= LONGEST_REMEMBERED:
+            if len(self.known) >= self.most_remembered:
+                self.known.clear()
+            self.known[part] = packed
+        return packed
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return self._remember(piece, array("i", self.transducer.encode(piece.encode("utf-8"))).tobytes())
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        ids = array("i")
-        for piece in PIECES.findall(chunk):
-            ids.extend(self.transducer.encode(piece.encode("utf-8")))
-        packed = ids.tobytes()
-        if len(chunk) <= LONGEST_REMEMBERED:
-            if len(self.chunks) >= self.most_chunks:
-                self.chunks.clear()
-            self.chunks[chunk] = packed
-        return packed
+        """The ids of a chunk; a piece that stands alone is a chunk too, so both are remembered together."""
+        pieces = PIECES.findall(chunk)
+        if len(pieces) == 1:
+            return self._encode_piece(chunk)
+        return self._remember(chunk, b"".join([self.known.get(piece) or self._encode_piece(piece) for piece in pieces]))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the whole text; none for NULL."""
-        known = self.chunks
+        known = self.known
         packed = b"".join([known.get(chunk) or self._encode_chunk(chunk) for chunk in CHUNKS.findall(text or "")])
         return np.frombuffer(packed, dtype=np.int32)
 
