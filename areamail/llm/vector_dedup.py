@@ -29,16 +29,54 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> np.nd
     return rotation
 
 
-def index_shape(rows: int, least_cosine: float, unit_rows: int) -> tuple[int, int]:
-    """(tables, bits of each) for groups of up to ``rows`` vectors.
-
-    Parts are long enough that their groups stay near ``unit_rows``. Two vectors
-    at the least cosine differ in each bit with the chance of their angle over a
-    half turn, and the tables are as many as bring 97 % of such pairs together.
+def close_partners(units: np.ndarray, least_cosine: float, seed: int = 7) -> np.ndarray:
+    """For each unit vector another one at exactly the least cosine, in a random direction."""
+    side = np.random.default_rng(seed).normal(size=units.shape)
+    side -= (side * units).sum(axis=1, keepdims=True) * units
+    side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
+    return least_cosine * units + math.sqrt(1 - least_cosine ** 2) * side
+
+
+class CodeIndex:
+    """Tables of code parts for groups of up to ``rows`` vectors of one width.
+
+    Parts are long enough that their groups stay near ``unit_rows``. Every table
+    reads bits of its own: when a rotation's bits are used up, a further one is
+    learned. Tables are added until they bring together ``recall`` of the pairs
+    at the least cosine, as measured on a fifth of the sample that the rotations
+    are not learned on. Where that takes more than ``most_tables``, parts get
+    shorter and their groups larger.
     """
-    bits = max(2, (2 * rows // unit_rows).bit_length())
-    same = (1 - math.acos(least_cosine) / math.pi) ** bits
-    return max(1, math.ceil(math.log(0.03) / math.log(1 - same))), bits
+
+    def __init__(self, sample: np.ndarray, rows: int, least_cosine: float, unit_rows: int,
+                 recall: float = 0.97, most_tables: int = 64):
+        units = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+        self.middle = units.mean(axis=0)
+        held = np.arange(len(units)) % 5 == 0
+        tried = np.resize(units[held], (max(4000, held.sum()), units.shape[1]))
+        partners = close_partners(tried, least_cosine) - self.middle
+        tried, learned = tried - self.middle, units[~held] - self.middle
+        planes, differs = np.empty((units.shape[1], 0)), np.empty((len(tried), 0), dtype=bool)
+        self.bits = max(2, (2 * rows // unit_rows).bit_length())
+        rotations = tables = 0
+        apart = np.ones(len(tried), dtype=bool)
+        while apart.mean() > 1 - recall:
+            if tables == most_tables and self.bits > 1:
+                self.bits, tables, apart = self.bits - 1, 0, np.ones(len(tried), dtype=bool)
+            end = (tables + 1) * self.bits
+            while planes.shape[1] < end:
+                rotation = learn_rotation(learned, seed=7 + rotations)
+                planes, rotations = np.hstack([planes, rotation]), rotations + 1
+                differs = np.hstack([differs, (tried @ rotation >= 0) != (partners @ rotation >= 0)])
+            apart &= differs[:, end - self.bits:end].any(axis=1)
+            tables += 1
+        self.planes = planes[:, :tables * self.bits]
+
+    def codes(self, vectors: np.ndarray) -> np.ndarray:
+        """The part of each table, one row for each vector."""
+        units = vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+        signs = (units - self.middle) @ self.planes >= 0
+        return signs.reshape(*signs.shape[:-1], -1, self.bits) @ (1 << np.arange(self.bits))
 
 
 def _usable(vector: Column) -> Column:
@@ -47,19 +85,13 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _with_codes(classes: DataFrame, rotations: dict[int, tuple[np.ndarray, np.ndarray]], tables: int, bits: int) -> DataFrame:
+def _with_codes(classes: DataFrame, indexes: dict[int, CodeIndex]) -> DataFrame:
     """One row for each class and table, with the table's part of the code and the parts of all tables."""
-    shared = classes.sparkSession.sparkContext.broadcast(rotations)
+    shared = classes.sparkSession.sparkContext.broadcast(indexes)
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            codes = []
-            for vector in batch["vector"]:
-                middle, rotation = shared.value[len(vector)]
-                signs = ((vector / np.linalg.norm(vector) - middle) @ rotation >= 0).astype(np.int64)
-                # A table reads its own bits, in a fixed shuffled order where the vector has fewer than it takes.
-                codes.append([int(np.resize(np.roll(signs, -t * bits), bits) @ (1 << np.arange(bits))) for t in range(tables)])
-            yield batch.assign(codes=codes)
+            yield batch.assign(codes=[shared.value[len(v)].codes(v.astype(np.float64)) for v in batch["vector"]])
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in classes.schema)
     return classes.mapInPandas(code, f"{kinds}, codes array<bigint>") \
@@ -107,10 +139,11 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, sampl
     included) and ``kept`` (whether that is its own). Vectors that are NULL or zero,
     hold a NULL or non-finite component, or have no group link with nothing.
 
-    The rotation is learned on at most ``sample_rows`` vectors; all vectors are
+    The rotations are learned on at most ``sample_rows`` vectors; all vectors are
     indexed. Two vectors are compared when one part of their codes is equal; their
     cosine is then computed in double precision, so no link is wrong.
-    ``index_shape`` sets the parts so that few links are missed. Equal vectors are compared once and count as often as they occur.
+    ``CodeIndex`` adds parts until few links are missed, however large a group is.
+    Equal vectors are compared once and count as often as they occur.
     Repeated rows are vectors of their own; an empty table gives an empty result.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(group).alias("label"), F.col(vector).alias("vector")) \
@@ -118,16 +151,14 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, sampl
     usable = rows.where("usable")
     classes = written(usable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("id").alias("copies")),
                       "vector-classes")
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    tables, bits = index_shape(largest, least_cosine, unit_rows)
-    sizes = [r[0] for r in classes.select(F.size("vector")).distinct().collect()]
-    rotations = {}
-    for size in sizes:
+    width = F.size("vector").alias("size")
+    largest = classes.groupBy("label", width).count().groupBy("size").agg(F.max("count")).collect()
+    indexes = {}
+    for size, rows_of_label in largest:
         sample = classes.where(F.size("vector") == size).orderBy(F.xxhash64("node"), "node").limit(sample_rows)
-        units = np.array([r[0] for r in sample.select("vector").collect()], dtype=np.float64).reshape(-1, size)
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
-        rotations[size] = units.mean(axis=0), learn_rotation(units - units.mean(axis=0))
-    coded = _with_codes(classes, rotations, tables, bits).withColumn("size", F.size("vector"))
+        values = np.array([r[0] for r in sample.select("vector").collect()], dtype=np.float64)
+        indexes[size] = CodeIndex(values, rows_of_label, least_cosine, unit_rows)
+    coded = _with_codes(classes, indexes).withColumn("size", F.size("vector"))
     keys = ["label", "size", "place", "code"]
     found = written(work_units(coded, keys, "node", unit_rows).groupBy(*keys, "left_chunk", "right_chunk").applyInPandas(
         lambda unit: _links_of_unit(unit, least_cosine), "a bigint, b bigint, n bigint"), "vector-links")

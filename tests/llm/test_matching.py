@@ -93,3 +93,25 @@ def test_vectors_link_as_by_brute_force(spark, rows):
         assert all(found[k]["n_links"] <= n for k, n in zip(ids, links))
         expected += links.sum()
     assert sum(r["n_links"] for r in found.values()) >= 0.9 * expected
+
+
+def test_vectors_at_the_least_cosine_link_with_the_long_codes_of_large_labels(spark):
+    rng = np.random.default_rng(4)
+    units = rng.normal(size=(150, 10))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    pairs = np.concatenate([units, vector_dedup.close_partners(units, 0.931)])
+    table = spark.createDataFrame([(n, v.tolist(), 0) for n, v in enumerate(pairs)], "vec_id bigint, embedding array<double>, label int")
+    # One row to a unit gives 300 vectors the parts that 75,000 get by default.
+    found = vector_dedup.near_duplicate_vectors(table, unit_rows=1)
+    assert found.where("n_links > 0").count() >= 0.9 * len(pairs)
+
+
+@pytest.mark.parametrize("shift", [0, 0.8])
+def test_index_tables_bring_close_vectors_together_in_labels_of_millions(shift):
+    rng = np.random.default_rng(6)
+    index = vector_dedup.CodeIndex(rng.normal(size=(3000, 64)) + shift, 4_200_000, 0.93, 256)
+    units = rng.normal(size=(3000, 64)) + shift
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    same = index.codes(units) == index.codes(vector_dedup.close_partners(units, 0.93, seed=8))
+    assert same.any(axis=1).mean() >= 0.9
+    assert index.bits == 16
