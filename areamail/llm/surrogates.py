@@ -24,7 +24,11 @@ KINDS = {
     "person": r"(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа|Κύριος|Κυρία)"
               r"\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
-DETECT = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
+
+# How card numbers are written: unbroken or in the issuers' groups. The longest form starts like the most common one,
+# so it is looked for on its own. Years are no card's first group.
+CARD_FORMS = (r"\d{13,19}|(?!(?:19|20)\d\d[ -])\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{4}[ -]\d{5})"
+              r"|\d{6}[ -]\d{13}", r"(?!(?:19|20)\d\d[ -])(?:\d{4}[ -]){4}\d{3}")
 
 # A cheap sign that a text may hold the kind; most texts fail it and are spared the full expression.
 SIGNS = {"email": "@", "secret": "[=:]", "person": r"\p{Lu}\p{L}+\.? \p{Lu}"}
@@ -46,7 +50,7 @@ LAST_DRAW = 20
 
 
 def has_private(text: Column) -> Column:
-    """Whether ``text`` holds anything that ``DETECT`` finds; false for NULL."""
+    """Whether ``text`` holds anything that fits one of ``KINDS``; false for NULL."""
     numeric = [F.coalesce(text.rlike(pattern), F.lit(False)) for kind, pattern in KINDS.items() if kind not in SIGNS]
     found = text.rlike("[0-9]") & reduce(or_, numeric)
     for kind, sign in SIGNS.items():
@@ -98,6 +102,31 @@ def _card(value: Column, stream: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _alone(pattern: str | Column) -> Column:
+    """The pattern without a letter or digit right before or after it."""
+    return F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.lit(pattern), F.lit(r")(?![\p{L}\p{N}])"))
+
+
+def _valid_cards(text: Column) -> Column:
+    """An expression for the card numbers in ``text`` whose check digit is right; it matches nothing where there are none.
+
+    Numbers in a usual form are tested first, each by itself, so digits that stand
+    beside a card are not taken for a part of it. What is left may be grouped in any way.
+    """
+    valid = lambda found: F.filter(found, lambda card: F.pmod(_luhn_sum(F.regexp_replace(card, "[ -]", ""), 1), F.lit(10)) == 0)
+    either = lambda cards: F.when(F.size(cards) > 0, F.array_join(F.array_distinct(cards), "|")).otherwise(F.lit("(?!)"))
+    starts = [F.lit(rf"(?<![\p{{L}}\p{{N}}])(?=({form})(?![\p{{L}}\p{{N}}]))") for form in CARD_FORMS]
+    usual = either(valid(F.concat(*(F.regexp_extract_all(text, start, F.lit(1)) for start in starts))))
+    others = F.regexp_extract_all(F.regexp_replace(text, _alone(usual), F.lit("#")), F.lit(KINDS["card"]), F.lit(0))
+    return F.concat(usual, F.lit("|"), either(valid(others)))
+
+
+def _detect(cards: Column) -> Column:
+    """One expression for all kinds, with ``cards`` as the card numbers."""
+    kinds = (_alone(cards) if kind == "card" else F.lit(f"(?:{pattern})") for kind, pattern in KINDS.items())
+    return F.concat_ws("|", *kinds)
+
+
 def _name(value: Column, kept: Column, secret: str, draw: Column) -> Column:
     """A name of as many words, in the same script, with a given name that fits the title.
 
@@ -193,14 +222,17 @@ def replace_private(docs: DataFrame, secret: str, text: str = "text") -> DataFra
     """
     has = has_private(F.col(text))
     clean, private = docs.where(~has), docs.where(has)
-    found = written(private.groupBy(F.md5(text).alias("_text_key"))
-                    .agg(F.first(F.regexp_extract_all(text, F.lit(DETECT), F.lit(0))).alias("mentions")), "private-mentions")
-    each = found.select("_text_key", F.posexplode("mentions").alias("place", "mention"))
-    surrogates = written(surrogate_table(each.select("mention").distinct(), secret), "private-surrogates")
-    filled = written(each.join(surrogates, "mention", "left").groupBy("_text_key").agg(
+    cards = written(private.groupBy(F.md5(text).alias("_text_key")).agg(F.first(text).alias("text"))
+                    .withColumn("_cards", _valid_cards(F.col("text"))), "private-cards")
+    found = written(cards.select("_text_key", "_cards", F.regexp_extract_all("text", _detect(F.col("_cards")), F.lit(0))
+                                 .alias("mentions")), "private-mentions")
+    each = found.select("_text_key", "_cards", F.posexplode_outer("mentions").alias("place", "mention"))
+    surrogates = written(surrogate_table(each.select("mention").where("mention is not null").distinct(), secret),
+                         "private-surrogates")
+    filled = written(each.join(surrogates, "mention", "left").groupBy("_text_key", "_cards").agg(
         F.array_sort(F.collect_list(F.struct("place", F.coalesce("replacement", "mention").alias("new")))).alias("_new")),
         "private-replacements")
-    between = F.split(F.col(text), DETECT, -1)
+    between = F.split(F.col(text), _detect(F.col("_cards")), -1)
     spliced = F.array_join(F.transform(between, lambda part, i: F.concat(
         part, F.coalesce(F.get(F.col("_new"), i)["new"], F.lit("")))), "")
     changed = private.withColumn("_text_key", F.md5(text)).join(filled, "_text_key").withColumn(text, spliced)

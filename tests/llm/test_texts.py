@@ -1,6 +1,7 @@
 """Byte-level BPE, packing and surrogates: exact round trips and equal ids."""
 
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -93,6 +94,21 @@ def test_surrogates_keep_type_gender_script_and_identity(spark, odd_docs, no_doc
     assert surrogates.replace_private(no_docs, "key").count() == 0
 
 
+def test_cards_are_found_beside_other_digits(spark):
+    # All numbers are made up for this test; the cards are the usual sample numbers.
+    cases = [("4111111111111111", "{} 12/27"), ("4111 1111 1111 1111", "{} 123"), ("4111111111111111", "no 12 {}"),
+             ("4111-1111-1111-1111", "2027 {} 5"), ("3782 822463 10005", "{} 1234"), ("41 11111111 111111", "{}."),
+             ("4111111111111111", "{} {}"), ("6222 0212 3456 7890 128", "{}")]
+    texts = [form.replace("{}", card) for card, form in cases] + [
+        "4111111111111111 555-123-4567", "4111111111111111 10.1.2.3", "only 4111111111111112 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_private(docs, "key").collect()}
+    for n, (card, form) in enumerate(cases):
+        assert card not in new[n] and re.fullmatch(re.escape(form).replace(r"\{\}", r"\d[\d -]{11,21}\d"), new[n]), new[n]
+    assert "4111111111111111" not in new[8] + new[9] and "123-4567" not in new[8] and "10.1.2.3" not in new[9]
+    assert new[10] == texts[10]
+
+
 def test_many_similar_values_get_distinct_surrogates(spark):
     mentions = spark.range(20_000).selectExpr("concat('+1 (200) 555-', lpad(id % 10000, 4, '0')) as mention").distinct()
     found = surrogates.surrogate_table(mentions, "key").collect()
