@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areamail.llm import (byte_bpe, licenses, packing, quality_model, quality_rules, simhash, surrogates, toxicity,
+from areamail.llm import (byte_bpe, licenses, merkle, packing, quality_model, quality_rules, simhash, surrogates, toxicity,
                           url_filter, vector_dedup)
 from areamail.llm.common import table
 
@@ -90,3 +90,11 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and group of every embedding."""
     return vector_dedup.near_duplicate_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle proof of every document, checked on a copy in which some documents have one character more on record."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    return merkle.dataset_manifest(table(spark, tables_dir, "documents"), {"n_chars": F.col("n_chars") + changed.cast("int")}) \
+        .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
+                "verified")
