@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areamail.llm import (byte_bpe, licenses, merkle, packing, quality_model, quality_rules, simhash, surrogates, toxicity,
+from areamail.llm import (alignment, byte_bpe, licenses, merkle, packing, quality_model, quality_rules, simhash, surrogates, toxicity,
                           url_filter, vector_dedup)
 from areamail.llm.common import table
 
@@ -98,3 +98,9 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merkle.dataset_manifest(table(spark, tables_dir, "documents"), {"n_chars": F.col("n_chars") + changed.cast("int")}) \
         .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
                 "verified")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far two tokenizers agree in every document, and how usual the ids are that meet there."""
+    return alignment.link_statistics(table(spark, tables_dir, "documents").select("doc_id", "text"), *alignment.read_tokenizers()) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
