@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areamail.llm import (alignment, byte_bpe, licenses, merkle, packing, quality_model, quality_rules, simhash, surrogates, toxicity,
+from areamail.llm import (alignment, byte_bpe, licenses, merkle, metric_search, packing, quality_model, quality_rules, simhash, surrogates, toxicity,
                           url_filter, vector_dedup)
 from areamail.llm.common import table
 
@@ -104,3 +104,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far two tokenizers agree in every document, and how usual the ids are that meet there."""
     return alignment.link_statistics(table(spark, tables_dir, "documents").select("doc_id", "text"), *alignment.read_tokenizers()) \
         .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth one."""
+    return metric_search.highest_products(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
