@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from areamail.llm.common import written
 
-SLICE_CHARS, SLICE_TOKENS = 2_000_000, 1_000_000  # worked on at once; a longer text is a slice of its own
+SLICE_CHARS, SLICE_TOKENS = 1_000_000, 200_000  # worked on at once; a longer text is a slice of its own
 WIDE_GROUP = 4096  # links from which on a group's equal ids are counted before they are paired
 
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: itself where it is printable, else one from U+0100 on."""
@@ -29,35 +33,53 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """A byte-level tokenizer A and a piece tokenizer B, with the bytes of each token."""
+    """A byte-level tokenizer A and a piece tokenizer B, with the bytes of each token.
+
+    The vocabulary of A must list its merged tokens in the order of their merges, so that
+    ids are ranks. Strings of special tokens are ordinary text to both.
+    """
 
     def __init__(self, definition: str, model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        content, letters = json.loads(definition), _byte_letters()
+        special = {token["content"] for token in content["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model)
-        letters, vocabulary = _byte_letters(), self.a.get_vocab()
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.bytes_a[number] = bytes(letters[c] for c in token)
+        self.lengths_a = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.lengths_a[list(ranks.values())] = list(map(len, ranks))
         pieces = [self.b.id_to_piece(n) for n in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(n) else p.replace("▁", " ").encode()
                         for n, p in enumerate(pieces)]
-        self.lengths_a = np.array(list(map(len, self.bytes_a)))
         self.lengths_b = np.array(list(map(len, self.bytes_b)))
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of a space and the text by both; none where the bytes of either differ from that."""
-        full = [t or "" for t in texts]
-        found_a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in full], add_special_tokens=False)]
-        found_b = self.b.encode(full, num_threads=1)
-        for n, text in enumerate(full):
-            whole = (" " + text).encode()
-            if not text or b"".join([self.bytes_a[i] for i in found_a[n]]) != whole \
-                    or b"".join([self.bytes_b[i] for i in found_b[n]]) != whole:
-                found_a[n] = found_b[n] = []
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Ids of a space and the text by both; none where the bytes of B differ from that. Those of A never do."""
+        found_a, found_b = [], self.b.encode([t or "" for t in texts], num_threads=1)
+        for n, text in enumerate(texts):
+            if text and b"".join([self.bytes_b[i] for i in found_b[n]]) == (" " + text).encode():
+                found_a.append(self.a.encode_to_numpy(" " + text, disallowed_special=()))
+            else:
+                found_a.append(())
+                found_b[n] = ()
         return found_a, found_b
 
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """For each text the ids of both tokenizers and the group sizes of both, each as a column of lists.
+
+        All texts are aligned as one: their own ends are cuts.
+        """
+        found_a, found_b = self.encode(texts)
+        ends_a, ends_b = (np.cumsum(list(map(len, found)), dtype=np.int64) for found in (found_a, found_b))
+        if not ends_a[-1]:
+            return [_lists(np.array([]), ends_a)] * 4
+        a, b = np.concatenate(found_a), np.fromiter(chain.from_iterable(found_b), dtype=np.int32, count=int(ends_b[-1]))
+        a = a.astype(np.int32)
+        bytes_a, bytes_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        cuts = shared_ends(bytes_a, bytes_b)
+        groups = np.searchsorted(cuts, ends_a - 1, side="right")
+        return [_lists(a, ends_a), _lists(b, ends_b), _lists(np.diff(cuts, prepend=-1), groups),
+                _lists(np.diff(np.searchsorted(bytes_b, bytes_a[cuts]), prepend=-1), groups)]
+
 
 @lru_cache(maxsize=2)
 def _tokenizers(definition: str, model: bytes) -> TokenizerPair:
@@ -110,27 +132,8 @@ def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
         yield first, len(sizes)
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """All values in a row, and where each list ends."""
-    ends = np.cumsum([len(x) for x in lists], dtype=np.int64)
-    return np.fromiter((i for x in lists for i in x), dtype=np.int32, count=int(ends[-1])), ends
-
-
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values, pa.int32()))
-
-
-def _aligned(tokenizers: TokenizerPair, texts: list[str | None]) -> list[pa.Array]:
-    """The four columns that ``align`` adds. All texts are aligned as one: their own ends are cuts."""
-    (a, ends_a), (b, ends_b) = map(_flat, tokenizers.encode(texts))
-    if not len(a):
-        return [_lists(a, ends_a)] * 4
-    bytes_a, bytes_b = np.cumsum(tokenizers.lengths_a[a]), np.cumsum(tokenizers.lengths_b[b])
-    cuts = shared_ends(bytes_a, bytes_b)
-    cuts_b = np.searchsorted(bytes_b, bytes_a[cuts])
-    groups = np.searchsorted(cuts, ends_a - 1, side="right")
-    return [_lists(a, ends_a), _lists(b, ends_b), _lists(np.diff(cuts, prepend=-1), groups),
-            _lists(np.diff(cuts_b, prepend=-1), groups)]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, pa.int32()))
 
 
 def align(docs: DataFrame, definition: str, model: bytes, text: str = "text") -> DataFrame:
@@ -152,7 +155,7 @@ def align(docs: DataFrame, definition: str, model: bytes, text: str = "text") ->
             texts = batch.column(len(columns))
             for first, end in _slices(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(), SLICE_CHARS):
                 rows = batch.slice(first, end - first)
-                found = _aligned(tokenizers, rows.column(len(columns)).to_pylist())
+                found = tokenizers.align(rows.column(len(columns)).to_pylist())
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *found], names=[*columns, *added])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
