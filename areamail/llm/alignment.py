@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from areamail.llm.common import written
 
-SLICE_CHARS, SLICE_TOKENS = 1_000_000, 200_000  # worked on at once; a longer text is a slice of its own
+SLICE_CHARS = 500_000  # worked on at once; a longer text is a slice of its own
 WIDE_GROUP = 4096  # links from which on a group's equal ids are counted before they are paired
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,16 +120,17 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate(cuts))
 
 
-def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Row ranges whose sizes add up to ``most`` at most, or of one larger row."""
-    first = total = 0
-    for row, size in enumerate(sizes.tolist()):
-        if total + size > most and row > first:
-            yield first, row
-            first, total = row, 0
-        total += size
-    if first < len(sizes):
-        yield first, len(sizes)
+def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``text`` has ``SLICE_CHARS`` characters at most, or one longer row."""
+    for batch in batches:
+        first = total = 0
+        for row, size in enumerate(pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_pylist()):
+            if total + size > SLICE_CHARS and row > first:
+                yield batch.slice(first, row - first)
+                first, total = row, 0
+            total += size
+        if first < len(batch):
+            yield batch.slice(first)
 
 
 def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -151,52 +152,46 @@ def align(docs: DataFrame, definition: str, model: bytes, text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(*shared.value)
-        for batch in batches:
-            texts = batch.column(len(columns))
-            for first, end in _slices(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(), SLICE_CHARS):
-                rows = batch.slice(first, end - first)
-                found = tokenizers.align(rows.column(len(columns)).to_pylist())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *found], names=[*columns, *added])
+        for rows in _text_slices(batches):
+            found = tokenizers.align(rows.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([*rows.columns[:-1], *found], names=[*columns, *added])
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
-    return docs.select(*columns, text).mapInArrow(run, kinds + ", ".join(f"{c} array<int>" for c in added))
+    return docs.select(*columns, F.col(text).alias("text")).mapInArrow(run, kinds + ", ".join(f"{c} array<int>" for c in added))
 
 
 class _Links:
-    """The links of a slice of aligned texts: pairs of an A and a B token that share a group, equal ones counted once a group.
+    """The links of aligned texts: pairs of an A and a B token that share a group.
 
-    ``row``, ``pair`` (the A id above, the B id in the low 32 bits) and ``times`` are in the order of the rows.
+    ``pair`` numbers the two ids, the one of A first. Each text's different pairs stand
+    in order, with how often they occur (``times``); ``ends`` says where each text's end.
     """
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        lists = [batch.column(c) for c in ("tokens_a", "tokens_b", "sizes_a", "sizes_b")]
-        self.a, self.b, size_a, size_b = (x.flatten().to_numpy().astype(np.int64) for x in lists)
-        self.n_a, self.n_b, self.n_groups = (pc.list_value_length(lists[k]).to_numpy().astype(np.int64) for k in range(3))
-        self.size_a, self.size_b = size_a, size_b
-        self.end_a, self.end_b = np.cumsum(size_a), np.cumsum(size_b)
-        first_a, first_b = self.end_a - size_a, self.end_b - size_b
+    def __init__(self, columns: list[pa.Array], size_of_b: int) -> None:
+        self.a, self.b, self.size_a, self.size_b = (x.flatten().to_numpy().astype(np.int64) for x in columns)
+        self.n_a, self.n_b, self.n_groups = (pc.list_value_length(x).to_numpy().astype(np.int64) for x in columns[:3])
+        self.end_a, self.end_b = np.cumsum(self.size_a), np.cumsum(self.size_b)
+        first_a, first_b, links = self.end_a - self.size_a, self.end_b - self.size_b, self.size_a * self.size_b
         row_of = np.repeat(np.arange(len(self.n_a)), self.n_groups)
-        links = size_a * size_b
+        self.n_links = np.bincount(row_of, weights=links, minlength=len(self.n_a)).astype(np.int64)
         narrow = np.flatnonzero(links <= WIDE_GROUP)
         group = np.repeat(narrow, links[narrow])
         within = np.arange(len(group)) - np.repeat(np.cumsum(links[narrow]) - links[narrow], links[narrow])
-        pair = self.a[first_a[group] + within // size_b[group]] << 32 | self.b[first_b[group] + within % size_b[group]]
+        pair = self.a[first_a[group] + within // self.size_b[group]] * size_of_b \
+            + self.b[first_b[group] + within % self.size_b[group]]
         rows, pairs, times = [row_of[group]], [pair], [np.ones(len(pair), dtype=np.int64)]
         for g in np.flatnonzero(links > WIDE_GROUP):
             ids_a, times_a = np.unique(self.a[first_a[g]:self.end_a[g]], return_counts=True)
             ids_b, times_b = np.unique(self.b[first_b[g]:self.end_b[g]], return_counts=True)
-            pairs.append((ids_a[:, None] << 32 | ids_b).ravel())
+            pairs.append((ids_a[:, None] * size_of_b + ids_b).ravel())
             times.append(np.outer(times_a, times_b).ravel())
             rows.append(np.full(len(pairs[-1]), row_of[g]))
-        self.row, self.pair, self.times = map(np.concatenate, (rows, pairs, times))
-        if len(rows) > 1:
-            order = np.argsort(self.row, kind="stable")
-            self.row, self.pair, self.times = self.row[order], self.pair[order], self.times[order]
-        self.ends = np.searchsorted(self.row, np.arange(len(self.n_a)), side="right")
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """The values of all links added up for each row."""
-        return np.diff(np.concatenate([[0], np.cumsum(values)])[self.ends], prepend=0)
+        row, pair, times = map(np.concatenate, (rows, pairs, times))
+        order = np.lexsort((pair, row))
+        row, pair = row[order], pair[order]
+        new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))[:len(pair)])
+        self.pair, self.times = pair[new], np.add.reduceat(times[order], new) if len(new) else times
+        self.ends = np.searchsorted(row[new], np.arange(len(self.n_a)), side="right")
 
     def group_texts(self, names: list[str]) -> list[str]:
         """Each row's groups as ``a1,a2|b1;a3|b2``. ``names`` is from ``_id_names``."""
@@ -219,26 +214,48 @@ def _id_names(most: int) -> list[str]:
     return [f"{n}{mark}" for n in range(most) for mark in ",|;"]
 
 
-def _links_by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Links]]:
-    for batch in batches:
-        for first, end in _slices(pc.list_value_length(batch.column("tokens_a")).to_numpy(), SLICE_TOKENS):
-            rows = batch.slice(first, end - first)
-            yield rows, _Links(rows)
+def _cut(values: np.ndarray, ends: np.ndarray, kind: type) -> pa.Array:
+    """The values of each row as packed integers."""
+    width = np.dtype(kind).itemsize
+    offsets = pa.py_buffer((width * np.append(0, ends)).astype(np.int32).tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(values.astype(kind).tobytes())])
+
+
+def _linked(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
+    """Counts, group digest and different linked pairs of each ``text``; the other columns stay."""
+    shared = docs.sparkSession.sparkContext.broadcast((definition, model))
+    columns, counts = [c for c in docs.columns if c != "text"], ["n_a", "n_b", "n_groups", "n_links"]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = _tokenizers(*shared.value)
+        names = _id_names(max(len(tokenizers.lengths_a), len(tokenizers.lengths_b)))
+        for rows in _text_slices(batches):
+            links = _Links(tokenizers.align(rows.column("text").to_pylist()), len(tokenizers.lengths_b))
+            digests = [sha256(t.encode("ascii")).hexdigest() if t else "" for t in links.group_texts(names)]
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c) for c in columns), *(pa.array(getattr(links, c)) for c in counts), pa.array(digests, pa.string()),
+                 _cut(links.pair, links.ends, np.int64), _cut(links.times, links.ends, np.int32)],
+                names=[*columns, *counts, "groups_sha256", "pairs", "times"])
+
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
+    return docs.select(*columns, "text").mapInArrow(
+        run, f"{kinds}n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, pairs binary, times binary")
 
-def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How many rows hold each linked ``pair`` of ids, and whether it is the ``best`` of its A id (ties included)."""
+
+def _numbers(packed: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype=kind)
+
+
+def _pair_counts(linked: DataFrame, size_of_b: int) -> DataFrame:
+    """How many rows hold each linked ``pair``, and whether it is the ``best`` of its A id (ties included)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, links in _links_by_slice(batches):
-            order = np.lexsort((links.row, links.pair))
-            pair, row = links.pair[order], links.row[order]
-            new = np.ones(len(pair), dtype=bool)
-            new[1:] = (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])
-            pairs, rows = np.unique(pair[new], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(rows)], names=["pair", "n"])
-
-    counts = written(aligned.select("tokens_a", "tokens_b", "sizes_a", "sizes_b").mapInArrow(count, "pair bigint, n bigint")
-                     .groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts").withColumn("id_a", F.shiftright("pair", 32))
+        for batch in batches:
+            for first in range(0, len(batch), 1000):
+                pairs, rows = np.unique(_numbers(batch.column("pairs").slice(first, 1000), np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(rows)], names=["pair", "n"])
+
+    counts = written(linked.select("pairs").mapInArrow(count, "pair bigint, n bigint").groupBy("pair")
+                     .agg(F.sum("n").alias("n")), "pair-counts").withColumn("id_a", F.floor(F.col("pair") / size_of_b))
     highest = counts.groupBy("id_a").agg(F.max("n").alias("highest"))
     return counts.join(highest, "id_a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
@@ -251,44 +268,46 @@ def link_statistics(docs: DataFrame, definition: str, model: bytes, text: str =
     the same A id), ``count_sum`` (over the links: how many texts hold the pair) and
     ``groups_sha256`` (of the groups' ids; empty without tokens). Odd rows are as in ``align``.
 
-    The ``most_shared`` pairs that most texts hold are sent to every task (12 MB).
+    The ``most_shared`` pairs that most texts hold are sent to every task (9 MB).
     Links of rarer pairs, of which there are few in a text, are joined with their counts.
     """
-    added = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    columns = [c for c in docs.columns if c not in (text, *added, "groups_sha256")]
-    kept = docs.select(F.struct(*columns).alias("doc"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    aligned = written(align(kept, definition, model), "aligned-tokens")
-    counts = written(pair_counts(aligned), "pair-counts")
+    added = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    columns = [c for c in docs.columns if c not in (text, *added)]
+    rows = docs.select(F.struct(*columns).alias("doc"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
+    linked = written(_linked(rows, definition, model), "linked-tokens")
+    counts = written(_pair_counts(linked, SentencePieceProcessor(model_proto=model).get_piece_size()), "best-pairs")
     usual = counts.orderBy(F.desc("n"), "pair").limit(most_shared).toPandas().sort_values("pair")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (usual["pair"].to_numpy(np.int64), usual["n"].to_numpy(np.int64), usual["best"].to_numpy(bool)))
+    # The last pair is none, so that every search ends at a pair.
+    shared = docs.sparkSession.sparkContext.broadcast((np.append(usual["pair"].to_numpy(np.int64), -1), np.append(
+        usual["n"].to_numpy(np.int64), 0), np.append(usual["best"].to_numpy(bool), False)))
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts, best = shared.value
-        for rows, links in _links_by_slice(batches):
-            at = np.minimum(np.searchsorted(pairs, links.pair), max(len(pairs) - 1, 0))
-            known = pairs[at] == links.pair if len(pairs) else np.zeros(len(at), dtype=bool)
-            n, is_best = (np.where(known, x[at] if len(pairs) else 0, 0) for x in (counts, best))
-            names = _id_names(1 << int(max(links.a.max(initial=0), links.b.max(initial=0)) + 1).bit_length())
-            digests = [sha256(t.encode("ascii")).hexdigest() if t else "" for t in links.group_texts(names)]
-            rare = np.flatnonzero(~known)
-            ends = np.searchsorted(links.row[rare], np.arange(len(links.n_a)), side="right")
-            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(x[rare]))
-                     for x in (links.pair, links.times)]
-            values = [links.n_a, links.n_b, links.n_groups, links.sums(links.times), links.sums(is_best * links.times),
-                      links.sums(n * links.times)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc"), rows.column("row"), *map(pa.array, values), pa.array(digests, pa.string()), *lists],
-                names=["doc", "row", *added, "groups_sha256", "rare", "times"])
+    passed = ["doc", "row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 
-    kinds = f"doc {aligned.schema['doc'].dataType.simpleString()}, " + ", ".join(f"{c} bigint" for c in ["row", *added])
-    found = aligned.mapInArrow(describe, f"{kinds}, groups_sha256 string, rare array<bigint>, times array<bigint>")
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts, best = shared.value
+        for batch in batches:
+            for first in range(0, len(batch), 1000):
+                part = batch.slice(first, 1000)
+                pair, times = _numbers(part.column("pairs"), np.int64), _numbers(part.column("times"), np.int32).astype(np.int64)
+                ends = np.cumsum(pc.binary_length(part.column("pairs")).to_numpy() // 8)
+                at = np.searchsorted(pairs[:-1], pair)
+                at[pairs[at] != pair] = len(pairs) - 1
+                total = lambda values: pa.array(np.diff(np.append(0, np.cumsum(values))[ends], prepend=0))
+                rare = at == len(pairs) - 1
+                left = np.append(0, np.cumsum(rare))[ends]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in passed), total(best[at] * times), total(counts[at] * times),
+                     *(pa.ListArray.from_arrays(pa.array(np.append(0, left), pa.int32()), pa.array(x[rare])) for x in (pair, times))],
+                    names=[*passed, "n_best", "count_sum", "rare", "each"])
+
+    kinds = "".join(f"{c} {linked.schema[c].dataType.simpleString()}, " for c in passed)
+    found = linked.mapInArrow(look_up, f"{kinds}n_best bigint, count_sum bigint, rare array<bigint>, each array<bigint>")
     if counts.count() > most_shared:
-        found = written(found, "link-statistics")
-        rare = found.select("row", F.inline(F.arrays_zip(F.col("rare").alias("pair"), F.col("times").alias("each")))) \
-            .join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("each")).otherwise(0)).alias("more_best"),
-                                                     F.sum(F.col("n") * F.col("each")).alias("more_count"))
-        found = found.join(rare, "row", "left").withColumns({
+        found = written(found, "usual-links")
+        more = found.select("row", F.inline(F.arrays_zip(F.col("rare").alias("pair"), F.col("each").alias("times")))) \
+            .join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"),
+                                                     F.sum(F.col("n") * F.col("times")).alias("more_count"))
+        found = found.join(more, "row", "left").withColumns({
             "n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)),
             "count_sum": F.col("count_sum") + F.coalesce("more_count", F.lit(0))})
-    return found.select(*(F.col("doc")[c].alias(c) for c in columns), *added, "groups_sha256")
+    return found.select(*(F.col("doc")[c].alias(c) for c in columns), *added)

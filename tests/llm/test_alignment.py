@@ -66,19 +66,12 @@ def test_link_statistics_equal_a_direct_calculation(spark, most_shared):
 
 
 def test_links_of_wide_groups_are_counted_alike(monkeypatch):
-    columns = {"tokens_a": [[1, 2, 1, 3], [], [4]], "tokens_b": [[5, 5, 6], [], [7, 7]], "sizes_a": [[3, 1], [], [1]],
-               "sizes_b": [[2, 1], [], [2]]}
-    batch = pa.RecordBatch.from_arrays([pa.array(v, pa.list_(pa.int32())) for v in columns.values()], names=list(columns))
-
-    def counted():
-        links, total = alignment._Links(batch), Counter()
-        for row, pair, times in zip(links.row, links.pair, links.times):
-            total[row, pair] += times
-        return total, links.sums(links.times).tolist()
-
+    lists = [[[1, 2, 1, 3], [], [4]], [[5, 5, 6], [], [7, 7]], [[3, 1], [], [1]], [[2, 1], [], [2]]]
+    columns = [pa.array(x, pa.list_(pa.int32())) for x in lists]
+    counted = lambda: [x.tolist() for links in [alignment._Links(columns, 10)] for x in (links.pair, links.times, links.ends)]
     narrow = counted()
     monkeypatch.setattr(alignment, "WIDE_GROUP", 1)
-    assert counted() == narrow and narrow[1] == [7, 0, 2]
+    assert counted() == narrow == [[15, 25, 36, 47], [4, 2, 1, 2], [3, 3, 4]]
 
 
 def test_shared_ends_equal_an_intersection():
