@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,20 @@ CHUNKS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 LONGEST_REMEMBERED = 64
 
 
+class _State(dict):
+    """The arcs to further states by byte, each with the ids it emits, and what is still open here.
+
+    ``pending`` are the bytes after the last certain border; ``last`` has the last token
+    of each of their prefixes (the first is the token before them); ``growing`` are the places
+    from which a token may still grow; ``end`` are the ids that the end of the input emits.
+    """
+
+    __slots__ = ("pending", "last", "growing", "end")
+
+    def __init__(self, pending: bytes, last: list[bytes], growing: list[int]) -> None:
+        self.pending, self.last, self.growing, self.end = pending, last, growing, None
+
+
 class BpeTransducer:
     """Turns bytes into token ids in one pass, with states built when they are first reached.
 
@@ -36,28 +52,25 @@ class BpeTransducer:
     def __init__(self, ranks: dict[bytes, int], most_states: int = 100_000) -> None:
         self.ranks = ranks
         self.most_states = most_states
-        self.longest = max(map(len, ranks))
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        # Twice the rank of a token, and one more where longer tokens begin with it; 1 for what only begins tokens.
+        self.known = {token: 2 * rank for token, rank in ranks.items()}
+        for prefix in {token[:n] for token in ranks for n in range(1, len(token))}:
+            self.known[prefix] = self.known.get(prefix, 0) | 1
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
         self._reset()
 
     def _reset(self) -> None:
-        # A state holds what is pending, the last token of each of its prefixes (the first is the token before it),
-        # and the places from which a token may still grow.
-        self.states: list[tuple[bytes, list[bytes], list[int]]] = [(b"", [b""], [0])]
-        self.numbers = {(b"", b""): 0}
-        self.arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.ends: dict[int, tuple[int, ...]] = {}
+        self.start = _State(b"", [b""], [0])
+        self.states = {(b"", b""): self.start}
+        self.apart: dict[tuple[bytes, bytes], bool] = {}
 
     def _split(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens that ``token`` is merged from last: plain BPE with the token itself left out."""
-        known = self.halves.get(token)
-        if known is None:
-            parts = [token[i:i + 1] for i in range(len(token))]
-            while len(parts) > 2:
-                _, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            known = self.halves[token] = (parts[0], parts[1])
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            _, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        known = self.halves[token] = (parts[0], parts[1])
         return known
 
     def _neighbours(self, a: bytes, b: bytes) -> bool:
@@ -66,18 +79,18 @@ class BpeTransducer:
         Undoes their merges from the latest back: they join if the parts that
         touch could have merged before one of them was taken up by its own token.
         """
-        ranks, limit = self.ranks, 1 << 60
-        while True:
-            if ranks.get(a + b, 1 << 60) < limit:
-                return False
-            rank_a = ranks[a] if len(a) > 1 else -1
-            rank_b = ranks[b] if len(b) > 1 else -1
-            if rank_a < 0 and rank_b < 0:
-                return True
+        rank, halves, limit = self.ranks.get, self.halves, 1 << 60
+        rank_a, rank_b = rank(a) if len(a) > 1 else -1, rank(b) if len(b) > 1 else -1
+        while rank(a + b, limit) >= limit:
             if rank_a > rank_b:
-                limit, a = rank_a, self._split(a)[1]
+                limit, a = rank_a, (halves.get(a) or self._split(a))[1]
+                rank_a = rank(a) if len(a) > 1 else -1
+            elif rank_b >= 0:
+                limit, b = rank_b + 1, (halves.get(b) or self._split(b))[0]
+                rank_b = rank(b) if len(b) > 1 else -1
             else:
-                limit, b = rank_b + 1, self._split(b)[0]
+                return True
+        return False
 
     def _tokens(self, last: list[bytes], end: int) -> tuple[int, ...]:
         """The ids of the tokens that lead to the border ``end``."""
@@ -88,83 +101,85 @@ class BpeTransducer:
             end -= len(token)
         return tuple(ids[::-1])
 
-    def _arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        pending, last, growing = self.states[state]
-        pending += bytes((byte,))
-        end = len(pending)
-        final, live = b"", []
-        for start in growing:
+    def _arc(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
+        pending, last = state.pending + bytes((byte,)), state.last
+        final, live, known = b"", [], self.known.get
+        for start in state.growing:
             token = pending[start:]
-            if not final and token in self.ranks and (not last[start] or self._neighbours(last[start], token)):
-                final = token
-            if token in self.prefixes:
-                live.append(start)
+            found = known(token)
+            if found:
+                if found & 1:
+                    live.append(start)
+                if not final and token in self.ranks:
+                    before = last[start]
+                    apart = self.apart.get((before, token)) if before else True
+                    if apart is None:
+                        apart = self.apart[before, token] = self._neighbours(before, token)
+                    if apart:
+                        final = token
         last = [*last, final]
         if final:
-            live.append(end)
-        # The last border that all live branches share: step back from the farthest until one is left.
-        branches = set(live)
-        while len(branches) > 1:
-            farthest = max(branches)
-            branches.remove(farthest)
-            branches.add(farthest - len(last[farthest]))
-        at = branches.pop()
-        sent = self._tokens(last, at) if at else ()
+            live.append(len(pending))
+        # The last border that all live branches share: of each two, the farther one steps back until they meet.
+        at = live[-1]
+        for other in live[-2::-1]:
+            while at != other:
+                if at > other:
+                    at -= len(last[at])
+                else:
+                    other -= len(last[other])
         rest = pending[at:]
         # The token before matters only while a token may still grow from its border.
         before = last[at] if live[0] == at else b""
-        key = (before, rest)
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append((rest, [before, *last[at + 1:]], [start - at for start in live]))
-        arc = self.arcs[state << 8 | byte] = (number, sent)
+        following = self.states.get((before, rest))
+        if following is None:
+            following = self.states[before, rest] = _State(rest, [before, *last[at + 1:]], [start - at for start in live])
+        arc = state[byte] = (following, self._tokens(last, at) if at else ())
         return arc
 
-    def _end(self, state: int) -> tuple[int, ...]:
-        pending, last, _ = self.states[state]
-        sent = self.ends[state] = self._tokens(last, len(pending))
-        return sent
-
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one piece of the split pattern."""
-        if len(self.states) > self.most_states:
+        if len(self.states) > self.most_states or len(self.apart) > 4 * self.most_states:
             self._reset()
         ids: list[int] = []
-        state, arcs = 0, self.arcs
+        state = self.start
         for byte in data:
-            state, sent = arcs.get(state << 8 | byte) or self._arc(state, byte)
+            state, sent = state.get(byte) or self._arc(state, byte)
             if sent:
                 ids += sent
-        ids += self.ends.get(state) or self._end(state)
+        if state.end is None:
+            state.end = self._tokens(state.last, len(state.pending))
+        ids += state.end
         return ids
 
 
 class BpeCodec:
-    """Encodes whole texts and decodes token ids, with the ranks of a ``.tiktoken`` file."""
+    """Encodes whole texts and decodes token ids, with the ranks of a ``.tiktoken`` file.
+
+    The ids of usual words are remembered. When ``most_remembered`` are, a new table is begun,
+    and the full one serves for words that it still lacks until it is full too.
+    """
 
     def __init__(self, ranks: dict[bytes, int], most_remembered: int = 250_000) -> None:
         self.transducer = BpeTransducer(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.most_remembered = most_remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _remember(self, part: str, packed: bytes) -> bytes:
-        if len(part) <= LONGEST_REMEMBERED:
+    def _encode_piece(self, piece: str) -> bytes:
+        packed = self.older.get(piece) or array("i", self.transducer.encode(piece.encode("utf-8"))).tobytes()
+        if len(piece) <= LONGEST_REMEMBERED:
             if len(self.known) >= self.most_remembered:
+                self.older = self.known.copy()
                 self.known.clear()
-            self.known[part] = packed
+            self.known[piece] = packed
         return packed
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return self._remember(piece, array("i", self.transducer.encode(piece.encode("utf-8"))).tobytes())
-
     def _encode_chunk(self, chunk: str) -> bytes:
-        """The ids of a chunk; a piece that stands alone is a chunk too, so both are remembered together."""
-        pieces = PIECES.findall(chunk)
-        if len(pieces) == 1:
-            return self._encode_piece(chunk)
-        return self._remember(chunk, b"".join([self.known.get(piece) or self._encode_piece(piece) for piece in pieces]))
+        """The ids of a chunk; one that is a single piece is remembered as such."""
+        known = self.known.get
+        return b"".join([known(piece) or self._encode_piece(piece) for piece in PIECES.findall(chunk)])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of the whole text; none for NULL."""
@@ -222,6 +237,7 @@ class Utf8Reader:
 @lru_cache(maxsize=2)
 def codec(ranks: bytes) -> BpeCodec:
     """The codec of a rank file's content; one for each Python process, so its states are kept between tasks."""
+    gc.set_threshold(200_000, 20, 20)  # its many small objects would be searched for cycles again and again
     return BpeCodec({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token})
 
 
@@ -263,3 +279,29 @@ def decode(encoded: DataFrame, ranks: bytes, into: str = "text") -> DataFrame:
 
     kinds = "".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}, " for c in columns)
     return encoded.select(*columns).mapInPandas(run, f"{kinds}`{into}` string")
+
+
+def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """Encodes each text and decodes the ids again, and tells what both gave by digests.
+
+    Instead of the text: ``n_tokens``, ``ids_sha256`` (of the decimal ids, with a space
+    between them) and ``decoded_sha256`` (of the decoded bytes). Odd rows are as in
+    ``encode``. Ids and texts stay in the task that made them.
+    """
+    added = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    columns = [c for c in docs.columns if c not in (text, *added)]
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def digests(bpe: BpeCodec, content: str | None) -> tuple[int, str, str]:
+        ids = bpe.encode(content).tolist()
+        return len(ids), sha256(" ".join(map(str, ids)).encode("ascii")).hexdigest(), \
+            sha256(bpe.decode(ids).encode("utf-8")).hexdigest()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = codec(shared.value)
+        for batch in batches:
+            found = pd.DataFrame([digests(bpe, t) for t in batch[text]], columns=added, index=batch.index)
+            yield pd.concat([batch[columns], found], axis=1)
+
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
+    return docs.select(*columns, text).mapInPandas(run, f"{kinds}n_tokens bigint, ids_sha256 string, decoded_sha256 string")

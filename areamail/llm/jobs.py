@@ -48,12 +48,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again, as checksums of both."""
-    ranks = byte_bpe.read_ranks()
-    encoded = byte_bpe.encode(table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    digests = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"))
-    return byte_bpe.decode(digests, ranks) \
-        .select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    return byte_bpe.round_trip(table(spark, tables_dir, "documents").select("doc_id", "text"), byte_bpe.read_ranks())
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

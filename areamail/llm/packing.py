@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,11 +20,15 @@ from areamail.llm.common import WHITE, written
 
 # Runs without white space: the tokenizer never joins characters across it.
 CHUNK = re.compile(f"[^{WHITE}]+")
+PUNCTUATION, LETTERS = ".,;:!?", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RANK_BUCKETS = 64
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, with the ids of frequent words remembered as packed 32-bit integers."""
+    """A tokenizer that drops white space and parts words from punctuation, with the ids of frequent words remembered.
+
+    Ids are packed as little-endian 32-bit integers.
+    """
 
     def __init__(self, definition: str, most_words: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -30,18 +36,31 @@ class WordTokenizer:
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """Token ids of the whole text as little-endian 32-bit integers."""
-        chunks = CHUNK.findall(text or "")
-        known = self.words
-        new = [w for w in set(chunks) if w not in known]
+    def _learn(self, new: set[str]) -> None:
+        """Encodes new words; one that ends in punctuation is put together from its parts, which more often repeat."""
+        known, ended = self.words, {}
+        for word in new:
+            stem = word.rstrip(PUNCTUATION)
+            if stem != word and stem[-1:] in LETTERS and stem:
+                ended[word] = stem, word[len(stem):]
+        parts = {part for pair in ended.values() for part in pair}
+        alone = [*((new - ended.keys()) | (parts - known.keys()))]
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        for word, (stem, end) in ended.items():
+            known[word] = known[stem] + known[end]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each whole text."""
+        words = [CHUNK.findall(text or "") for text in texts]
+        new = set().union(*words) - self.words.keys()
+        if len(self.words) + len(new) > self.most_words:
+            self.words.clear()
+            new = set().union(*words)
         if new:
-            if len(known) + len(new) > self.most_words:
-                known.clear()
-                new = list(set(chunks))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in chunks])
+            self._learn(new)
+        known = self.words
+        return [b"".join([known[word] for word in of_text]) for of_text in words]
 
 
 @lru_cache(maxsize=2)
@@ -56,33 +75,34 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, checksums: bool = False) -> DataFrame:
     """The token ids of each document in pieces of at most ``capacity``.
 
     Returns the columns of ``docs`` but ``text``, and ``piece`` (from 0), ``start``
     (ids of the document before it), ``length`` and ``ids`` (little-endian 32-bit
-    integers). ``end_id`` follows each document, so NULL and empty texts have one
-    piece of one id. Only documents over ``capacity`` are cut. Repeated rows give
-    repeated pieces.
+    integers), or ``ids_crc32`` instead where only ``checksums`` are asked for. ``end_id``
+    follows each document, so NULL and empty texts have one piece of one id. Only
+    documents over ``capacity`` are cut. Repeated rows give repeated pieces.
     """
-    columns = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
+    columns = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids", "ids_crc32")]
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # a vocabulary file, under 2 MB
     end, size = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+    name, told = ("ids_crc32", zlib.crc32) if checksums else ("ids", bytes)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.iloc[first:first + 1000]
-                rows = [(row, at // size, at // 4, len(ids[at:at + size]) // 4, ids[at:at + size])
-                        for row, ids in enumerate(tokenizer.encode(t) + end for t in part["text"])
+            for first in range(0, len(batch), 500):
+                part = batch.iloc[first:first + 500]
+                rows = [(row, at // size, at // 4, min(size, len(ids) - at) // 4, told(ids[at:at + size]))
+                        for row, ids in enumerate(text + end for text in tokenizer.encode(part["text"].tolist()))
                         for at in range(0, len(ids), size)]
                 row, piece, start, length, ids = zip(*rows)
-                yield part[columns].iloc[list(row)].assign(piece=piece, start=start, length=length, ids=ids)
+                yield part[columns].iloc[list(row)].assign(piece=piece, start=start, length=length, **{name: ids})
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
     return docs.select(*columns, "text").mapInPandas(
-        cut, f"{kinds}piece int, start bigint, length bigint, ids binary")
+        cut, f"{kinds}piece int, start bigint, length bigint, {name} {'bigint' if checksums else 'binary'}")
 
 
 def _patterns(lengths: np.ndarray, capacity: int, partners: int = 6) -> np.ndarray:
@@ -134,7 +154,6 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], i
             plan.append((lengths, int(times)))
             np.subtract.at(left, lengths, times)
 
-    use([capacity], left[capacity])
     lengths = np.flatnonzero(left)
     if len(lengths):
         patterns = _patterns(lengths, capacity)
@@ -182,13 +201,16 @@ class _Slots:
 def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences of at most ``capacity``, filled without gaps.
 
-    ``length`` is 1 to ``capacity``; ``keys`` tell the pieces apart. Pieces are
-    numbered within their length, and the number decides the place. The numbers are
-    dealt in ``RANK_BUCKETS`` parts, so that a length which many documents share
-    is not ordered in one task. The driver sees one count for each length and
-    part. An empty table gives an empty result.
+    ``length`` is 1 to ``capacity``; ``keys`` tell the pieces apart. A piece that fills a
+    sequence gets one with a number below 0. The others are numbered within their
+    length, and the number decides the place. The numbers are dealt in
+    ``RANK_BUCKETS`` parts, so that a length which many documents share is not ordered
+    in one task. The driver sees one count for each length and part. ``pieces`` must be a
+    stored table, which reads alike each time. An empty table gives an empty result.
     """
-    parts = pieces.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(RANK_BUCKETS)).cast("int"))
+    whole = pieces.where(F.col("length") == capacity) \
+        .withColumns({"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    parts = pieces.where(F.col("length") < capacity).withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(RANK_BUCKETS)).cast("int"))
     sizes = np.zeros((capacity + 1, RANK_BUCKETS), dtype=np.int64)
     for row in parts.groupBy("length", "_part").count().collect():
         sizes[row["length"], row["_part"]] = row["count"]
@@ -210,7 +232,7 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
             yield batch[columns].assign(sequence_id=sequence, offset=offset)
 
     kinds = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in columns)
-    return ranked.mapInPandas(place, f"{kinds}, sequence_id bigint, offset bigint")
+    return ranked.mapInPandas(place, f"{kinds}, sequence_id bigint, offset bigint").unionByName(whole)
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -218,6 +240,5 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_i
 
     ``token_pieces`` gives the ids themselves under the same ``doc_id``, ``piece`` and ``start``.
     """
-    pieces = token_pieces(docs.select("doc_id", "text"), definition, capacity, end_id) \
-        .withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = token_pieces(docs.select("doc_id", "text"), definition, capacity, end_id, checksums=True)
     return pack(written(pieces, "token-pieces"), ["doc_id", "piece", "start", "ids_crc32"], capacity)

@@ -4,9 +4,11 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from hashlib import sha256
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from areamail.llm import byte_bpe, packing, surrogates
@@ -40,6 +42,9 @@ def test_bpe_takes_odd_rows(odd_docs, no_docs):
     texts = lambda df: sorted((r["text"] or "") for r in df.collect())
     assert texts(byte_bpe.decode(byte_bpe.encode(odd_docs, ranks), ranks)) == texts(odd_docs)
     assert byte_bpe.encode(no_docs, ranks).count() == 0
+    for row in byte_bpe.round_trip(odd_docs.select("text", F.col("text").alias("whole")), ranks).collect():
+        ids, digest = byte_bpe.codec(ranks).encode(row["whole"]), lambda x: sha256(x.encode()).hexdigest()
+        assert tuple(row)[1:] == (len(ids), digest(" ".join(map(str, ids))), digest(row["whole"] or ""))
 
 
 def test_pieces_have_the_tokenizer_ids_and_fill_sequences_without_gaps(odd_docs, no_docs):
