@@ -17,6 +17,7 @@ from areamail.jobs import sql_parts as q
 from areamail.jobs.extract import _tables
 from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES, quality_ctes
 from areamail.operators import reports
+from areamail.operators.quality import VENDOR_FIELDS
 from areamail.plans import run
 from areamail.session import work_dir
 from areamail.sources import files
@@ -93,6 +94,21 @@ def mailing_run(spark: SparkSession, tables_dir: str, run_date: dt.date = config
     return run.mailing_run(spark, _tables(spark, tables_dir), where, cfg)
 
 
+def requirements_mailing_run(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE,
+                             out_dir: str | None = None, open_ended_only: bool = True, exclude_group_plans: bool = True,
+                             allowed_statuses: tuple[str, ...] | None = config.DEFAULT_ALLOWED_STATUSES) -> DataFrame:
+    """The whole mailing under the written member rules; returns every row of the files, read back.
+
+    Left out are members with a future disenrollment, in an employer group plan or with
+    an unlisted status, judged by their newest row. Each rule can be switched off.
+    """
+    cfg = config.RunConfig(run_date=run_date, open_ended_only=open_ended_only, exclude_group_plans=exclude_group_plans,
+                           allowed_statuses=allowed_statuses)
+    where = _locations(spark, "requirements-mailing-run", out_dir)
+    run.mailing_run(spark, _tables(spark, tables_dir), where, cfg, use_ledger=False)
+    return run.read_delivery(spark, where.deliveries(cfg.stamp), cfg)
+
+
 def delivery_manifest(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE,
                       out_dir: str | None = None) -> DataFrame:
     """Runs the daily job, then reads its delivery folder back: rows per mail and error file."""
@@ -174,6 +190,18 @@ UNION ALL
 SELECT '{config.SUMMARY_PREFIX}_{q.STAMP}.csv', 'summary', NULL, NULL, NULL, count(DISTINCT (contract, pbp, segment))
 FROM routed WHERE route = 'mail' HAVING count(*) > 0
 """
+_ELIGIBLE = f"""(SELECT * FROM enrollment WHERE source_key = '{config.MAIN_SOURCE}' QUALIFY row_number() OVER (
+  PARTITION BY member_key ORDER BY {q.ENROLLMENT_ORDER}) = 1
+  AND {q.date10('term_date')} >= DATE '{config.FAR_FUTURE}' AND pbp NOT LIKE '{config.GROUP_PLAN_PREFIX}%'
+  AND status IN {config.DEFAULT_ALLOWED_STATUSES})"""
+_WRITTEN_FIELDS = ", ".join(f"nullif(l.{f}, '') AS {f}" for f in VENDOR_FIELDS)
+REQUIREMENTS_MAILING_RUN_SQL = f"""
+WITH {quality_ctes(enrollment=_ELIGIBLE)}
+SELECT '{config.MAIL_FILE_PREFIX}_' || r.contract || '_' || r.pbp || '_' || r.segment || '_{q.STAMP}'
+         || CASE WHEN route = 'error' THEN '{config.ERROR_FILE_SUFFIX}' ELSE '' END || '.csv' AS file_name,
+       {_WRITTEN_FIELDS}, CASE WHEN route = 'error' THEN array_to_string(r.errors || r.faults, '; ') END AS errors
+FROM routed r JOIN layout l USING (member_key) WHERE route IN ('mail', 'error')
+"""
 DELIVERY_MANIFEST_SQL = f"""
 WITH {QUALITY_CTES}
 SELECT {_file_sql(_PER_PLAN, '')} AS file_name, count(*) AS n_rows FROM routed WHERE route = 'mail' GROUP BY ALL

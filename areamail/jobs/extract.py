@@ -40,7 +40,7 @@ def mailing_extract(spark: SparkSession, tables_dir: str, run_date: dt.date = co
     return plans.mailing_extract(_tables(spark, tables_dir), config.RunConfig(run_date=run_date))
 
 
-MAILING_EXTRACT_SQL = f"WITH {q.EXTRACT_CTES} SELECT * FROM extract"
+MAILING_EXTRACT_SQL = f"WITH {q.EXTRACT_CTES} SELECT * EXCLUDE (mail_line3) FROM extract"
 
 
 def mailing_extract_basic(spark: SparkSession, tables_dir: str,

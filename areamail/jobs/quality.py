@@ -19,7 +19,7 @@ from areamail.sources.tables import read_table
 
 def _extract(spark: SparkSession, tables_dir: str, run_date: dt.date, with_receipts: bool = False):
     t = _tables(spark, tables_dir, with_receipts=with_receipts)
-    return t, plans.mailing_extract(t, config.RunConfig(run_date=run_date))
+    return t, plans.letter_rows(t, config.RunConfig(run_date=run_date))
 
 
 def classify_fallout(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
@@ -156,11 +156,15 @@ def quality_ctes(run_date: str = q.RUN_DATE, stamp: str = q.STAMP, enrollment: s
                                     + ["material_id IS NULL",
                                        f"({_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {run_date})",
                                        "county_code IS NULL"]) + ")")
+    named = [*_REQUIRED_NULLS, ("material_id", "no_material")]
+    faults = ", ".join([f"CASE WHEN {c} IS NULL THEN '{r}' END" for c, r in named]
+                       + [f"CASE WHEN {_PENDING_NO_SPAN} AND {_EFFECTIVE} >= {run_date} THEN 'pending_no_span' END",
+                          "CASE WHEN county_code IS NULL THEN 'no_county' END"])
     return q.extract_ctes(run_date=run_date, stamp=stamp, enrollment=enrollment) + f""",
-kept AS (SELECT * FROM extract WHERE {keep}),
+kept AS (SELECT *, {q.merge_lines('mail_line2', 'mail_line3')} AS addr2 FROM extract WHERE {keep}),
 classified AS (SELECT *, {reason} AS reason, {disposition} AS disposition FROM kept),
 layout AS (
-  SELECT member_key, member_id, first_name, last_name, mail_line1 AS addr1, mail_line2 AS addr2, mail_city AS city,
+  SELECT member_key, member_id, first_name, last_name, mail_line1 AS addr1, addr2, mail_city AS city,
          mail_state AS state, regexp_replace(mail_zip, '-$', '') AS zip, contract, pbp, segment, plan_name,
          county_code AS scc_code,
          CASE WHEN upper({q.trim('language')}) IN ({q.SPANISH_LIST}) THEN 'SPANISH' ELSE 'ENGLISH' END
@@ -176,6 +180,7 @@ validated AS (
 ),
 routed AS (
   SELECT c.*, v.errors, v.n_errors,
+         list_filter([{faults}], lambda f: f IS NOT NULL) AS faults,
          CASE WHEN {suppress} THEN 'suppressed' WHEN {incomplete} OR v.n_errors > 0 THEN 'error'
               ELSE 'mail' END AS route
   FROM classified c JOIN validated v USING (member_key)

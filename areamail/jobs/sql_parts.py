@@ -50,6 +50,11 @@ def pad(x: str, width: int) -> str:
     return f"(CASE WHEN length({t}) < {width} THEN lpad({t}, {width}, '0') ELSE {t} END)"
 
 
+def merge_lines(a: str, b: str) -> str:
+    """The lines that are not blank, trimmed, with one space between them; NULL when both are."""
+    return f"nullif(concat_ws(' ', nullif({trim(a)}, ''), nullif({trim(b)}, '')), '')"
+
+
 def format_zip(z: str, p4: str) -> str:
     """ZIP, or ZIP-plus4 when the extension is not NULL."""
     return f"(CASE WHEN {p4} IS NULL THEN {z} ELSE {z} || '-' || {p4} END)"
@@ -94,6 +99,11 @@ state_of_name AS (
   WHERE rn = 1
 )"""
 
+ENROLLMENT_ORDER = f"""{date10('effective_date')} DESC NULLS LAST, updated_at DESC NULLS LAST,
+  member_id ASC NULLS LAST, contract ASC NULLS LAST, pbp ASC NULLS LAST, segment ASC NULLS LAST,
+  status ASC NULLS LAST, term_date ASC NULLS LAST, effective_date ASC NULLS LAST"""
+
+
 def latest_enrollment_cte(run_date: str = RUN_DATE, enrollment: str = "enrollment") -> str:
     """CTE ``latest_enr`` for a run date (SQL date literal) over an enrollment relation."""
     return f"""
@@ -102,9 +112,7 @@ latest_enr AS (
   FROM (
     SELECT e.*, row_number() OVER (
       PARTITION BY member_key
-      ORDER BY {date10('effective_date')} DESC NULLS LAST, updated_at DESC NULLS LAST,
-               member_id ASC NULLS LAST, contract ASC NULLS LAST, pbp ASC NULLS LAST, segment ASC NULLS LAST,
-               status ASC NULLS LAST, term_date ASC NULLS LAST, effective_date ASC NULLS LAST) AS rn
+      ORDER BY {ENROLLMENT_ORDER}) AS rn
     FROM {enrollment} e
     WHERE source_key = '{config.MAIN_SOURCE}' AND {date10('term_date')} > {run_date}
   ) WHERE rn = 1
@@ -193,7 +201,7 @@ base AS (
          i.first_name, i.last_name,
          pa.line1 AS phys_line1, pa.line2 AS phys_line2, pa.city AS phys_city, pa.state AS phys_state,
          {format_zip('pa.zip', 'pa.zip4')} AS phys_zip,
-         ma.line1 AS mail_line1, ma.line2 AS mail_line2, ma.city AS mail_city, ma.state AS mail_state,
+         ma.line1 AS mail_line1, ma.line2 AS mail_line2, ma.line3 AS mail_line3, ma.city AS mail_city, ma.state AS mail_state,
          {format_zip('ma.zip', 'ma.zip4')} AS mail_zip,
          e.contract, e.pbp,
          coalesce(r.segment, {first_non_blank('e.segment')}) AS segment,
@@ -283,7 +291,7 @@ extract AS (
          b.member_id || '{RECORD_INFIX}{stamp}' AS record_id,
          CASE WHEN {agree} THEN x.record_type ELSE d.record_type END AS record_type,
          CASE WHEN {agree} THEN x.material_id ELSE d.material_id END AS material_id,
-         CASE WHEN {agree} THEN x.replacement_id ELSE d.replacement_id END AS replacement_id
+         CASE WHEN {agree} THEN x.replacement_id ELSE d.replacement_id END AS replacement_id, b.mail_line3
   FROM affected b
   LEFT JOIN mat_exact x ON x.contract = b.contract AND x.pbp = b.pbp AND x.segment = b.segment
                        AND x.state_name = b.county_state_name

@@ -100,7 +100,7 @@ def member_addresses_wide(addresses: DataFrame, within_source: bool = False) ->
     ``phys_source``/``mail_source`` tell which source system each came from.
     """
     newest = latest_address(addresses, within_source)
-    fields = {"line1": "line1", "line2": "line2", "city": "city", "state": "state"}
+    fields = {"line1": "line1", "line2": "line2", "line3": "line3", "city": "city", "state": "state"}
 
     def pick(use: str, value: Column) -> Column:
         return F.max(F.when(F.col("address_use") == use, value))

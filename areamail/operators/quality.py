@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areamail import config
-from areamail.functions import map_record_type, normalize_language, parse_date_prefix, strip_trailing_hyphen, trim_ws
+from areamail.functions import (map_record_type, merge_address_lines, normalize_language, parse_date_prefix,
+                                strip_trailing_hyphen, trim_ws)
 
 # The 22 vendor fields in file order.
 VENDOR_FIELDS = [
@@ -102,7 +103,7 @@ def vendor_columns(spanish_codes=config.SPANISH_CODES) -> dict[str, Column]:
         "first_name": F.col("first_name"),
         "last_name": F.col("last_name"),
         "addr1": F.col("mail_line1"),
-        "addr2": F.col("mail_line2"),
+        "addr2": merge_address_lines("mail_line2", "mail_line3"),
         "city": F.col("mail_city"),
         "state": F.col("mail_state"),
         "zip": strip_trailing_hyphen("mail_zip"),
@@ -171,26 +172,26 @@ def validate_fields(layout: DataFrame) -> DataFrame:
 
 def route(extract: DataFrame, run_date: dt.date = config.DEFAULT_RUN_DATE,
           spanish_codes=config.SPANISH_CODES) -> DataFrame:
-    """Extract rows with classification, vendor fields (``v_*``), validation and ``route``.
+    """Extract rows with classification, vendor fields (``v_*``), validation, ``faults`` and ``route``.
 
+    ``faults`` names every completeness condition that holds, whichever rule the
+    classifier reported.
     ``suppressed`` for members not enrolled or pending with a cancelled start;
-    otherwise ``error`` when any completeness condition holds (whichever rule
-    the classifier reported) or a vendor field fails validation; otherwise
-    ``mail``.
+    otherwise ``error`` when there is a fault or a vendor field fails validation;
+    otherwise ``mail``.
     """
     classified = classify_fallout(extract, run_date)
     cond = _conditions(run_date)
     with_fields = classified.withColumns({f"v_{f}": c for f, c in vendor_columns(spanish_codes).items()})
     validated = validation_errors(with_fields, prefix="v_")
     suppress = cond["not_enrolled"] | cond["pending_cancelled"]
-    incomplete = F.lit(False)
-    for reason in [r for _, r in _REQUIRED_EXTRACT] + ["no_material", "pending_no_span", "no_county"]:
-        incomplete = incomplete | cond[reason]
-    routed = F.when(suppress, "suppressed").when(incomplete | (F.col("n_errors") > 0), "error").otherwise("mail")
-    return validated.withColumn("route", routed)
+    reasons = [r for _, r in _REQUIRED_EXTRACT] + ["no_material", "pending_no_span", "no_county"]
+    faults = F.array_compact(F.array(*(F.when(cond[reason], reason) for reason in reasons)))
+    wrong = (F.size("faults") > 0) | (F.col("n_errors") > 0)
+    return validated.withColumn("faults", faults) \
+        .withColumn("route", F.when(suppress, "suppressed").when(wrong, "error").otherwise("mail"))
 
 
 def error_text() -> Column:
-    """What is wrong with a routed row: validation messages, then the fallout reason unless valid."""
-    reason = F.when(F.col("disposition") != "valid", F.array(F.col("reason"))).otherwise(F.array())
-    return F.array_join(F.concat(F.col("errors"), reason), "; ")
+    """Everything wrong with a routed row: validation messages, then faults."""
+    return F.array_join(F.concat("errors", "faults"), "; ")

@@ -98,19 +98,25 @@ def extract_from_base(base: DataFrame, service_area: DataFrame, materials: DataF
                       plan_state_from_county: bool = False) -> DataFrame:
     """Area test, materials and record ID over member-base rows."""
     affected = lookups.service_area_filter(base, service_area, "county_code")
-    return with_letters(affected, materials, states, run_date, tag, plan_state_from_county)
+    return with_letters(affected, materials, states, run_date, tag, plan_state_from_county).select(*EXTRACT_COLUMNS)
 
 
 def with_letters(affected: DataFrame, materials: DataFrame, states: DataFrame, run_date: dt.date,
                  tag: str = config.RECORD_TAG, plan_state_from_county: bool = False) -> DataFrame:
-    """Materials and record ID for members of the affected area."""
+    """Materials and record ID for members of the affected area, with ``mail_line3`` where they have it."""
     chosen = resolve_materials(affected, materials, states, plan_state_from_county=plan_state_from_county)
-    return chosen.withColumn("record_id", record_id("member_id", run_date, tag)).select(*EXTRACT_COLUMNS)
+    more = [c for c in ("mail_line3",) if c in affected.columns]
+    return chosen.withColumn("record_id", record_id("member_id", run_date, tag)).select(*EXTRACT_COLUMNS, *more)
 
 
 def mailing_extract(tables: MemberTables, cfg: config.RunConfig = config.RunConfig()) -> DataFrame:
     """The 39-column extract: one row per active member of an affected plan key and county."""
-    base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area)
+    return letter_rows(tables, cfg).select(*EXTRACT_COLUMNS)
+
+
+def letter_rows(tables: MemberTables, cfg: config.RunConfig = config.RunConfig()) -> DataFrame:
+    """The extract with the third line of the mailing address, which the letters need too."""
+    base = member_base_wide(tables, cfg, area=tables.service_area)
     return with_letters(base, tables.materials, tables.states, cfg.run_date, cfg.record_tag)
 
 
@@ -121,8 +127,7 @@ def mailing_extract_basic(tables: MemberTables, cfg: config.RunConfig = config.R
     that county, keeps the raw language and physical state, and attaches only
     materials of the county's state.
     """
-    base = member_base_wide(tables, cfg.run_date, cfg.source_key, area=tables.service_area,
-                            area_county="info_county_code")
+    base = member_base_wide(tables, cfg, area=tables.service_area, area_county="info_county_code")
     base = base.drop("county_code", "county_name", "county_state", "county_state_name", "language")
     county = tables.counties.select(F.col("county_code").alias("_code"), "county_name",
                                     F.col("state").alias("county_state"))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from areamail import config
-from areamail.functions import coalesce_default, decode_format, first_non_blank
-from areamail.operators import history, lookups
+from areamail.functions import coalesce_default, decode_format, first_non_blank, parse_date_prefix
+from areamail.operators import filters, history, lookups
 from areamail.operators.filters import qualifying_transactions
 from areamail.sources.tables import MemberTables
 
@@ -67,7 +67,7 @@ def join_addresses(members: DataFrame, addresses: DataFrame, within_source: bool
     cols = []
     for prefix in ("phys", "mail"):
         own = F.col(f"{prefix}_source") == F.col("source_key")
-        for name in ("line1", "line2", "city", "state", "zip"):
+        for name in ("line1", "line2", "line3", "city", "state", "zip"):
             cols.append(F.when(own, F.col(f"{prefix}_{name}")).alias(f"{prefix}_{name}"))
     return out.select(*members.columns, *cols)
 
@@ -84,20 +84,39 @@ def join_latest(members: DataFrame, addresses: DataFrame, spans: DataFrame,
     return join_county_span(join_addresses(members, addresses, within_source), spans)
 
 
-def member_base_wide(tables: MemberTables, run_date: dt.date = config.DEFAULT_RUN_DATE,
-                     source_key: str = config.MAIN_SOURCE, area: DataFrame | None = None,
+def chosen_enrollment(enrollment: DataFrame, cfg: config.RunConfig) -> DataFrame:
+    """The enrollment row that decides about each member, where the run's member rules accept it.
+
+    The row is chosen before it is tested. A member whose newest row breaks a rule is
+    left out, and no older row steps in.
+    """
+    if cfg.open_ended_only:
+        chosen = history.active_without_future_term(enrollment, source_key=cfg.source_key)
+    else:
+        chosen = history.latest_enrollment(enrollment, cfg.run_date, cfg.source_key)
+    if cfg.exclude_group_plans:
+        chosen = filters.exclude_group_plans(chosen)
+    if cfg.allowed_statuses is not None:
+        chosen = filters.status_allowlist(chosen, cfg.allowed_statuses)
+    if cfg.effective_since is not None:
+        chosen = chosen.where(parse_date_prefix("effective_date") >= F.lit(cfg.effective_since))
+    return chosen
+
+
+def member_base_wide(tables: MemberTables, cfg: config.RunConfig = config.RunConfig(), area: DataFrame | None = None,
                      area_county: str = "county_code") -> DataFrame:
-    """Member base plus the raw language, kept for the earlier extract layout.
+    """Member base plus the raw language of the earlier extract layout and the third line of the mailing address.
 
     Each member-sized input is filtered at the scan and reduced before it is
     shuffled (newest rows are pre-limited and per-date values pre-aggregated
     in the map tasks, so exact copies and busy members collapse early); the
     reduced sets are hash-partitioned on ``member_key``, which every later
-    window and join keyed by (member_key, ...) reuses. With ``area`` (the service-area table),
-    enrollments, plan and segment spans and transactions of plans no area row
-list are dropped before that shuffle, and only members whose plan key and
-    ``area_county`` the area lists are kept and get their addresses.    """
-    enrollment = history.latest_enrollment(tables.enrollment, run_date, source_key)
+    window and join keyed by (member_key, ...) reuses. With ``area`` (the service-area
+    table), enrollments, plan and segment spans and transactions of plans that no area
+    row lists are dropped before that shuffle, and only members whose plan key and
+    ``area_county`` the area lists are kept and get their addresses.
+    """
+    enrollment = chosen_enrollment(tables.enrollment, cfg)
     spans = tables.spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD", "SCC"))
     txns = qualifying_transactions(tables.txns)
     if area is not None:
@@ -136,11 +155,11 @@ list are dropped before that shuffle, and only members whose plan key and
         coalesce_default("language", config.DEFAULT_LANGUAGE).alias("language"),
         decode_format("accessibility_format").alias("alternate_format"),
         "county_name", F.col("state").alias("county_state"), F.col("state_name").alias("county_state_name"),
-        F.col("language").alias("raw_language"),
+        F.col("language").alias("raw_language"), "mail_line3",
     )
 
 
 def member_base(tables: MemberTables, run_date: dt.date = config.DEFAULT_RUN_DATE,
                 source_key: str = config.MAIN_SOURCE) -> DataFrame:
     """The 34-column member base, one row per active member, before the service-area test."""
-    return member_base_wide(tables, run_date, source_key).select(*MEMBER_BASE_COLUMNS)
+    return member_base_wide(tables, config.RunConfig(run_date=run_date, source_key=source_key)).select(*MEMBER_BASE_COLUMNS)

@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areamail import config, schemas
-from areamail.functions import file_name, parse_date_prefix
-from areamail.operators import filters, quality, reports
-from areamail.plans.extract import mailing_extract
+from areamail.functions import file_name
+from areamail.operators import quality, reports
+from areamail.plans.extract import letter_rows
 from areamail.sources import files
 from areamail.sources.tables import MemberTables
 
@@ -66,25 +66,6 @@ def visible_before(tables: MemberTables, day: dt.date) -> MemberTables:
     return tables.replace(enrollment=tables.enrollment.where(F.col("updated_at") < cutoff))
 
 
-def eligible_enrollment(tables: MemberTables, cfg: config.RunConfig) -> MemberTables:
-    """The tables without the enrollments that the run's settings leave out."""
-    enrollment = tables.enrollment
-    if cfg.exclude_group_plans:
-        enrollment = filters.exclude_group_plans(enrollment)
-    if cfg.allowed_statuses is not None:
-        enrollment = filters.status_allowlist(enrollment, cfg.allowed_statuses)
-    return tables.replace(enrollment=enrollment)
-
-
-def eligible_members(extract: DataFrame, cfg: config.RunConfig) -> DataFrame:
-    """Extract rows whose enrollment dates the run's settings accept."""
-    if cfg.effective_since is not None:
-        extract = extract.where(parse_date_prefix("effective_date") >= F.lit(cfg.effective_since))
-    if cfg.open_ended_only:
-        extract = extract.where(parse_date_prefix("term_date") == F.lit(config.FAR_FUTURE))
-    return extract
-
-
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger, or an empty one before the first run."""
     if not files.exists(spark, path):
@@ -116,7 +97,7 @@ def delivery_rows(routed: DataFrame, cfg: config.RunConfig, kind: str) -> DataFr
 
 def routed_rows(spark: SparkSession, tables: MemberTables, cfg: config.RunConfig, staging: files.Staging) -> DataFrame:
     """The first-run extract, classified, validated and routed, staged once for several sinks."""
-    extract = stage(spark, mailing_extract(tables, cfg), staging, "extract")
+    extract = stage(spark, letter_rows(tables, cfg), staging, "extract")
     return stage(spark, quality.route(extract, cfg.run_date, cfg.spanish_codes), staging, "routed")
 
 
@@ -220,7 +201,7 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
     stamp = cfg.stamp
     if only_recorded:
         tables = visible_before(tables, cfg.run_date)
-    extract = eligible_members(mailing_extract(eligible_enrollment(tables, cfg), cfg), cfg)
+    extract = letter_rows(tables, cfg)
     if use_ledger:
         extract = not_yet_mailed(extract, read_ledger(spark, where.ledger_path), cfg.run_date)
     work = files.Staging(spark, f"{where.root.rstrip('/')}/work")
@@ -247,16 +228,25 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
         work.close()
 
 
+def read_delivery(spark: SparkSession, folder: str, cfg: config.RunConfig) -> DataFrame:
+    """Every row of the mail and error files in a delivery folder: ``file_name``, the vendor fields and ``errors``.
+
+    Empty fields are NULL, and so is ``errors`` in mail files.
+    """
+    names = [n for n in files.list_names(spark, folder) if n.startswith(cfg.mail_prefix)]
+    columns = [*quality.VENDOR_FIELDS, "errors"]
+    if not names:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in ["file_name", *columns]))
+    rows = spark.read.schema(", ".join(f"{c} string" for c in columns)) \
+        .options(sep="\t", header="true", multiLine="true", quote='"', escape='"').csv([f"{folder.rstrip('/')}/{n}" for n in names])
+    return rows.select(F.url_decode("_metadata.file_name").alias("file_name"),
+                       *(F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns))
+
 
 def read_mail_files(spark: SparkSession, folder: str, cfg: config.RunConfig) -> DataFrame:
     """Member ID and record ID of every row of the mail files in a delivery folder."""
-    names = [n for n in files.list_names(spark, folder)
-             if n.startswith(cfg.mail_prefix) and not n.endswith(f"{config.ERROR_FILE_SUFFIX}.csv")]
-    schema = ", ".join(f"{f} string" for f in quality.VENDOR_FIELDS)
-    if not names:
-        return spark.createDataFrame([], "member_id string, record_id string")
-    return (spark.read.schema(schema).options(sep="\t", header="true", multiLine="true", quote='"', escape='"')
-            .csv([f"{folder.rstrip('/')}/{n}" for n in names]).select("member_id", "record_id"))
+    mailed = ~F.col("file_name").endswith(f"{config.ERROR_FILE_SUFFIX}.csv")
+    return read_delivery(spark, folder, cfg).where(mailed).select("member_id", "record_id")
 
 
 def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:

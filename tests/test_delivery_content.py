@@ -21,7 +21,7 @@ SELECT {_FILE}.csv' AS file_name, {_LAYOUT}, NULL AS errors
 FROM routed r JOIN layout l USING (member_key) WHERE r.route = 'mail'
 UNION ALL
 SELECT {_FILE}_error.csv', {_LAYOUT},
-       array_to_string(r.errors || CASE WHEN r.disposition <> 'valid' THEN [r.reason] ELSE [] END, '; ')
+       array_to_string(r.errors || r.faults, '; ')
 FROM routed r JOIN layout l USING (member_key) WHERE r.route = 'error'
 """
 

@@ -9,7 +9,7 @@ from areamail.operators import quality
 GOOD = {
     "member_key": 1, "member_id": "M1", "effective_date": "2025-01-01", "status_description": "Enrolled",
     "first_name": "Ann", "last_name": "Lee", "phys_state": "AA", "mail_line1": "1 Main St", "mail_line2": None,
-    "mail_city": "Town", "mail_state": "AA", "mail_zip": "12345", "contract": "H0001", "pbp": "001", "segment": "000",
+    "mail_line3": None, "mail_city": "Town", "mail_state": "AA", "mail_zip": "12345", "contract": "H0001", "pbp": "001", "segment": "000",
     "span_start": dt.date(2025, 1, 1), "plan_name": "Plan One", "county_code": "01230", "language": "ENG",
     "alternate_format": None, "county_name": "Elm", "physical_state": "AA", "county_state": "AA", "plan_state": "Alpha",
     "record_id": "M1_SAR_20251001", "record_type": "MAPD", "material_id": "L1", "replacement_id": "R1",

@@ -3,13 +3,15 @@
 import datetime as dt
 from dataclasses import replace
 
-from pyspark.sql import functions as F
+import pytest
 
-from areamail import config
+from areamail import config, schemas
 from areamail.plans import run
+from areamail.plans.member_base import chosen_enrollment
 from areamail.sources import files, text
 from areamail.sources.tables import read_member_tables
 from tests.conftest import tables_dir
+from tests.test_rules import enrollment_row
 
 FIRST = config.RunConfig(run_date=dt.date(2025, 10, 1))
 
@@ -30,16 +32,17 @@ def test_a_rerun_that_mails_nobody_clears_the_date(spark, tmp_path):
     assert run.read_ledger(spark, where.ledger_path).count() >= mailed * 0.9
 
 
-def test_run_settings_leave_enrollments_out(spark):
-    tables = read_member_tables(spark, tables_dir("sf0.01"))
-    rows = lambda **settings: run.eligible_enrollment(tables, replace(FIRST, **settings)).enrollment
-    assert rows().count() == tables.enrollment.count()
-    assert 0 < rows(exclude_group_plans=True).count() < tables.enrollment.count()
-    assert rows(exclude_group_plans=True).where(F.col("pbp").startswith("8")).count() == 0
-    assert rows(allowed_statuses=("none",)).count() == 0
-    dated = spark.createDataFrame([("2025-01-01", "9999-12-31"), ("2025-01-01", "2025-12-31")], "effective_date string, term_date string")
-    assert run.eligible_members(dated, FIRST).count() == 2
-    assert run.eligible_members(dated, replace(FIRST, open_ended_only=True)).count() == 1
+@pytest.mark.parametrize("setting, member", [({"open_ended_only": True}, 1), ({"exclude_group_plans": True}, 2),
+                                             ({"allowed_statuses": ("1", "2")}, 3)])
+def test_a_member_rule_judges_the_newest_row_and_no_older_one_steps_in(spark, setting, member):
+    old = [enrollment_row(m, "9999-12-31", effective="2024-01-01") for m in (1, 2, 3, 4)]
+    columns = schemas.TABLES["enrollment"].fieldNames()
+    newest = [dict(zip(columns, enrollment_row(m, "9999-12-31", effective="2025-01-01"))) for m in (1, 2, 3)]
+    newest[0]["term_date"], newest[1]["pbp"], newest[2]["status"] = "2025-12-31", "801", "9"
+    enrollment = spark.createDataFrame(old + [tuple(r[c] for c in columns) for r in newest], schemas.TABLES["enrollment"])
+    members = lambda cfg: {r.member_key for r in chosen_enrollment(enrollment, cfg).collect()}
+    assert members(FIRST) == {1, 2, 3, 4}
+    assert members(replace(FIRST, **setting)) == {1, 2, 3, 4} - {member}
 
 
 def test_text_cells_may_hold_line_breaks(spark, tmp_path):
