@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from areamail import config
 from areamail.jobs import sql_parts as q
 from areamail.jobs.extract import _tables
-from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES, quality_ctes
-from areamail.operators import reports
+from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES, RECEIPT_SCAN_SQL, quality_ctes
+from areamail.operators import quality, reports
 from areamail.operators.quality import VENDOR_FIELDS
 from areamail.plans import run
+from areamail.plans.extract import letter_rows
 from areamail.session import work_dir
 from areamail.sources import files
 
@@ -27,6 +28,11 @@ def _locations(spark: SparkSession, name: str, out_dir: str | None) -> run.Locat
     return run.Locations(out_dir or work_dir(spark, name))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _deliver(spark: SparkSession, tables_dir: str, cfg: config.RunConfig, where: run.Locations,
              kinds: tuple[str, ...]) -> DataFrame:
     t = _tables(spark, tables_dir)
@@ -155,6 +161,19 @@ def ledger_merge(spark: SparkSession, tables_dir: str, first: dt.date = config.D
         "member_key", "contract", "pbp", "segment", "run_date", "record_id")
 
 
+def letter_coverage(spark: SparkSession, tables_dir: str, first: dt.date = config.DEFAULT_RUN_DATE,
+                    second: dt.date = config.DEFAULT_NEXT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """Runs both days; returns what became of the letter of every member affected on the second."""
+    where = _locations(spark, "letter-coverage", out_dir)
+    t = _tables(spark, tables_dir, with_receipts=True)
+    for day in (first, second):
+        run.mailing_run(spark, t, where, config.RunConfig(run_date=day), only_recorded=True)
+    affected = _stored(letter_rows(run.visible_before(t, second), config.RunConfig(run_date=second)), f"{where.root}/affected")
+    ledger = run.read_ledger(spark, where.ledger_path)
+    unmailed = quality.route(run.not_yet_mailed(affected, ledger, second), second)
+    return reports.letter_coverage(affected, unmailed, ledger, t.receipts)
+
+
 # ---------------------------------------------------------------------------
 # Check statements: what the written files must hold, from the routed rows.
 
@@ -211,21 +230,21 @@ SELECT {_file_sql(_PER_PLAN, '_error')}, count(*) FROM routed WHERE route = 'err
 MAIL_DATE_RECONCILIATION_SQL = MISSING_MAIL_DATES_SQL
 
 
-def _day(day: dt.date, keep: str = "TRUE") -> str:
-    """Routed rows of a run on ``day`` that sees enrollment rows recorded before the next day."""
+def day_ctes(day: dt.date, keep: str = "TRUE") -> str:
+    """CTEs of a run on ``day``, which sees enrollment rows recorded before the next day."""
     visible = (f"(SELECT * FROM enrollment WHERE updated_at < "
                f"TIMESTAMP '{(day + dt.timedelta(days=1)).isoformat()} 00:00:00')")
-    run_date = f"DATE '{day.isoformat()}'"
-    ctes = quality_ctes(run_date, day.strftime("%Y%m%d"), visible, keep)
-    return f"WITH {ctes} SELECT * FROM routed WHERE route = 'mail'"
+    return quality_ctes(f"DATE '{day.isoformat()}'", day.strftime("%Y%m%d"), visible, keep)
 
 
+_MAILED = "SELECT * FROM routed WHERE route = 'mail'"
 _FIRST, _SECOND = config.DEFAULT_RUN_DATE, config.DEFAULT_NEXT_RUN_DATE
-_NOT_MAILED_ON_FIRST = ("NOT EXISTS (SELECT 1 FROM first_day f WHERE f.member_key = extract.member_key "
-                        "AND f.contract = extract.contract AND f.pbp = extract.pbp AND f.segment = extract.segment)")
+FIRST_DAY = f"first_day AS (WITH {day_ctes(_FIRST)} {_MAILED})"
+NOT_MAILED_ON_FIRST = ("NOT EXISTS (SELECT 1 FROM first_day f WHERE f.member_key = extract.member_key "
+                       "AND f.contract = extract.contract AND f.pbp = extract.pbp AND f.segment = extract.segment)")
 _TWO_DAYS = f"""
-first_day AS ({_day(_FIRST)}),
-second_day AS ({_day(_SECOND, _NOT_MAILED_ON_FIRST)})"""
+{FIRST_DAY},
+second_day AS (WITH {day_ctes(_SECOND, NOT_MAILED_ON_FIRST)} {_MAILED})"""
 DAILY_NEW_MEMBERS_SQL = f"""
 WITH {_TWO_DAYS}
 SELECT member_key, member_id, contract, pbp, segment, record_id FROM second_day
@@ -236,3 +255,15 @@ SELECT member_key, contract, pbp, segment, DATE '{_FIRST.isoformat()}' AS run_da
 UNION ALL
 SELECT member_key, contract, pbp, segment, DATE '{_SECOND.isoformat()}', record_id FROM second_day
 """
+LETTER_COVERAGE_SQL = f"""
+WITH {FIRST_DAY},
+today AS (WITH {day_ctes(_SECOND, NOT_MAILED_ON_FIRST)} SELECT member_key, contract, pbp, segment, record_id, route FROM routed),
+affected AS (WITH {day_ctes(_SECOND)} SELECT member_key, contract, pbp, segment FROM extract),
+mailed AS (SELECT member_key, contract, pbp, segment, record_id FROM first_day
+           UNION ALL SELECT * EXCLUDE (route) FROM today WHERE route = 'mail'),
+dates AS (SELECT record_id, min(mail_date) AS mail_date FROM ({RECEIPT_SCAN_SQL}) GROUP BY ALL)
+SELECT a.*, CASE WHEN m.member_key IS NULL THEN t.route WHEN d.mail_date IS NOT NULL THEN 'confirmed' ELSE 'awaiting' END
+         AS letter_status, m.record_id, d.mail_date
+FROM affected a LEFT JOIN mailed m USING (member_key, contract, pbp, segment)
+  LEFT JOIN today t USING (member_key, contract, pbp, segment) LEFT JOIN dates d ON d.record_id = m.record_id
+"""

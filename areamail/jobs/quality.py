@@ -13,7 +13,7 @@ from areamail.jobs import sql_parts as q
 from areamail.jobs.extract import _tables
 from areamail.operators import history, lookups, quality, reports
 from areamail.plans import extract as plans
-from areamail.plans.member_base import join_demographics
+from areamail.plans.member_base import join_demographics, member_base
 from areamail.sources.tables import read_table
 
 
@@ -93,6 +93,12 @@ def affected_members_by_plan(spark: SparkSession, tables_dir: str,
     return kept.groupBy(*lookups.PLAN_KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
+def area_decision_conflicts(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
+    """Active members of affected plans whose letter depends on which source of their county is believed."""
+    t = _tables(spark, tables_dir)
+    return reports.area_decision_conflicts(member_base(t, run_date), t.service_area)
+
+
 def receipt_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor receipts with record IDs trimmed and mail dates parsed."""
     return reports.receipt_scan(read_table(spark, tables_dir, "mail_receipts"))
@@ -227,6 +233,22 @@ WHERE EXISTS (SELECT 1 FROM area_norm a WHERE a.contract = m.contract AND a.pbp
               AND a.county_code = m.county_code)
 GROUP BY ALL
 """
+_PLAN_LISTED = "a.contract = b.contract AND a.pbp = b.pbp AND a.segment = b.segment"
+AREA_DECISION_CONFLICTS_SQL = f"""
+WITH {q.MEMBER_BASE_CTES}, {q.AREA_NORMALIZED},
+answers AS (
+  SELECT member_key, contract, pbp, segment, span_county_code, info_county_code, county_code, phys_state,
+    CASE WHEN NOT {q.blank('span_county_code')} THEN EXISTS (
+      SELECT 1 FROM area_norm a WHERE {_PLAN_LISTED} AND a.county_code = b.span_county_code) END AS by_span,
+    CASE WHEN NOT {q.blank('info_county_code')} THEN EXISTS (
+      SELECT 1 FROM area_norm a WHERE {_PLAN_LISTED} AND a.county_code = b.info_county_code) END AS by_info,
+    CASE WHEN NOT {q.blank('county_code')} AND NOT {q.blank('phys_state')} THEN EXISTS (
+      SELECT 1 FROM area_norm a WHERE {_PLAN_LISTED} AND a.county_code = b.county_code
+        AND upper({q.trim('a.state')}) = upper({q.trim('b.phys_state')})) END AS by_address
+  FROM base_geo b WHERE EXISTS (SELECT 1 FROM area_norm a WHERE {_PLAN_LISTED}))
+SELECT * FROM answers
+WHERE list_contains([by_span, by_info, by_address], TRUE) AND list_contains([by_span, by_info, by_address], FALSE)
+"""
 RECEIPT_SCAN_SQL = f"""
 SELECT {q.trim('record_id')} AS record_id, mail_date AS mail_date_text,
        coalesce(CASE WHEN regexp_full_match(mail_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

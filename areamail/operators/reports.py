@@ -7,10 +7,10 @@ hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areamail.functions import parse_mail_date, trim_ws
+from areamail.functions import is_blank, parse_mail_date, trim_ws
 from areamail.operators import lookups
 
 PLAN_KEY = lookups.PLAN_KEY
@@ -66,6 +66,46 @@ def receipt_scan(receipts: DataFrame) -> DataFrame:
                            parse_mail_date("mail_date").alias("mail_date"), "file_name")
 
 
+def letter_coverage(affected: DataFrame, unmailed: DataFrame, ledger: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What became of the letter of each ``affected`` member: confirmed, awaiting, error or suppressed.
+
+    A member whose plan key the ``ledger`` holds was sent a letter, which counts as
+    confirmed on the earliest date that a receipt of its record gives. The others have
+    the route of their row in ``unmailed``. Unreadable dates confirm nothing.
+    """
+    key = ["member_key", *PLAN_KEY]
+    dates = receipt_scan(receipts).groupBy("record_id").agg(F.min("mail_date").alias("mail_date"))
+    mailed = ledger.select(*key, "record_id").join(dates, "record_id", "left").withColumn("_mailed", F.lit(True))
+    status = F.when(F.col("_mailed").isNull(), F.col("route")).when(F.col("mail_date").isNotNull(), "confirmed") \
+        .otherwise("awaiting")
+    return affected.select(*key).join(mailed, key, "left").join(unmailed.select(*key, "route"), key, "left") \
+        .select(*key, status.alias("letter_status"), "record_id", "mail_date")
+
+
+def area_decision_conflicts(members: DataFrame, service_area: DataFrame) -> DataFrame:
+    """Members of affected plans for whom one source says that a letter is due and another that it is not.
+
+    ``by_span`` asks the county span, ``by_info`` the demographic county, and
+    ``by_address`` the county together with the state of the physical address.
+    An answer is NULL where a value it needs is missing. The areas of a plan are a short list.
+    """
+    upper = lambda state: F.upper(trim_ws(state))
+    places = lookups.pad_codes(service_area).groupBy(*PLAN_KEY).agg(
+        F.collect_set("county_code").alias("_counties"),
+        F.collect_set(F.struct("county_code", upper("state").alias("state"))).alias("_places"))
+
+    def listed(county: str) -> Column:
+        return F.when(~is_blank(county), F.array_contains("_counties", F.col(county)))
+
+    at_address = F.struct("county_code", upper("phys_state").alias("state"))
+    answers = {"by_span": listed("span_county_code"), "by_info": listed("info_county_code"),
+               "by_address": F.when(~is_blank("county_code") & ~is_blank("phys_state"),
+                                    F.exists("_places", lambda place: place == at_address))}
+    asked = members.join(places, PLAN_KEY).withColumns(answers)
+    return asked.where(F.greatest(*answers) & ~F.least(*answers)).select(
+        "member_key", *PLAN_KEY, "span_county_code", "info_county_code", "county_code", "phys_state", *answers)
+
+
 def dropped_member_counts(members: DataFrame, member_info: DataFrame, member_status: DataFrame,
                           plans: DataFrame) -> DataFrame:
     """Active members the member base drops at its inner joins, per plan and first reason.

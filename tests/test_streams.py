@@ -40,27 +40,57 @@ def test_receipt_stream_restart_neither_loses_nor_double_counts(spark):
     assert by_id["C_SAR_20251001"][1] is None
 
 
+FIRST, SECOND = dt.date(2025, 10, 1), dt.date(2025, 10, 15)
+
+
+def _lookups(spark, members):
+    return _tables(spark, member_info=[info(m) for m in members], member_status=STATUS, plans=PLANS, counties=COUNTIES,
+                   states=STATES, addresses=[address(m, use) for m in members for use in ("1", "2")],
+                   service_area=[("H0001", "001", s, "AA", "Elm", "01230") for s in ("000", "001")],
+                   materials=[("2026", "MAPD", "H0001", "001", s, "Alpha", "L1", "R1") for s in ("000", "001")])
+
+
+def _row(member, day, member_id=None, **changes):
+    columns = schemas.TABLES["enrollment"].fieldNames()
+    row = dict(zip(columns, enrollment_row(member, "9999-12-31", **changes)))
+    row["updated_at"] = dt.datetime.combine(day, dt.time(8))
+    row["member_id"] = member_id or row["member_id"]
+    return tuple(row[c] for c in columns)
+
+
+def _emit(spark, root, tables, day, *batches):
+    for rows in batches:
+        _write(spark, rows, schemas.TABLES["enrollment"], f"{root}/arrivals")
+        new_members.emit_new_members(spark, f"{root}/arrivals", tables, f"{root}/sink", f"{root}/checkpoint",
+                                     config.RunConfig(run_date=day))
+
+
+def _emitted(spark, root):
+    return sorted((r.member_key, r.segment, r.record_id) for r in new_members.emitted(spark, f"{root}/sink").collect())
+
+
 def test_new_member_stream_emits_each_key_once_as_enrollments_arrive(spark):
-    root = tempfile.mkdtemp(prefix="arrivals-")
-    arrivals, sink = f"{root}/arrivals", f"{root}/emitted"
-    members = (1, 2, 3)
-    tables = _tables(spark, member_info=[info(m) for m in members], member_status=STATUS, plans=PLANS, counties=COUNTIES,
-                     states=STATES, addresses=[address(m, use) for m in members for use in ("1", "2")],
-                     service_area=[("H0001", "001", s, "AA", "Elm", "01230") for s in ("000", "001")],
-                     materials=[("2026", "MAPD", "H0001", "001", s, "Alpha", "L1", "R1") for s in ("000", "001")])
-
-    def arrive(day, *rows):
-        if rows:
-            _write(spark, rows, schemas.TABLES["enrollment"], arrivals)
-        new_members.start_new_members_stream(spark, arrivals, tables, sink, f"{root}/checkpoint",
-                                             config.RunConfig(run_date=day)).awaitTermination()
-
-    first, second = dt.date(2025, 10, 1), dt.date(2025, 10, 15)
-    arrive(first, enrollment_row(1, "9999-12-31", segment="000"), enrollment_row(2, "9999-12-31", segment="000"))
-    arrive(first)
-    arrive(second, enrollment_row(1, "9999-12-31", segment="000"), enrollment_row(3, "9999-12-31", segment="001"),
-           enrollment_row(2, "9999-12-31", effective="2025-10-10", segment="001"))
-    arrive(second)
-    got = sorted((r.member_key, r.segment, r.record_id) for r in new_members.emitted(spark, sink).collect())
-    assert got == [(1, "000", "M1_SAR_20251001"), (2, "000", "M2_SAR_20251001"), (2, "001", "M2_SAR_20251015"),
-                   (3, "001", "M3_SAR_20251015")]
+    root, tables = tempfile.mkdtemp(prefix="arrivals-"), _lookups(spark, (1, 2, 3))
+    _emit(spark, root, tables, FIRST, [_row(1, FIRST, segment="000"), _row(2, FIRST, segment="000")])
+    _emit(spark, root, tables, SECOND, [_row(1, SECOND, segment="000"), _row(3, SECOND, segment="001"),
+                                        _row(2, SECOND, effective="2025-10-10", segment="001")])
+    assert _emitted(spark, root) == [(1, "000", "M1_SAR_20251001"), (2, "000", "M2_SAR_20251001"),
+                                     (2, "001", "M2_SAR_20251015"), (3, "001", "M3_SAR_20251015")]
+
+
+def test_the_split_of_a_date_into_batches_changes_nothing(spark):
+    # Members 1 and 2 share a made-up member ID, so neither may be mailed, whenever their rows arrive.
+    rows = [_row(1, FIRST, "SAME", segment="000"), _row(2, FIRST, "SAME", segment="000"), _row(3, FIRST, segment="000")]
+    tables = _lookups(spark, (1, 2, 3))
+    for split in ([rows], [rows[:1], rows[1:]]):
+        root = tempfile.mkdtemp(prefix="arrivals-")
+        _emit(spark, root, tables, FIRST, *split)
+        assert _emitted(spark, root) == [(3, "000", "M3_SAR_20251001")]
+
+
+def test_a_date_that_was_noted_but_not_released_is_released_by_the_next_run(spark):
+    root, tables = tempfile.mkdtemp(prefix="arrivals-"), _lookups(spark, (1, 2))
+    _write(spark, [_row(1, FIRST, segment="000")], schemas.TABLES["enrollment"], f"{root}/arrivals")
+    new_members.note_changed_members(spark, f"{root}/arrivals", f"{root}/sink", f"{root}/checkpoint", FIRST).awaitTermination()
+    _emit(spark, root, tables, SECOND, [_row(2, SECOND, segment="000")])
+    assert _emitted(spark, root) == [(1, "000", "M1_SAR_20251001"), (2, "000", "M2_SAR_20251015")]
