@@ -5,11 +5,11 @@ member: ``PBP`` spans hold the plan, ``SEGC`` and ``SEGD`` spans a segment,
 ``SCC`` spans a county code.
 
 Segment resolution never builds all (plan span, segment span, transaction)
-combinations. It first keeps the newest plan span per member and plan, then
-finds the latest segment-change and transaction dates inside that span with a
-running window (an as-of lookup), and reads the candidate segment values from
-per-date aggregates through equi-joins. Work and shuffle volume stay linear in
-the input even when one member holds a large share of the rows.
+combinations. One pass reduces all span types together: the newest span of each
+plan, and the segment values of each day. Running windows then find the latest segment
+change, detail and transaction of each plan span (as-of lookups). Work and
+shuffle volume stay linear in the input even when one member holds a large
+share of the rows.
 """
 
 from __future__ import annotations
@@ -169,8 +169,55 @@ def transaction_range_join(anchor_rows: DataFrame, txns: DataFrame) -> DataFrame
 def _segment_values(df: DataFrame, keys: list[str], date_col: str, value_col: str, prefix: str) -> DataFrame:
     """Per key and date: the smallest non-blank trimmed value, and whether a blank one exists."""
     return df.groupBy(*keys, F.col(date_col).alias(f"{prefix}_date")).agg(
-        F.min(F.when(~is_blank(value_col), trim_ws(value_col))).alias(f"{prefix}_min"),
-        F.max(is_blank(value_col)).alias(f"{prefix}_blank"))
+        *_smallest_value(F.lit(True), value_col, prefix))
+
+
+def _smallest_value(counts: Column, value_col: str, prefix: str) -> list[Column]:
+    """The smallest non-blank trimmed value of the rows that count, and whether a blank one is among them (NULL without rows)."""
+    return [F.min(F.when(counts & ~is_blank(value_col), trim_ws(value_col))).alias(f"{prefix}_min"),
+            F.max(F.when(counts, is_blank(value_col))).alias(f"{prefix}_blank")]
+
+
+def _reduced_spans(spans: DataFrame) -> DataFrame:
+    """Plan, segment and county spans reduced together, in one pass that starts in the map tasks.
+
+    ``kind`` tells the rows apart. A ``plan`` row holds the ``newest`` span of a member's plan;
+    a ``segment`` row what changes (``c_``) and details (``d_``) start on a ``day``; a
+    ``county`` row the smallest county code of spans with equal dates.
+    """
+    kind = F.when(F.col("span_type") == "PBP", "plan").when(F.col("span_type") == "SCC", "county").otherwise("segment")
+    kept = spans.where(F.col("span_type").isin("PBP", "SEGC", "SEGD", "SCC")).withColumn("kind", kind)
+    of_kind = lambda name, value: F.when(F.col("kind") == name, F.col(value))
+    return kept.groupBy(
+        "member_key", "kind", F.when(F.col("kind") != "county", F.col("contract")).alias("contract"),
+        of_kind("plan", "value").alias("pbp"), F.when(F.col("kind") != "plan", F.col("start_date")).alias("day"),
+        of_kind("county", "end_date").alias("until")).agg(
+        F.max(F.when(F.col("kind") == "plan", F.struct("start_date", "end_date"))).alias("newest"),
+        F.min(of_kind("county", "value")).alias("county_code"),
+        *_smallest_value(F.col("span_type") == "SEGC", "value", "c"), *_smallest_value(F.col("span_type") == "SEGD", "value", "d"))
+
+
+def _with_segment_spans(reduced: DataFrame) -> DataFrame:
+    """The plan and county rows of ``_reduced_spans``, plans with the values of their segment change and detail.
+
+    A running maximum over a contract's days carries the latest change up to the end of
+    a plan span, and the latest detail up to its start. The change counts if it is not
+    before the start, and brings the detail of its own day; without one, the detail must lie on the start.
+    """
+    start, end = F.col("newest.start_date"), F.col("newest.end_date")
+    days = F.when(F.col("kind") == "plan", F.array(F.struct(start.alias("at"), F.lit(False).alias("ends")),
+                                                   F.struct(end.alias("at"), F.lit(True).alias("ends")))) \
+        .otherwise(F.array(F.struct(F.col("day").alias("at"), F.lit(None).cast("boolean").alias("ends"))))
+    window = Window.partitionBy("member_key", "contract").orderBy("at", F.col("kind") == "plan") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    change = F.when(F.col("c_blank").isNotNull(), F.struct("at", "c_min", "c_blank", "d_min", "d_blank"))
+    detail = F.when(F.col("d_blank").isNotNull(), F.struct("at", "d_min", "d_blank"))
+    seen = reduced.select("*", F.inline(days)).withColumns({"change": F.max(change).over(window), "detail": F.max(detail).over(window)})
+    inside = F.col("ends") & (F.col("change.at") >= start)
+    at_start = ~F.col("ends") & (F.col("detail.at") == start)
+    return seen.where(F.col("kind") != "segment").groupBy("member_key", "kind", "contract", "pbp", "day", "until").agg(
+        F.max(start).alias("span_start"), F.max(end).alias("span_end"), F.max("county_code").alias("county_code"),
+        F.max(F.when(inside, F.col("change"))).alias("change"), F.max(F.when(at_start, F.col("detail"))).alias("detail"))
 
 
 def _latest_event_within(plans: DataFrame, events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -202,6 +249,24 @@ def _latest_event_within(plans: DataFrame, events: DataFrame, keys: list[str], p
         F.when(inside, F.col(f"_latest.{blank_col}")).alias(blank_col))
 
 
+def _resolved(spans: DataFrame, txns: DataFrame) -> DataFrame:
+    """Each plan's newest span with its segment, and the county rows of ``_reduced_spans``."""
+    txn = by_member(_segment_values(qualifying_transactions(txns), ["member_key", "contract", "pbp"],
+                                    "effective_date", "segment", "t"))
+    found = _latest_event_within(_with_segment_spans(by_member(_reduced_spans(spans))), txn, ["member_key", "contract", "pbp"], "t")
+    # A missing match stands for one combination whose value is NULL, that is blank.
+    blank = lambda value: F.coalesce(value, F.lit(True))
+    anchor = F.when(F.col("change").isNotNull(), F.struct("change.d_min", "change.d_blank")) \
+        .otherwise(F.struct("detail.d_min", "detail.d_blank"))
+    c_blank, d_blank, t_blank = blank(F.col("change.c_blank")), blank(anchor["d_blank"]), blank(F.col("t_blank"))
+    segment = F.least(
+        F.col("change.c_min"),
+        F.when(c_blank, anchor["d_min"]),
+        F.when(c_blank & d_blank, F.col("t_min")),
+        F.when(c_blank & d_blank & t_blank, F.lit(config.DEFAULT_SEGMENT)))
+    return found.withColumn("segment", segment)
+
+
 def resolve_segment(spans: DataFrame, txns: DataFrame) -> DataFrame:
     """One segment per (member, contract, PBP) from the newest plan span.
 
@@ -211,29 +276,18 @@ def resolve_segment(spans: DataFrame, txns: DataFrame) -> DataFrame:
     combinations the latest segment-change start wins, then the latest
     transaction date, then the smallest resulting segment.
     """
-    # Reduce first (top-1 and per-date aggregates run partly in the map tasks), then co-locate by member.
-    plans = by_member(latest_plan_span(spans))
-    segc = by_member(_segment_values(spans.where(F.col("span_type") == "SEGC"), ["member_key", "contract"],
-                                     "start_date", "value", "c"))
-    segd = by_member(_segment_values(spans.where(F.col("span_type") == "SEGD"), ["member_key", "contract"],
-                                     "start_date", "value", "d")).withColumnsRenamed({"member_key": "_dm",
-                                                                                      "contract": "_dc"})
-    txn = by_member(_segment_values(qualifying_transactions(txns), ["member_key", "contract", "pbp"],
-                                    "effective_date", "segment", "t"))
+    return _resolved(spans.where(F.col("span_type") != "SCC"), txns) \
+        .select("member_key", "contract", "pbp", "segment", "span_start", "span_end")
 
-    found = _latest_event_within(plans, segc, ["member_key", "contract"], "c")
-    found = _latest_event_within(found, txn, ["member_key", "contract", "pbp"], "t")
-    anchor = F.coalesce(found.c_date, found.span_start)
-    found = found.join(segd, (found.member_key == segd._dm) & (found.contract == segd._dc)
-                       & (anchor == segd.d_date), "left")
 
-    # A missing match stands for one combination whose value is NULL, that is blank.
-    c_blank = F.coalesce("c_blank", F.lit(True))
-    d_blank = F.coalesce("d_blank", F.lit(True))
-    t_blank = F.coalesce("t_blank", F.lit(True))
-    segment = F.least(
-        F.col("c_min"),
-        F.when(c_blank, F.col("d_min")),
-        F.when(c_blank & d_blank, F.col("t_min")),
-        F.when(c_blank & d_blank & t_blank, F.lit(config.DEFAULT_SEGMENT)))
-    return found.select("member_key", "contract", "pbp", segment.alias("segment"), "span_start", "span_end")
+def spans_by_member(spans: DataFrame, txns: DataFrame) -> DataFrame:
+    """Everything the extract needs from the spans, one row for each member, from one scan.
+
+    ``span_county_code`` is as in ``latest_county_span``; ``plan_spans`` lists each
+    plan's (contract, pbp, segment, span_start, span_end) as in ``resolve_segment``, at most
+    one entry for each plan there is.
+    """
+    newest_county = F.max(F.when(F.col("kind") == "county", F.struct("day", "until", "county_code")))
+    plan = F.when(F.col("kind") == "plan", F.struct("contract", "pbp", "segment", "span_start", "span_end"))
+    return _resolved(spans, txns).groupBy("member_key").agg(
+        newest_county["county_code"].alias("span_county_code"), F.collect_list(plan).alias("plan_spans"))

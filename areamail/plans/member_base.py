@@ -129,10 +129,11 @@ def member_base_wide(tables: MemberTables, cfg: config.RunConfig = config.RunCon
 
     members = join_demographics(enrollment, tables.member_info)
     members = join_dimensions(members, tables.member_status, tables.plans)
-    segments = history.resolve_segment(spans, txns).withColumnsRenamed(
-        {"segment": "span_segment"})
-    members = members.join(segments, ["member_key", "contract", "pbp"], "left")
-    members = join_county_span(members, spans)
+    members = members.join(history.spans_by_member(spans, txns), "member_key", "left")
+    own = F.filter("plan_spans", lambda span: (span["contract"] == F.col("contract")) & (span["pbp"] == F.col("pbp")))
+    members = members.withColumn("_span", F.get(own, F.lit(0))).withColumns({
+        "span_segment": F.col("_span.segment"), "span_start": F.col("_span.span_start"), "span_end": F.col("_span.span_end")}) \
+        .drop("_span", "plan_spans")
 
     members = members.select(
         "*",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from areamail.jobs import extract, quality
+from areamail.jobs import history as history_jobs
 from areamail.operators import history
 from tests.conftest import tables_dir
 
@@ -98,3 +99,8 @@ def test_busy_member_is_split_in_range_joins(spark):
         for key, value in saved.items():
             spark.conf.set(key, value)
     assert len(tasks) > 1
+
+
+@pytest.mark.parametrize("job", [extract.mailing_extract, extract.member_base, history_jobs.resolve_segment])
+def test_the_largest_table_is_scanned_once(job, scale_plan):
+    assert sum("FileScan parquet" in line and "span_type" in line for line in scale_plan(job).split("\n")) == 1
