@@ -9,9 +9,6 @@ from areamail.llm import (alignment, byte_bpe, licenses, merkle, metric_search,
                           url_filter, vector_dedup)
 from areamail.llm.common import table
 
-# Keys the surrogates where the caller has no secret of their own. Set one to keep surrogates untraceable.
-DEFAULT_SECRET = "areamail"
-
 
 def held_out() -> Column:
     """Whether a document's label is kept for measuring and never learned from."""
@@ -60,7 +57,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
-    return surrogates.replace_private(table(spark, tables_dir, "documents"), DEFAULT_SECRET)
+    return surrogates.replace_private(table(spark, tables_dir, "documents"))
 
 
 def quality_grades(docs: DataFrame, labels: DataFrame) -> quality_model.QualityModel:

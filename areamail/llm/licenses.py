@@ -71,12 +71,13 @@ def license_spans(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
     Diagonals at most ``slack`` words apart are one place with words added or
     missing; exact wordings allow no slack. A place counts if its votes cover
     ``least_share`` of the template's pairs within the template's length.
-    NULL and empty texts have no words and no spans; repeated rows each give a row.
+    NULL and empty texts have no words and no spans; repeated rows each give a row;
+    columns of ``docs`` named like an added one are replaced.
     """
-    keys = [c for c in docs.columns if c != text]
+    keys = [c for c in docs.columns if c not in (text, "n_words", "spans")]
     words = F.array_remove(F.split(ascii_lower(F.col(text)), BETWEEN_WORDS), "")
     # The counts and hashes are computed before the explode, so that no row of it carries the words.
-    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("_id"), *keys).alias("doc"), words.alias("words")) \
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.struct(*keys).alias("columns")).alias("doc"), words.alias("words")) \
         .select("doc", F.size("words").cast("long").alias("n_words"), _pair_hashes(F.col("words")).alias("hashes")) \
         .select("doc", "n_words", F.posexplode_outer("hashes"))
     known = F.broadcast(_template_pairs(docs.sparkSession, templates))
@@ -95,7 +96,7 @@ def license_spans(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + N
         & (F.col("end") - F.col("start") <= F.col("pairs") + slack)
     span = F.when(holds, F.struct("label", "exact", "start", "end", "share"))
     return places.groupBy("doc", "n_words").agg(F.array_sort(F.collect_list(span)).alias("spans")) \
-        .select(*(F.col("doc")[k].alias(k) for k in keys), "n_words", "spans")
+        .select(*(F.col("doc.columns")[k].alias(k) for k in keys), "n_words", "spans")
 
 
 def summarize_spans(found: DataFrame) -> DataFrame:

@@ -19,20 +19,15 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _repeated_positions(windows: Column, n: Column) -> Column:
+def _repeated_positions(windows: Column) -> Column:
     """Positions of the ``windows`` (hashes) that occur twice or more, in order.
 
-    Each window becomes one long: its hash above, its position in the low bits.
-    Sorted, equal windows are neighbours.
+    Sorted by hash, equal windows are neighbours.
     """
-    width = F.length(F.bin(n.cast("long")))
-    left = lambda x: F.call_function("shiftleft", x, width)
-    right = lambda x: F.call_function("shiftrightunsigned", x, width)
-    coded = F.sort_array(F.transform(windows, lambda h, i: left(h).bitwiseOR(i.cast("long"))))
-    repeated = _bind(coded, lambda s: F.filter(
-        s, lambda x, i: (right(x) == right(F.get(s, i + 1))) | (right(x) == right(F.get(s, i - 1)))))
-    place = left(F.lit(1).cast("long")) - 1
-    return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(place).cast("int")))
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+    repeated = _bind(placed, lambda s: F.filter(
+        s, lambda x, i: (x["hash"] == F.get(s, i + 1)["hash"]) | (x["hash"] == F.get(s, i - 1)["hash"])))
+    return F.sort_array(F.transform(repeated, lambda x: x["place"]))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -42,7 +37,7 @@ def _repeat_words(words: Column) -> Column:
         F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(F.get(h, i), F.get(h, i + 1), F.get(h, i + 2))))
     none = F.lit(0).cast("long")
     return F.when(n < 4, none).otherwise(_bind(windows, lambda w: F.when(
-        F.size(F.array_distinct(w)) == F.size(w), none).otherwise(_covered(_repeated_positions(w, n)))))
+        F.size(F.array_distinct(w)) == F.size(w), none).otherwise(_covered(_repeated_positions(w)))))
 
 
 def _covered(positions: Column) -> Column:

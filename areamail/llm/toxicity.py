@@ -115,11 +115,16 @@ class ToxicityModel:
             cache.clear()
 
     def score(self, text: str | None, cache: dict[str, tuple[str, float]]) -> float:
-        """Chance that at least one matched clause is toxic."""
-        harmless = 1.0
-        for path, weight in self.clauses(text, cache):
-            harmless *= 1 - weight * self.paths.get(path, 0.1)
-        return 1 - harmless
+        """How toxic the strongest clause is, raised a little by the others according to their share of all clauses.
+
+        So mild clauses never add up, however long the text is.
+        """
+        found = [weight * self.paths.get(path, 0.1) for path, weight in self.clauses(text, cache)]
+        if not found:
+            return 0.0
+        strongest = max(found)
+        others = (sum(found) - strongest) / max(len(found), len(CLAUSE_END.findall(text)))
+        return 1 - (1 - strongest) * (1 - others / 2)
 
 
 def stems(word: str) -> list[str]:

@@ -100,10 +100,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     like an added one are replaced. Each distinct host is swept once, however many
     pages it has, and its rules are joined back to the pages.
     """
-    parsed = pages.withColumns({"host": ascii_lower(F.regexp_extract(F.col(url), URL, 1)),
-                                "path": F.coalesce(F.regexp_extract(F.col(url), URL, 2), F.lit(""))})
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    parsed = pages.select(F.struct(*kept).alias("page"), ascii_lower(F.regexp_extract(F.col(url), URL, 1)).alias("host"),
+                          F.coalesce(F.regexp_extract(F.col(url), URL, 2), F.lit("")).alias("path"))
     ruled = written(rules_by_host(parsed.select("host").where("host != ''").distinct(), rules), "ruled-hosts")
-    fits = F.filter("stack", lambda r: F.startswith(F.col("path"), r["path"]))
-    return parsed.join(ruled, "host", "left").withColumn("_best", F.array_max(fits)) \
-        .withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit(default))}) \
-        .drop("stack", "_best")
+    best = F.array_max(F.filter("stack", lambda r: F.startswith(F.col("path"), r["path"])))
+    return parsed.join(ruled, "host", "left").withColumn("best", best) \
+        .select(*(F.col("page")[c].alias(c) for c in kept), "host", "path", F.col("best.rule").alias("rule"),
+                F.coalesce("best.verdict", F.lit(default)).alias("verdict"))

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from areamail.llm import licenses, simhash, url_filter, vector_dedup
 from areamail.llm.components import connected_components
@@ -19,13 +20,16 @@ def test_license_phrases_and_notices(spark, odd_docs, no_docs):
     assert [found[k]["n_base"] for k in (1, 2, 3, 4)] == [0, 0, 0, 0]
     assert found[3]["labels"] == "apache-2.0"
     assert licenses.license_spans(odd_docs).count() == 9
+    clashing = odd_docs.withColumnsRenamed({"score": "spans", "rule": "_id"}).withColumn("n_words", F.lit("x"))
+    assert licenses.license_spans(clashing).columns == ["doc_id", "_id", "n_words", "spans"]
     assert licenses.license_spans(no_docs).count() == 0
 
 
 def test_urls_get_the_longest_rule(spark):
     urls = ["http://Example.org/es/1", "https://www.example.org/en/12?x=/es/", "http://a.b.com/de/", "http://notexample.org/es/",
             "http://com/fr/x", "http://x.net/de/", "no url", None, "http://example.org", "http://org/", "http://example.org.evil.net/es/"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string") \
+        .withColumns({name: F.lit("x") for name in ("stack", "best", "page", "rule")})
     rules = url_filter.EXAMPLE_RULES
     for row in url_filter.judge_urls(pages, url_filter.rule_table(spark, rules)).collect():
         host, path = row["host"], row["path"]

@@ -28,6 +28,13 @@ def test_clause_context_changes_the_score():
     assert score("They will kill you.") > score("We kill time.")
 
 
+def test_mild_clauses_do_not_add_up(spark):
+    model = toxicity.learn_toxicity(table(spark, TABLES, "documents"), table(spark, TABLES, "labels"))
+    for mild in ("We kill time. ", "He is not an idiot. "):
+        assert model.score(200 * mild, {}) < 0.7
+    assert model.score(200 * "A fine day. " + "You are an idiot.", {}) >= 0.7
+
+
 def test_toxicity_finds_held_out_labels(spark):
     labels = table(spark, TABLES, "labels")
     rows = jobs.toxicity_scores(spark, TABLES).where("held_out").join(labels, "doc_id").collect()
@@ -67,7 +74,8 @@ def _expected_counts(text):
 
 
 def test_text_statistics_equal_a_direct_count(spark):
-    texts = [None, "", " ", "a", "a b c", "a b c a b c", "a a a a a", "x\nx\n\nx y\nx", "#1 <b>é 漢字|　z\x0bq", "a b " * 500]
+    texts = [None, "", " ", "a", "a b c", "a b c a b c", "a a a a a", "x\nx\n\nx y\nx", "#1 <b>é 漢字|　z\x0bq", "a b " * 500,
+             " ".join(map(str, range(400_000))) + " 1 2 3"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = quality_rules.text_statistics(rows).orderBy("doc_id").select(
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()

@@ -99,6 +99,23 @@ def test_surrogates_keep_type_gender_script_and_identity(spark, odd_docs, no_doc
     assert surrogates.replace_private(no_docs, "key").count() == 0
 
 
+def test_no_real_name_or_number_stays_beside_its_surrogate(spark):
+    # All names and numbers are made up for this test.
+    texts = ["Mr. John Smith met us. Later John Smith left; Smith's car stayed.", "MR JOHN SMITH and Prof. Dr. Ada O'Brien. O'Brien spoke.",
+             "Call 555 123 4567 now", "Pay to DE89 3704 0044 0532 0130 00 or GB29NWBK60161331926819.",
+             "From 2001:db8::ff00:42:8329 at 12:30:45", "Mrs Anna Maria Berg, then Anna Maria Berg", "Dr. J. Miller; Miller agreed"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_private(docs).collect()}
+    for real in ("John", "Smith", "JOHN", "SMITH", "Ada", "Brien", "123 4567", "3704", "NWBK", "db8", "Anna", "Berg", "Miller"):
+        assert not any(real in text for text in new.values()), (real, new)
+    words = re.findall(r"\w+", new[0])
+    assert words[1:3] == words[6:8] and words[9] == words[2] and new[0].startswith("Mr. ") and "'s car stayed." in new[0]
+    assert new[1].startswith("MR ") and new[1].split()[1].isupper() and " Prof. Dr. " in new[1]
+    assert re.fullmatch(r"Call \d{3} \d{3} \d{4} now", new[2]) and re.match(r"Pay to DE\d\d \d{4} \d{4} .* or GB\d\d[A-Z]{4}\d{14}\.$", new[3])
+    assert re.fullmatch(r"From [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f:]+ at 12:30:45", new[4])
+    assert new[5].split(", then ")[0] == "Mrs " + new[5].split(", then ")[1]
+
+
 def test_cards_are_found_beside_other_digits(spark):
     # All numbers are made up for this test; the cards are the usual sample numbers.
     cases = [("4111111111111111", "{} 12/27"), ("4111 1111 1111 1111", "{} 123"), ("4111111111111111", "no 12 {}"),
