@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -30,12 +31,27 @@ class WordTokenizer:
     Ids are packed as little-endian 32-bit integers.
     """
 
-    def __init__(self, definition: str, most_words: int = 500_000) -> None:
+    def __init__(self, definition: str, most_words: int = 1_000_000) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary, suffix = self.tokenizer.get_vocab(), json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> None:
+        """Words of letters are encoded together: each ends with the one token that ends a word."""
+        plain = [word for word in words if word.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) == len(plain):
+            packed = ids.tobytes()
+            self.words.update(zip(plain, [packed[first:end] for first, end in zip([0, *ends], ends)]))
+            words = [word for word in words if not word.isalpha()]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.words[word] = array("I", found.ids).tobytes()
+
     def _learn(self, new: set[str]) -> None:
         """Encodes new words; one that ends in punctuation is put together from its parts, which more often repeat."""
         known, ended = self.words, {}
@@ -45,8 +61,7 @@ class WordTokenizer:
                 ended[word] = stem, word[len(stem):]
         parts = {part for pair in ended.values() for part in pair}
         alone = [*((new - ended.keys()) | (parts - known.keys()))]
-        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
+        self._encode_words(alone)
         for word, (stem, end) in ended.items():
             known[word] = known[stem] + known[end]
 
