@@ -138,7 +138,7 @@ def service_area_filter(spark: SparkSession, tables_dir: str,
                         run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
     """Members of the member base whose plan key and county are in the affected service area."""
     t = _tables(spark, tables_dir)
-    members = base.member_base_wide(t, run_date, area=t.service_area)
+    members = base.member_base_wide(t, config.RunConfig(run_date=run_date), area=t.service_area)
     kept = lookups.service_area_filter(members, t.service_area)
     return kept.select("member_key", "contract", "pbp", "segment", "county_code")
 
