@@ -18,6 +18,7 @@ from areamail.jobs.extract import _tables
 from areamail.jobs.quality import MISSING_MAIL_DATES_SQL, QUALITY_CTES, RECEIPT_SCAN_SQL, quality_ctes
 from areamail.operators import quality, reports
 from areamail.operators.quality import VENDOR_FIELDS
+from areamail.operators.ranking import asc, top_per_key
 from areamail.plans import run
 from areamail.plans.extract import letter_rows
 from areamail.session import work_dir
@@ -169,11 +170,21 @@ def letter_coverage(spark: SparkSession, tables_dir: str, first: dt.date = confi
     for day in (first, second):
         run.mailing_run(spark, t, where, config.RunConfig(run_date=day), only_recorded=True)
     affected = _stored(letter_rows(run.visible_before(t, second), config.RunConfig(run_date=second)), f"{where.root}/affected")
-    ledger = run.read_ledger(spark, where.ledger_path)
+    ledger = top_per_key(run.campaign_ledger(spark, where), run.MEMBER_PLAN, [asc("run_date"), asc("record_id")])
     unmailed = quality.route(run.not_yet_mailed(affected, ledger, second), second)
     return reports.letter_coverage(affected, unmailed, ledger, t.receipts)
 
 
+def receipt_exceptions(spark: SparkSession, tables_dir: str, first: dt.date = config.DEFAULT_RUN_DATE,
+                       second: dt.date = config.DEFAULT_NEXT_RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """Runs both days; returns the letters reported as mailed that no mail file asked for, and why they don't match."""
+    where = _locations(spark, "receipt-exceptions", out_dir)
+    t = _tables(spark, tables_dir, with_receipts=True)
+    for day in (first, second):
+        run.mailing_run(spark, t, where, config.RunConfig(run_date=day), only_recorded=True)
+    return reports.receipt_exceptions(t.receipts, run.campaign_ledger(spark, where), t.enrollment)
+
+
 # ---------------------------------------------------------------------------
 # Check statements: what the written files must hold, from the routed rows.
 
@@ -267,3 +278,14 @@ SELECT a.*, CASE WHEN m.member_key IS NULL THEN t.route WHEN d.mail_date IS NOT
 FROM affected a LEFT JOIN mailed m USING (member_key, contract, pbp, segment)
   LEFT JOIN today t USING (member_key, contract, pbp, segment) LEFT JOIN dates d ON d.record_id = m.record_id
 """
+_MEMBER_OF = "CASE WHEN contains(record_id, '{tag}') THEN regexp_extract(record_id, '(?s)^(.*){tag}', 1) END".format(tag=q.RECORD_INFIX)
+RECEIPT_EXCEPTIONS_SQL = f"""
+WITH {_TWO_DAYS},
+asked AS (SELECT record_id FROM first_day UNION ALL SELECT record_id FROM second_day),
+reported AS (SELECT record_id, {_MEMBER_OF} AS member_id, min(mail_date) AS mail_date, count(*) AS receipts
+             FROM ({RECEIPT_SCAN_SQL}) GROUP BY ALL)
+SELECT *, CASE WHEN member_id IN (SELECT {_MEMBER_OF} FROM asked) THEN 'other_record'
+               WHEN EXISTS (SELECT 1 FROM enrollment e WHERE e.member_id = r.member_id) THEN 'not_mailed'
+               ELSE 'unknown_member' END AS cause
+FROM reported r WHERE mail_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM asked a WHERE a.record_id = r.record_id)
+"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from areamail import config
 from areamail.jobs import sql_parts as q
 from areamail.operators import lookups
-from areamail.operators.history import latest_enrollment
+from areamail.operators.comparison import changed_values
+from areamail.operators.history import joined_in_year, latest_enrollment
 from areamail.plans import extract as plans
 from areamail.plans import member_base as base
 from areamail.session import tune_session
@@ -73,6 +74,45 @@ LEFT JOIN mat_exact x ON x.contract = b.contract AND x.pbp = b.pbp AND x.segment
 """
 
 
+def extract_version_differences(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
+    """Every member and value that changes when the 39-column extract replaces the earlier one."""
+    t, cfg = _tables(spark, tables_dir), config.RunConfig(run_date=run_date)
+    return changed_values(plans.mailing_extract_basic(t, cfg), plans.mailing_extract(t, cfg), "member_key")
+
+
+_CHANGES = "\nUNION ALL\n".join(
+    f"SELECT o.member_key, '{c}' AS column_name, o.{c}::VARCHAR AS old_value, n.{c}::VARCHAR AS new_value "
+    f"FROM earlier o JOIN newer n USING (member_key) WHERE o.{c} IS DISTINCT FROM n.{c}"
+    for c in plans.BASIC_EXTRACT_COLUMNS if c != "member_key")
+EXTRACT_VERSION_DIFFERENCES_SQL = f"""
+WITH earlier AS ({MAILING_EXTRACT_BASIC_SQL}), newer AS ({MAILING_EXTRACT_SQL})
+{_CHANGES}
+UNION ALL SELECT member_key, 'member_key', member_key::VARCHAR, NULL FROM earlier ANTI JOIN newer USING (member_key)
+UNION ALL SELECT member_key, 'member_key', NULL, member_key::VARCHAR FROM newer ANTI JOIN earlier USING (member_key)
+"""
+
+
+def new_enrollments(spark: SparkSession, tables_dir: str, run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
+    """Affected members who joined their plan in the year of the run date, as new members or from another plan."""
+    t = _tables(spark, tables_dir)
+    return joined_in_year(plans.mailing_extract(t, config.RunConfig(run_date=run_date)), t.enrollment, run_date.year)
+
+
+_YEAR = config.DEFAULT_RUN_DATE.year
+NEW_ENROLLMENTS_SQL = f"""
+WITH {q.EXTRACT_CTES},
+began AS (SELECT member_key, contract, pbp, {q.date10('effective_date')} AS since FROM enrollment
+          WHERE source_key = '{config.MAIN_SOURCE}'),
+dated AS (
+  SELECT member_key, member_id, contract, pbp, segment,
+         (SELECT min(since) FROM began b WHERE b.member_key = x.member_key AND b.contract = x.contract AND b.pbp = x.pbp) AS plan_since,
+         (SELECT min(since) FROM began b WHERE b.member_key = x.member_key) AS member_since
+  FROM extract x)
+SELECT *, CASE WHEN year(member_since) = {_YEAR} THEN 'new_member' ELSE 'new_enrollment' END AS kind
+FROM dated WHERE year(plan_since) = {_YEAR}
+"""
+
+
 def join_demographics(spark: SparkSession, tables_dir: str,
                       run_date: dt.date = config.DEFAULT_RUN_DATE) -> DataFrame:
     """Each active member's enrollment with the demographics row of the same source."""

@@ -65,6 +65,23 @@ def active_without_future_term(enrollment: DataFrame, far_future: dt.date = conf
     return newest.where(parse_date_prefix("term_date") >= F.lit(far_future)).select(*ENROLLMENT_COLUMNS)
 
 
+def joined_in_year(letters: DataFrame, enrollment: DataFrame, year: int, source_key: str = config.MAIN_SOURCE) -> DataFrame:
+    """Members of ``letters`` who first held their plan in ``year``, and whether they were members before.
+
+    ``plan_since`` is the earliest readable effective date in the plan's contract and PBP, in any
+    segment and status, and ``member_since`` the earliest in any plan. A return to a plan held in an
+    earlier year is not new. The history is reduced to one date for each member and plan first.
+    """
+    began = code_filter(enrollment, "source_key", source_key) \
+        .groupBy("member_key", F.col("contract").alias("_contract"), F.col("pbp").alias("_pbp")) \
+        .agg(F.min(parse_date_prefix("effective_date")).alias("_since"))
+    same_plan = (F.col("contract") == F.col("_contract")) & (F.col("pbp") == F.col("_pbp"))
+    dated = letters.join(began, "member_key").groupBy("member_key", "member_id", "contract", "pbp", "segment") \
+        .agg(F.min(F.when(same_plan, F.col("_since"))).alias("plan_since"), F.min("_since").alias("member_since"))
+    kind = F.when(F.year("member_since") == year, "new_member").otherwise("new_enrollment")
+    return dated.where(F.year("plan_since") == year).withColumn("kind", kind)
+
+
 def latest_address(addresses: DataFrame, within_source: bool = False) -> DataFrame:
     """Each member's newest physical (use ``1``) and mailing (use ``2``) address, across all sources.
 

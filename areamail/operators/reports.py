@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from areamail import config
 from areamail.functions import is_blank, parse_mail_date, trim_ws
 from areamail.operators import lookups
 
@@ -82,6 +83,28 @@ def letter_coverage(affected: DataFrame, unmailed: DataFrame, ledger: DataFrame,
         .select(*key, status.alias("letter_status"), "record_id", "mail_date")
 
 
+def receipt_exceptions(receipts: DataFrame, ledger: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """Letters the vendor reports as mailed although the ``ledger`` never asked for them, and why they don't match.
+
+    ``cause`` is ``other_record`` when another letter of the same member ID was asked for,
+    ``not_mailed`` when the ID is known but was sent nothing, and ``unknown_member`` otherwise.
+    Receipts are counted per record before anything is joined; records without a readable date are left out.
+    """
+    tag = f"_{config.RECORD_TAG}_"
+
+    def member_of(record: str) -> Column:
+        return F.when(F.col(record).contains(tag), F.regexp_extract(record, f"(?s)^(.*){tag}", 1))
+
+    reported = receipt_scan(receipts).groupBy("record_id") \
+        .agg(F.min("mail_date").alias("mail_date"), F.count(F.lit(1)).alias("receipts")).where(F.col("mail_date").isNotNull())
+    unasked = reported.join(ledger.select("record_id"), "record_id", "left_anti").withColumn("member_id", member_of("record_id"))
+    asked = ledger.select(member_of("record_id").alias("member_id")).distinct().withColumn("_asked", F.lit(True))
+    known = enrollment.select("member_id").distinct().withColumn("_known", F.lit(True))
+    cause = F.when(F.col("_asked"), "other_record").when(F.col("_known"), "not_mailed").otherwise("unknown_member")
+    return unasked.join(asked, "member_id", "left").join(known, "member_id", "left") \
+        .select("record_id", "member_id", "mail_date", "receipts", cause.alias("cause"))
+
+
 def area_decision_conflicts(members: DataFrame, service_area: DataFrame) -> DataFrame:
     """Members of affected plans for whom one source says that a letter is due and another that it is not.
 

@@ -40,7 +40,11 @@ MANIFEST_SCHEMA = "file_name string, kind string, contract string, pbp string, s
 
 @dataclass(frozen=True)
 class Locations:
-    """Where a run writes: delivery folders, report folders, the ledger and its staging."""
+    """Where a run writes: delivery folders, report folders, the ledger and its staging.
+
+    Corrected records have delivery folders and a ledger of their own, so that neither they
+    nor a daily run of the same date replaces what the other wrote.
+    """
 
     root: str
     ledger: str | None = None
@@ -55,6 +59,13 @@ class Locations:
     def ledger_path(self) -> str:
         return self.ledger or f"{self.root.rstrip('/')}/ledger"
 
+    @property
+    def corrected_ledger(self) -> str:
+        return f"{self.ledger_path.rstrip('/')}-corrected"
+
+    def corrections(self, stamp: str) -> str:
+        return f"{self.root.rstrip('/')}/corrections/{stamp}"
+
     @property
     def outbox(self) -> str:
         return f"{self.root.rstrip('/')}/outbox"
@@ -73,6 +84,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LEDGER).parquet(path)
 
 
+def campaign_ledger(spark: SparkSession, where: Locations) -> DataFrame:
+    """Every letter of the campaign: those of the daily runs and those of corrected records."""
+    return read_ledger(spark, where.ledger_path).unionByName(read_ledger(spark, where.corrected_ledger))
+
+
 def not_yet_mailed(extract: DataFrame, ledger: DataFrame, run_date: dt.date) -> DataFrame:
     """Extract rows whose (member, plan key) no earlier run has mailed.
 
@@ -204,6 +220,8 @@ def mailing_run(spark: SparkSession, tables: MemberTables, where: Locations,
     extract = letter_rows(tables, cfg)
     if use_ledger:
         extract = not_yet_mailed(extract, read_ledger(spark, where.ledger_path), cfg.run_date)
+        if files.exists(spark, where.corrected_ledger):  # those of the same day count too
+            extract = not_yet_mailed(extract, read_ledger(spark, where.corrected_ledger), cfg.run_date + dt.timedelta(days=1))
     work = files.Staging(spark, f"{where.root.rstrip('/')}/work")
     try:
         extract = stage(spark, extract, work, "extract")

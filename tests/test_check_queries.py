@@ -30,7 +30,8 @@ ODD = {"mailing_extract", "mailing_extract_basic", "member_base", "resolve_segme
        "materials_coverage_gaps", "pad_codes", "parse_date_prefix", "receipt_scan", "missing_mail_dates",
        "unparsable_term_dates", "transaction_range_join", "resolve_materials", "vendor_files",
        "mail_receipt_stream", "requirements_mailing_run", "vendor_layout",
-       "letter_coverage", "area_decision_conflicts"}
+       "letter_coverage", "area_decision_conflicts", "extract_version_differences", "new_enrollments",
+       "receipt_exceptions"}
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
