@@ -35,6 +35,19 @@ def test_staged_publish_keeps_target_when_load_fails(spark):
     assert not catalog.table_exists(spark, "t_status__work")
 
 
+def test_a_published_table_is_switched_to_its_new_files_without_a_rename(spark, tmp_path):
+    frame = lambda *rows: spark.createDataFrame(rows, "status string, description string")
+    created = lambda: [r["data_type"] for r in spark.sql("DESCRIBE TABLE EXTENDED t_switched").collect() if r["col_name"] == "Created Time"]
+    catalog.staged_publish(frame(("1", "Enrolled")), "t_switched", location=str(tmp_path))
+    before = created()
+    assert rows_of(catalog.staged_publish(frame(("2", "Pending"), ("3", None)), "t_switched", location=str(tmp_path))) == \
+        [("2", "Pending"), ("3", None)]
+    assert created() == before and not catalog.table_exists(spark, "t_switched__work")
+    wider = frame(("4", "Other")).withColumn("more", F.lit(1))
+    assert rows_of(catalog.staged_publish(wider, "t_switched", location=str(tmp_path))) == [("4", "Other", 1)]
+    assert rows_of(spark.table("t_switched")) == [("4", "Other", 1)]
+
+
 def test_named_files_are_exact_and_rerun_replaces_the_folder(spark):
     root = tempfile.mkdtemp(prefix="files-")
     target = f"{root}/deliveries/20251001"

@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 from areamail import config, schemas
+from areamail.sources import files
 from areamail.streaming import new_members, receipts
 from tests.conftest import assert_same_rows, rows_of
 from tests.test_rules import COUNTIES, PLANS, STATES, STATUS, _tables, address, enrollment_row, info
@@ -40,6 +41,23 @@ def test_receipt_stream_restart_neither_loses_nor_double_counts(spark):
     assert by_id["C_SAR_20251001"][1] is None
 
 
+def test_reading_receipts_takes_the_newest_snapshot_and_later_batches_only(spark):
+    root = tempfile.mkdtemp(prefix="receipts-")
+    source, changes, checkpoint = f"{root}/in", f"{root}/changes", f"{root}/checkpoint"
+    batches = [[(f"{member}_SAR_20251001", f"2025-10-{20 - n}", f"f{n}", TS + dt.timedelta(days=n))
+                for member in ("A", f"M{n}")] for n in range(5)]
+    for rows in batches:
+        _write(spark, rows, schemas.MAIL_RECEIPTS, source)
+        receipts.start_receipt_stream(spark, source, changes, checkpoint, snapshot_every=2).awaitTermination()
+    current = receipts.current_receipts(spark, changes)
+    assert_same_rows(rows_of(current), rows_of(receipts.receipt_totals(spark.createDataFrame(sum(batches, []), schemas.MAIL_RECEIPTS))))
+    read = {path.split(f"{root}/")[1].rsplit("/", 1)[0] for path in current.inputFiles()}
+    assert files.list_names(spark, f"{changes}-snapshots") == ["through=1", "through=3"]
+    assert "changes-snapshots/through=3" in read and "changes-snapshots/through=1" not in read
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
 FIRST, SECOND = dt.date(2025, 10, 1), dt.date(2025, 10, 15)
 
 
