@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -90,34 +89,32 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, checksums: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """The token ids of each document in pieces of at most ``capacity``.
 
     Returns the columns of ``docs`` but ``text``, and ``piece`` (from 0), ``start``
     (ids of the document before it), ``length`` and ``ids`` (little-endian 32-bit
-    integers), or ``ids_crc32`` instead where only ``checksums`` are asked for. ``end_id``
-    follows each document, so NULL and empty texts have one piece of one id. Only
+    integers). ``end_id`` follows each document, so NULL and empty texts have one piece of one id. Only
     documents over ``capacity`` are cut. Repeated rows give repeated pieces.
     """
-    columns = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids", "ids_crc32")]
+    columns = [c for c in docs.columns if c not in ("text", "piece", "start", "length", "ids")]
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # a vocabulary file, under 2 MB
     end, size = np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
-    name, told = ("ids_crc32", zlib.crc32) if checksums else ("ids", bytes)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.iloc[first:first + 500]
-                rows = [(row, at // size, at // 4, min(size, len(ids) - at) // 4, told(ids[at:at + size]))
+                rows = [(row, at // size, at // 4, min(size, len(ids) - at) // 4, ids[at:at + size])
                         for row, ids in enumerate(text + end for text in tokenizer.encode(part["text"].tolist()))
                         for at in range(0, len(ids), size)]
                 row, piece, start, length, ids = zip(*rows)
-                yield part[columns].iloc[list(row)].assign(piece=piece, start=start, length=length, **{name: ids})
+                yield part[columns].iloc[list(row)].assign(piece=piece, start=start, length=length, ids=ids)
 
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in columns)
     return docs.select(*columns, "text").mapInPandas(
-        cut, f"{kinds}piece int, start bigint, length bigint, {name} {'bigint' if checksums else 'binary'}")
+        cut, f"{kinds}piece int, start bigint, length bigint, ids binary")
 
 
 def _patterns(lengths: np.ndarray, capacity: int, partners: int = 6) -> np.ndarray:
@@ -251,9 +248,10 @@ def pack(pieces: DataFrame, keys: list[str], capacity: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids instead of the ids.
+    """The token ids of each piece of each document, their checksum, and where they go in the sequences.
 
-    ``token_pieces`` gives the ids themselves under the same ``doc_id``, ``piece`` and ``start``.
+    A sequence is the ``ids`` of its pieces, joined in the order of ``offset``.
     """
-    pieces = token_pieces(docs.select("doc_id", "text"), definition, capacity, end_id, checksums=True)
+    pieces = token_pieces(docs.select("doc_id", "text"), definition, capacity, end_id) \
+        .withColumn("ids_crc32", F.crc32("ids"))
     return pack(written(pieces, "token-pieces"), ["doc_id", "piece", "start", "ids_crc32"], capacity)

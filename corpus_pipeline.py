@@ -39,7 +39,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """The token ids of every document, each piece with its place in the training sequences."""
     return packing.pack_documents(docs, packing.read_tokenizer())
 
 

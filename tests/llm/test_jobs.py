@@ -66,5 +66,6 @@ def test_the_pipeline_packs_what_its_stages_keep(spark, texts):
     kept = packed.select("doc_id").distinct().count()
     assert 0.3 * len(texts) < kept < len(texts)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
+    assert packed.where("ids is not null and octet_length(ids) = 4 * length").count() == packed.count() > 0
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), TABLES).columns == docs.columns, name

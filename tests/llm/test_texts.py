@@ -57,6 +57,7 @@ def test_pieces_have_the_tokenizer_ids_and_fill_sequences_without_gaps(odd_docs,
         ids = plain.encode(texts[row["doc_id"]], add_special_tokens=False).ids + [0]
         part = np.array(ids[row["start"]:row["start"] + 2048], dtype="<u4")
         assert (row["length"], row["ids_crc32"]) == (len(part), zlib.crc32(part.tobytes()))
+        assert row["ids"] == part.tobytes()
         sequences[row["sequence_id"]].append((row["offset"], row["length"]))
     for places in sequences.values():
         ends = [0]
