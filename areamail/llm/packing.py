@@ -20,6 +20,7 @@ from areamail.llm.common import WHITE, written
 
 # Runs without white space: the tokenizer never joins characters across it.
 CHUNK = re.compile(f"[^{WHITE}]+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 PUNCTUATION, LETTERS = ".,;:!?", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 RANK_BUCKETS = 64
 
@@ -66,7 +67,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each whole text."""
-        words = [CHUNK.findall(text or "") for text in texts]
+        words = [_words(text or "") for text in texts]
         new = set().union(*words) - self.words.keys()
         if len(self.words) + len(new) > self.most_words:
             self.words.clear()
@@ -77,6 +78,11 @@ class WordTokenizer:
         return [b"".join([known[word] for word in of_text]) for of_text in words]
 
 
+def _words(text: str) -> list[str]:
+    """The runs without white space in a text."""
+    return CHUNK.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core

@@ -69,6 +69,13 @@ def test_pieces_have_the_tokenizer_ids_and_fill_sequences_without_gaps(odd_docs,
     assert packing.pack_documents(no_docs, definition).count() == 0
 
 
+def test_words_part_where_the_tokenizer_parts_them():
+    definition = packing.read_tokenizer()
+    texts = ["one\x1ctwo three\x1f", "a\x85b\xa0c\u2003d\u3000e", "\tone\n\n two. ", ""]
+    plain = [np.array(Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert packing.WordTokenizer(definition).encode(texts) == plain
+
+
 def test_a_plan_uses_every_length_and_few_sequences():
     rng = np.random.default_rng(6)
     counts = np.bincount(rng.integers(1, 2049, 20_000), minlength=2049)
