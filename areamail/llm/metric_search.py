@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from areamail.llm.common import written
 
-LEAST_PAGE, LARGEST_PAGE, MOST_NODES = 512, 65_536, 1024
+LEAST_PAGE, LARGEST_PAGE, MOST_NODES = 512, 65_536, 128
 QUERIES_AT_ONCE = 20_000
+ROWS_AT_ONCE, SCORED_AT_ONCE = 2_000, 128
 FIRST_LOOK = 64
 
 
@@ -57,6 +58,13 @@ class MetricRoot:
         return np.sqrt(np.maximum(squared, 0) + 1e-9 * (self.longest + 1)) + 1e-6 * math.sqrt(self.longest + 1)
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts small enough to be compared with every routing object at once."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[at:at + ROWS_AT_ONCE]
+
+
 def _best(scores: np.ndarray, nodes: np.ndarray, most: int) -> np.ndarray:
     """Places of the highest scores, ties to the smaller id, in order."""
     if len(scores) > most:
@@ -76,22 +84,27 @@ def _search_page(page: pd.DataFrame, queries: pd.DataFrame, root: MetricRoot, mo
     """
     found = []
     if len(page) and len(queries):
-        page = page.sort_values("away")
-        width, kind = root.objects.shape[1], np.float64 if root.longest < 2 ** 53 else np.int64
+        page, queries = page.sort_values("away"), queries.sort_values("away")
+        # Scores are whole numbers of at most ``longest``, so each kind holds them exactly.
+        kind = np.float32 if root.longest < 2 ** 24 else np.float64 if root.longest < 2 ** 53 else np.int64
+        width = root.objects.shape[1]
         vectors, away, nodes = _matrix(page["v"], width, kind), page["away"].to_numpy(), page["node"].to_numpy()
-        asked = _matrix(queries["v"], width, kind)
-        least = queries["least"].fillna(-np.inf).to_numpy(np.float64)
-        for query, vector, start, score in zip(queries["query"], asked, queries["away"], least):
-            middle = np.searchsorted(away, start)
-            first = slice(max(0, middle - FIRST_LOOK // 2), middle + FIRST_LOOK // 2)
-            scores = vectors[first] @ vector
-            if len(scores) >= most:
-                score = max(score, float(np.partition(scores, len(scores) - most)[len(scores) - most]))
-            reach = root.reach(vector[None].astype(float), np.array([score]))[0] if score > -np.inf else np.inf
+        for at in range(0, len(queries), SCORED_AT_ONCE):
+            part = queries.iloc[at:at + SCORED_AT_ONCE]
+            asked, start = _matrix(part["v"], width, kind), part["away"].to_numpy()
+            least = part["least"].fillna(-np.inf).to_numpy(np.float64, copy=True)
+            for n, middle in enumerate(np.searchsorted(away, start)):
+                scores = vectors[max(0, middle - FIRST_LOOK // 2):middle + FIRST_LOOK // 2] @ asked[n]
+                if len(scores) >= most:
+                    least[n] = max(least[n], float(np.partition(scores, len(scores) - most)[len(scores) - most]))
+            reach = root.reach(asked.astype(np.float64), least)
             low, high = np.searchsorted(away, start - reach), np.searchsorted(away, start + reach, side="right")
-            scores = vectors[low:high] @ vector
-            best = _best(scores, nodes[low:high], most)
-            found += [(query, int(nodes[low + k]), int(scores[k])) for k in best if scores[k] >= score]
+            first = low.min()
+            scores = asked @ vectors[first:high.max()].T
+            for query, of_query, begin, end, score in zip(part["query"], scores, low, high, least):
+                near = begin + np.flatnonzero(of_query[begin - first:end - first] >= score)
+                best = near[_best(of_query[near - first], nodes[near], most)]
+                found += [(query, int(nodes[k]), int(of_query[k - first])) for k in best]
     return pd.DataFrame(found, columns=["query", "node", "score"])
 
 
@@ -103,13 +116,13 @@ def _metric_tree(classes: DataFrame) -> tuple[MetricRoot, DataFrame]:
     """The root page, and ``classes`` with their node's number, their page in it and their distance to its routing object."""
     squared = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     rows, width, longest = classes.agg(F.count("*"), F.max(F.size("v")), F.max(squared)).first()
-    page_rows = min(LARGEST_PAGE, max(LEAST_PAGE, 2 * math.isqrt(rows)))
+    page_rows = min(LARGEST_PAGE, max(LEAST_PAGE, rows // MOST_NODES))
     chosen = classes.orderBy(F.xxhash64("node"), "node").limit(min(MOST_NODES, 1 + rows // page_rows)).select("v").toPandas()
     root = MetricRoot(_matrix(chosen["v"], width or 0), longest or 0.0)
     shared = classes.sparkSession.sparkContext.broadcast(root)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             away = shared.value.distances(_matrix(batch["v"], width), queries=False)
             nearest = away.argmin(axis=1)
             yield batch.assign(part=nearest, away=away[np.arange(len(batch)), nearest])
@@ -123,24 +136,32 @@ def _metric_tree(classes: DataFrame) -> tuple[MetricRoot, DataFrame]:
     return root, placed.withColumn("page", F.pmod(F.xxhash64("node"), pages).cast("int"))
 
 
+def _routes(batches: Iterator[pd.DataFrame], root: MetricRoot, nearest: bool) -> Iterator[pd.DataFrame]:
+    """Each query once for every page it is to visit, a bounded number of rows at a time."""
+    for batch in _slices(batches):
+        vectors = _matrix(batch["v"], root.objects.shape[1])
+        away = root.distances(vectors, queries=True)
+        first = np.arange(away.shape[1]) == away.argmin(axis=1)[:, None]
+        reach = root.reach(vectors, batch["least"].fillna(-np.inf).to_numpy(np.float64))
+        row, part = np.nonzero(first if nearest else ~first & (away - root.radii <= reach[:, None]))
+        times = root.pages[part]
+        page = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        row, part = np.repeat(row, times), np.repeat(part, times)
+        for at in range(0, len(row), ROWS_AT_ONCE):
+            some = slice(at, at + ROWS_AT_ONCE)
+            yield batch.iloc[row[some]].assign(part=part[some], page=page[some], away=away[row[some], part[some]])
+
+
 def _visit(queries: DataFrame, placed: DataFrame, root: MetricRoot, most: int, nearest: bool) -> DataFrame:
     """The best vectors of each query's nearest node, or of all other nodes that may hold a better one than ``least``."""
     shared = queries.sparkSession.sparkContext.broadcast(root)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        root = shared.value
-        for batch in batches:
-            vectors = _matrix(batch["v"], root.objects.shape[1])
-            away = root.distances(vectors, queries=True)
-            first = np.arange(away.shape[1]) == away.argmin(axis=1)[:, None]
-            reach = root.reach(vectors, batch["least"].fillna(-np.inf).to_numpy(np.float64))
-            row, part = np.nonzero(first if nearest else ~first & (away - root.radii <= reach[:, None]))
-            times = root.pages[part]
-            page = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            row, part = np.repeat(row, times), np.repeat(part, times)
-            yield batch.iloc[row].assign(part=part, page=page, away=away[row, part])
-
-    routed = written(queries.mapInPandas(route, "query bigint, v array<bigint>, least bigint, part int, page int, away double"),
+        return _routes(batches, shared.value, nearest)
+
+    # Few queries become many rows, so they are dealt out before.
+    dealt = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "query")
+    routed = written(dealt.mapInPandas(route, "query bigint, v array<bigint>, least bigint, part int, page int, away double"),
                      "routed-queries")
     blocks = written(routed.groupBy("part", "page").agg(F.ceil(F.count("*") / QUERIES_AT_ONCE).cast("int").alias("blocks")),
                      "query-blocks")

@@ -1,6 +1,7 @@
 """Exact search against comparing all pairs."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,12 @@ def test_a_far_node_is_left_out():
     query = np.array([[10.0, 0]])
     away, reach = root.distances(query, queries=True), root.reach(query, np.array([95.0]))
     assert (away - root.radii <= reach[:, None]).tolist() == [[True, False]]
+
+
+def test_queries_are_sent_to_their_pages_in_small_parts():
+    rng = np.random.default_rng(9)
+    root = metric_search.MetricRoot(rng.normal(size=(100, 4)), 30.0, np.full(100, 50.0), np.full(100, 2))
+    queries = pd.DataFrame({"query": range(3000), "v": list(rng.normal(size=(3000, 4))), "least": np.nan})
+    sent = [part[["query", "part", "page"]] for part in metric_search._routes(iter([queries]), root, nearest=False)]
+    assert max(map(len, sent)) <= metric_search.ROWS_AT_ONCE
+    assert len(pd.concat(sent).drop_duplicates()) == sum(map(len, sent)) == 3000 * 99 * 2
