@@ -21,7 +21,8 @@ from areamail.llm.common import WHITE
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+"
                        rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # Coarser parts whose borders are borders of PIECES too; they repeat often enough to be remembered.
-CHUNKS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+# A word stands apart from a comma or full stop after it, so it is found again without them.
+CHUNKS = re.compile(rf" ?[^\W\d_]++(?=[.,])| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 LONGEST_REMEMBERED = 64
 
 
@@ -49,7 +50,7 @@ class BpeTransducer:
     An arc emits the tokens whose borders have become certain.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 100_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 300_000) -> None:
         self.ranks = ranks
         self.most_states = most_states
         # Twice the rank of a token, and one more where longer tokens begin with it; 1 for what only begins tokens.
@@ -139,7 +140,7 @@ class BpeTransducer:
 
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one piece of the split pattern."""
-        if len(self.states) > self.most_states or len(self.apart) > 4 * self.most_states:
+        if len(self.states) > self.most_states or len(self.apart) > 2 * self.most_states:
             self._reset()
         ids: list[int] = []
         state = self.start
@@ -160,9 +161,10 @@ class BpeCodec:
     and the full one serves for words that it still lacks until it is full too.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_remembered: int = 250_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], most_remembered: int = 400_000) -> None:
         self.transducer = BpeTransducer(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.decimals = {rank: str(rank) for rank in self.tokens}
         self.most_remembered = most_remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -179,6 +181,8 @@ class BpeCodec:
     def _encode_chunk(self, chunk: str) -> bytes:
         """The ids of a chunk; one that is a single piece is remembered as such."""
         known = self.known.get
+        if chunk in self.older:
+            return self._encode_piece(chunk)
         return b"".join([known(piece) or self._encode_piece(piece) for piece in PIECES.findall(chunk)])
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -190,7 +194,7 @@ class BpeCodec:
     def decode(self, ids: Sequence[int], part: int = 4096) -> str:
         """The text of ``ids``, read ``part`` tokens at a time; malformed bytes become U+FFFD."""
         reader, tokens = Utf8Reader(), self.tokens
-        parts = (b"".join([tokens[i] for i in ids[at:at + part]]) for at in range(0, len(ids), part))
+        parts = (b"".join(map(tokens.__getitem__, ids[at:at + part])) for at in range(0, len(ids), part))
         return "".join([*map(reader.read, parts), reader.close()])
 
 
@@ -294,7 +298,7 @@ def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
 
     def digests(bpe: BpeCodec, content: str | None) -> tuple[int, str, str]:
         ids = bpe.encode(content).tolist()
-        return len(ids), sha256(" ".join(map(str, ids)).encode("ascii")).hexdigest(), \
+        return len(ids), sha256(" ".join(map(bpe.decimals.__getitem__, ids)).encode("ascii")).hexdigest(), \
             sha256(bpe.decode(ids).encode("utf-8")).hexdigest()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

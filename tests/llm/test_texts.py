@@ -29,6 +29,13 @@ def test_encoding_equals_tiktoken_and_decodes_back():
         assert codec.decode(ids.tolist()) == text
 
 
+def test_words_are_remembered_without_the_comma_or_stop_after_them():
+    text = "to, be. x\u00b2, a1, 'll, don't, e.g., \u65e5\u672c, (so), _a."
+    chunks = byte_bpe.CHUNKS.findall(text)
+    assert chunks[:5] == ["to", ",", " be", ".", " x\u00b2"]
+    assert [piece for chunk in chunks for piece in byte_bpe.PIECES.findall(chunk)] == byte_bpe.PIECES.findall(text)
+
+
 def test_a_character_split_over_parts_is_held_until_it_is_whole():
     rng = random.Random(4)
     for _ in range(3000):
