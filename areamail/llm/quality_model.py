@@ -114,8 +114,13 @@ def learn_quality(documents: DataFrame, ratings: DataFrame, sample_rows: int = 6
 
     sample = labelled_sample(documents, ratings.where("grade is not null").select("doc_id", "grade"), sample_rows)
     rows = sample.select("text", F.col("grade").cast("int")).mapInPandas(features, "grade int, features binary").collect()
-    matrix = np.frombuffer(b"".join(r["features"] for r in rows), dtype=np.uint8).reshape(-1, BUCKETS)
-    return fit_ordinal(matrix.astype(np.float32) / 255, np.array([r["grade"] for r in rows], dtype=np.int64))
+    grades = np.array([r["grade"] for r in rows], dtype=np.int64)
+    matrix = np.empty((len(rows), BUCKETS), dtype=np.float32)
+    for at, row in enumerate(rows):
+        matrix[at] = np.frombuffer(row["features"], dtype=np.uint8)
+    del rows[:]  # the matrix is by far the largest thing in the driver; nothing is kept beside it
+    matrix /= 255
+    return fit_ordinal(matrix, grades)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, least_grade: int = 1, least_chance: float = 0.5) -> DataFrame:

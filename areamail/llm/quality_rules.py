@@ -132,7 +132,8 @@ def first_match(rules: list[Rule]) -> Column:
 
 
 def _edges_below(measure: str, edges: list[float]) -> Column:
-    return sum((F.when(F.col(measure) > edge, 1).otherwise(0) for edge in edges), F.lit(0))
+    """How many of the ``edges`` lie below the measure; one comparison, so plans stay small for any number of edges."""
+    return F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: F.col(measure) > edge))
 
 
 def _counts(stats: DataFrame, bins: int) -> dict[str, list[tuple[float, int, int]]]:

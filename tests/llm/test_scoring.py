@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -64,6 +65,18 @@ def test_quality_model_takes_odd_rows_and_no_ratings(spark, odd_docs, no_docs):
     assert quality_model.score_quality(no_docs, model).count() == 0
 
 
+def test_fitting_the_quality_model_holds_one_copy_of_the_features(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "concat('text number ', id) AS text")
+    ratings = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("grade"))
+    tracemalloc.start()
+    try:
+        quality_model.learn_quality(docs, ratings)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.75 * 1000 * quality_model.BUCKETS * 4
+
+
 def _expected_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:]))
@@ -97,3 +110,10 @@ def test_rules_are_learned_pruned_and_applied_in_order(spark, odd_docs, no_docs)
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_without_poor_examples_there_are_no_rules(spark, odd_docs, labels):
     assert quality_rules.learn_from_labels(odd_docs, spark.createDataFrame(labels, "doc_id bigint, quality int")) == []
+
+
+def test_value_ranges_take_one_comparison_for_any_number_of_edges(spark):
+    below = quality_rules._edges_below("n", [float(edge) for edge in range(100)])
+    rows = spark.createDataFrame([(-1.0,), (0.0,), (0.5,), (500.0,), (None,)], "n double").select("n", below.alias("below"))
+    assert {r["n"]: r["below"] for r in rows.collect()} == {-1.0: 0, 0.0: 0, 0.5: 1, 500.0: 100, None: 0}
+    assert str(below).count(">") < 10
