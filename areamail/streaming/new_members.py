@@ -27,6 +27,7 @@ from areamail.sources.tables import MemberTables
 EMITTED_SCHEMA = ("member_key bigint, contract string, pbp string, segment string, member_id string, record_id string, "
                   "run_date date")
 CHANGED_SCHEMA = "member_key bigint, run_date date, batch bigint"
+FEW_MEMBERS = 500_000  # as many keys are sent to every task
 
 
 def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -53,16 +54,20 @@ def release_new_members(spark: SparkSession, arrivals: str, tables: MemberTables
                         cfg: config.RunConfig = config.RunConfig()) -> None:
     """Emits the members noted under the run date whose letter is due, as one set that replaces an earlier one.
 
-    The other tables are read whole from ``tables``, whose enrollment is not used. Only
-    rows of the noted members go into the extract.
+    The other tables are read whole from ``tables``, whose enrollment is not used. Few
+    noted members are picked from each table at its scan; many are picked from the finished
+    letters, which are far fewer rows than the tables hold.
     """
     day = F.lit(cfg.run_date)
     changed = _read(spark, f"{sink}/changed", CHANGED_SCHEMA).where(F.col("run_date") == day).select("member_key").distinct()
     arrived = tables.replace(enrollment=spark.read.schema(schemas.TABLES["enrollment"]).parquet(arrivals))
     known = run.visible_before(arrived, cfg.run_date)
-    of_changed = {name: getattr(known, name).join(changed, "member_key", "left_semi").select(*getattr(known, name).columns)
-                  for name in ("enrollment", "member_info", "spans", "txns", "addresses")}
-    rows = run.not_yet_mailed(letter_rows(known.replace(**of_changed), cfg), emitted(spark, sink), cfg.run_date)
+    if changed.count() <= FEW_MEMBERS:
+        known = known.replace(**{
+            name: getattr(known, name).join(F.broadcast(changed), "member_key", "left_semi").select(*getattr(known, name).columns)
+            for name in ("enrollment", "member_info", "spans", "txns", "addresses")})
+    letters = letter_rows(known, cfg).join(changed, "member_key", "left_semi")
+    rows = run.not_yet_mailed(letters, emitted(spark, sink), cfg.run_date)
     mailed = quality.route(rows, cfg.run_date, cfg.spanish_codes).where(F.col("route") == "mail")
     run.replace_partition(mailed.select(*run.MEMBER_PLAN, "member_id", "record_id"), f"{sink}/emitted", f"run_date={cfg.run_date}")
 

@@ -112,3 +112,17 @@ def test_a_date_that_was_noted_but_not_released_is_released_by_the_next_run(spar
     new_members.note_changed_members(spark, f"{root}/arrivals", f"{root}/sink", f"{root}/checkpoint", FIRST).awaitTermination()
     _emit(spark, root, tables, SECOND, [_row(2, SECOND, segment="000")])
     assert _emitted(spark, root) == [(1, "000", "M1_SAR_20251001"), (2, "000", "M2_SAR_20251015")]
+
+
+def test_many_noted_members_are_picked_from_the_letters_with_the_same_result(spark, monkeypatch):
+    tables, picked = _lookups(spark, (1, 2, 3)), []
+    letters = new_members.letter_rows
+    monkeypatch.setattr(new_members, "letter_rows", lambda known, cfg: picked.append(known) or letters(known, cfg))
+    for few in (0, 10):
+        monkeypatch.setattr(new_members, "FEW_MEMBERS", few)
+        root = tempfile.mkdtemp(prefix="arrivals-")
+        _emit(spark, root, tables, FIRST, [_row(1, FIRST, segment="000"), _row(2, FIRST, segment="000")])
+        _emit(spark, root, tables, SECOND, [_row(1, SECOND, segment="000"), _row(3, SECOND, segment="001")])
+        assert _emitted(spark, root) == [(1, "000", "M1_SAR_20251001"), (2, "000", "M2_SAR_20251001"), (3, "001", "M3_SAR_20251015")]
+    joined = ["Join" in known.spans._jdf.queryExecution().optimizedPlan().toString() for known in picked]
+    assert joined == [False, False, True, True]  # many members: the span table is not joined whole
