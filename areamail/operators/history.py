@@ -6,17 +6,16 @@ member: ``PBP`` spans hold the plan, ``SEGC`` and ``SEGD`` spans a segment,
 
 Segment resolution never builds all (plan span, segment span, transaction)
 combinations. One pass reduces all span types together: the newest span of each
-plan, and the segment values of each day. Running windows then find the latest segment
-change, detail and transaction of each plan span (as-of lookups). Work and
-shuffle volume stay linear in the input even when one member holds a large
-share of the rows.
+plan, and the segment values of each day. Each member's reduced rows then come together in
+short lists, where the latest segment change, detail and transaction of each plan span
+are looked up. Repeated rows and busy members collapse before they are shuffled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areamail import config
@@ -214,74 +213,37 @@ def _reduced_spans(spans: DataFrame) -> DataFrame:
         *_smallest_value(F.col("span_type") == "SEGC", "value", "c"), *_smallest_value(F.col("span_type") == "SEGD", "value", "d"))
 
 
-def _with_segment_spans(reduced: DataFrame) -> DataFrame:
-    """The plan and county rows of ``_reduced_spans``, plans with the values of their segment change and detail.
+def _by_plan() -> Column:
+    """Each plan span of a member with its segment, from the member's lists in ``spans_by_member``.
 
-    A running maximum over a contract's days carries the latest change up to the end of
-    a plan span, and the latest detail up to its start. The change counts if it is not
-    before the start, and brings the detail of its own day; without one, the detail must lie on the start.
+    The latest segment change inside the span counts and brings the detail of its own
+    day; without one, the detail must lie on the span's start. The transaction is the latest inside the span.
     """
-    start, end = F.col("newest.start_date"), F.col("newest.end_date")
-    days = F.when(F.col("kind") == "plan", F.array(F.struct(start.alias("at"), F.lit(False).alias("ends")),
-                                                   F.struct(end.alias("at"), F.lit(True).alias("ends")))) \
-        .otherwise(F.array(F.struct(F.col("day").alias("at"), F.lit(None).cast("boolean").alias("ends"))))
-    window = Window.partitionBy("member_key", "contract").orderBy("at", F.col("kind") == "plan") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = F.when(F.col("c_blank").isNotNull(), F.struct("at", "c_min", "c_blank", "d_min", "d_blank"))
-    detail = F.when(F.col("d_blank").isNotNull(), F.struct("at", "d_min", "d_blank"))
-    seen = reduced.select("*", F.inline(days)).withColumns({"change": F.max(change).over(window), "detail": F.max(detail).over(window)})
-    inside = F.col("ends") & (F.col("change.at") >= start)
-    at_start = ~F.col("ends") & (F.col("detail.at") == start)
-    return seen.where(F.col("kind") != "segment").groupBy("member_key", "kind", "contract", "pbp", "day", "until").agg(
-        F.max(start).alias("span_start"), F.max(end).alias("span_end"), F.max("county_code").alias("county_code"),
-        F.max(F.when(inside, F.col("change"))).alias("change"), F.max(F.when(at_start, F.col("detail"))).alias("detail"))
-
-
-def _latest_event_within(plans: DataFrame, events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """For each plan span, the newest event dated inside [span_start, span_end] (as-of lookup).
-
-    Plan spans and per-date event rows are merged per key and ordered by date,
-    events before spans on the same day; a running maximum over
-    ``struct(date, values)`` carries the latest event at or before each span's
-    end. The event counts only if it is not before the span start. Every
-    column of ``plans`` is kept.
-    """
-    date_col, min_col, blank_col = f"{prefix}_date", f"{prefix}_min", f"{prefix}_blank"
-    event_type = f"struct<{date_col}:date,{min_col}:string,{blank_col}:boolean>"
-    plan_rows = plans.select("*", F.col("span_end").alias("_day"), F.lit(1).alias("_kind"),
-                             F.lit(None).cast(event_type).alias("_event"))
-    event_rows = events.select(
-        *[F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name)
-          for f in plans.schema.fields],
-        F.col(date_col).alias("_day"), F.lit(0).alias("_kind"),
-        F.struct(date_col, min_col, blank_col).alias("_event"))
-    window = (Window.partitionBy(*keys).orderBy("_day", "_kind")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = plan_rows.unionByName(event_rows).withColumn("_latest", F.max("_event").over(window))
-    inside = F.col(f"_latest.{date_col}") >= F.col("span_start")
-    return merged.where(F.col("_kind") == 1).select(
-        *plans.columns,
-        F.when(inside, F.col(f"_latest.{date_col}")).alias(date_col),
-        F.when(inside, F.col(f"_latest.{min_col}")).alias(min_col),
-        F.when(inside, F.col(f"_latest.{blank_col}")).alias(blank_col))
-
-
-def _resolved(spans: DataFrame, txns: DataFrame) -> DataFrame:
-    """Each plan's newest span with its segment, and the county rows of ``_reduced_spans``."""
-    txn = by_member(_segment_values(qualifying_transactions(txns), ["member_key", "contract", "pbp"],
-                                    "effective_date", "segment", "t"))
-    found = _latest_event_within(_with_segment_spans(by_member(_reduced_spans(spans))), txn, ["member_key", "contract", "pbp"], "t")
-    # A missing match stands for one combination whose value is NULL, that is blank.
-    blank = lambda value: F.coalesce(value, F.lit(True))
-    anchor = F.when(F.col("change").isNotNull(), F.struct("change.d_min", "change.d_blank")) \
-        .otherwise(F.struct("detail.d_min", "detail.d_blank"))
-    c_blank, d_blank, t_blank = blank(F.col("change.c_blank")), blank(anchor["d_blank"]), blank(F.col("t_blank"))
-    segment = F.least(
-        F.col("change.c_min"),
-        F.when(c_blank, anchor["d_min"]),
-        F.when(c_blank & d_blank, F.col("t_min")),
-        F.when(c_blank & d_blank & t_blank, F.lit(config.DEFAULT_SEGMENT)))
-    return found.withColumn("segment", segment)
+    start, end = "span_start", "span_end"
+
+    def found(plan: Column) -> Column:
+        same_contract = lambda row: row["contract"].eqNullSafe(plan["contract"])
+        change = F.filter("days", lambda d: same_contract(d) & d["c_blank"].isNotNull() & d["day"].between(plan[start], plan[end]))
+        detail = F.filter("days", lambda d: same_contract(d) & d["d_blank"].isNotNull() & (d["day"] == plan[start]))
+        txn = F.filter("txns", lambda t: same_contract(t) & t["pbp"].eqNullSafe(plan["pbp"]) & t["day"].between(plan[start], plan[end]))
+        return F.struct(plan.alias("plan"), F.array_max(change).alias("change"), F.array_max(detail).alias("detail"),
+                        F.array_max(txn).alias("txn"))
+
+    def resolved(row: Column) -> Column:
+        # A missing match stands for one combination whose value is NULL, that is blank.
+        blank = lambda value: F.coalesce(value, F.lit(True))
+        plan, change, txn = row["plan"], row["change"], row["txn"]
+        anchor = lambda name: F.when(change.isNotNull(), change[name]).otherwise(row["detail"][name])
+        c_blank, d_blank, t_blank = blank(change["c_blank"]), blank(anchor("d_blank")), blank(txn["t_blank"])
+        segment = F.least(
+            change["c_min"],
+            F.when(c_blank, anchor("d_min")),
+            F.when(c_blank & d_blank, txn["t_min"]),
+            F.when(c_blank & d_blank & t_blank, F.lit(config.DEFAULT_SEGMENT)))
+        return F.struct(plan["contract"].alias("contract"), plan["pbp"].alias("pbp"), segment.alias("segment"),
+                        plan[start].alias(start), plan[end].alias(end))
+
+    return F.transform(F.transform("plans", found), resolved)
 
 
 def resolve_segment(spans: DataFrame, txns: DataFrame) -> DataFrame:
@@ -293,8 +255,7 @@ def resolve_segment(spans: DataFrame, txns: DataFrame) -> DataFrame:
     combinations the latest segment-change start wins, then the latest
     transaction date, then the smallest resulting segment.
     """
-    return _resolved(spans.where(F.col("span_type") != "SCC"), txns) \
-        .select("member_key", "contract", "pbp", "segment", "span_start", "span_end")
+    return spans_by_member(spans.where(F.col("span_type") != "SCC"), txns).select("member_key", F.inline("plan_spans"))
 
 
 def spans_by_member(spans: DataFrame, txns: DataFrame) -> DataFrame:
@@ -303,8 +264,18 @@ def spans_by_member(spans: DataFrame, txns: DataFrame) -> DataFrame:
     ``span_county_code`` is as in ``latest_county_span``; ``plan_spans`` lists each
     plan's (contract, pbp, segment, span_start, span_end) as in ``resolve_segment``, at most
     one entry for each plan there is.
+
+    Spans and transactions are first reduced to one row for each plan and day, so a member's
+    lists are no longer than there are plans and days, however many rows the member has.
+    Bringing them together by member takes one shuffle and one sort.
     """
-    newest_county = F.max(F.when(F.col("kind") == "county", F.struct("day", "until", "county_code")))
-    plan = F.when(F.col("kind") == "plan", F.struct("contract", "pbp", "segment", "span_start", "span_end"))
-    return _resolved(spans, txns).groupBy("member_key").agg(
-        newest_county["county_code"].alias("span_county_code"), F.collect_list(plan).alias("plan_spans"))
+    txn = _segment_values(qualifying_transactions(txns), ["member_key", "contract", "pbp"], "effective_date", "segment", "t") \
+        .select("member_key", F.lit("txn").alias("kind"), "contract", "pbp", F.col("t_date").alias("day"), "t_min", "t_blank")
+    of_kind = lambda name, *fields: F.collect_list(F.when(F.col("kind") == name, F.struct(*fields)))
+    lists = _reduced_spans(spans).unionByName(txn, allowMissingColumns=True).groupBy("member_key").agg(
+        F.max(F.when(F.col("kind") == "county", F.struct("day", "until", "county_code"))).alias("county"),
+        of_kind("plan", "contract", "pbp", F.col("newest.start_date").alias("span_start"), F.col("newest.end_date").alias("span_end"))
+        .alias("plans"),
+        of_kind("segment", "day", "contract", "c_min", "c_blank", "d_min", "d_blank").alias("days"),
+        of_kind("txn", "day", "contract", "pbp", "t_min", "t_blank").alias("txns"))
+    return lists.select("member_key", F.col("county.county_code").alias("span_county_code"), _by_plan().alias("plan_spans"))

@@ -104,3 +104,7 @@ def test_busy_member_is_split_in_range_joins(spark):
 @pytest.mark.parametrize("job", [extract.mailing_extract, extract.member_base, history_jobs.resolve_segment])
 def test_the_largest_table_is_scanned_once(job, scale_plan):
     assert sum("FileScan parquet" in line and "span_type" in line for line in scale_plan(job).split("\n")) == 1
+
+
+def test_segments_are_resolved_with_one_sort_of_member_rows(scale_plan):
+    assert "Window" not in scale_plan(history_jobs.resolve_segment)
